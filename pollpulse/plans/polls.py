@@ -458,8 +458,8 @@ def poll_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 POLL_REVISIONS_SQL = """
 SELECT poll_id, survey_population, count(DISTINCT poll_row_id) AS n_versions,
-       arg_min(approve_percent, (published_at, poll_row_id)) AS first_approve,
-       arg_max(approve_percent, (published_at, poll_row_id)) AS last_approve,
+       arg_min_null(approve_percent, (published_at, poll_row_id)) AS first_approve,
+       arg_max_null(approve_percent, (published_at, poll_row_id)) AS last_approve,
        min(published_at) AS first_published_at, max(published_at) AS last_published_at
 FROM polls GROUP BY 1, 2 HAVING count(DISTINCT poll_row_id) > 1
 """

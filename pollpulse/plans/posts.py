@@ -233,8 +233,8 @@ def engagement_growth_between_crawls(spark: SparkSession, tables_dir: str) -> Da
 ENGAGEMENT_GROWTH_BETWEEN_CRAWLS_SQL = """
 SELECT post_id, count(DISTINCT collected_at) AS n_collections,
        min(collected_at) AS first_collected_at, max(collected_at) AS last_collected_at,
-       arg_max(favorites, collected_at) - arg_min(favorites, collected_at) AS favorites_growth,
-       arg_max(retweets, collected_at) - arg_min(retweets, collected_at) AS retweets_growth
+       arg_max_null(favorites, collected_at) - arg_min_null(favorites, collected_at) AS favorites_growth,
+       arg_max_null(retweets, collected_at) - arg_min_null(retweets, collected_at) AS retweets_growth
 FROM posts GROUP BY 1 HAVING count(DISTINCT collected_at) >= 2
 """
 

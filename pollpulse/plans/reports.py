@@ -114,3 +114,77 @@ def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     heading = F.concat(F.lit("Account "), F.col("account_id").cast("string"), F.lit(" Semantic Analysis"))
     write_text_report(lines, f"{out}/report", order=["sentiment"], heading=heading, section=["account_id"])
     return lines
+
+
+# --- reference SQL -----------------------------------------------------------------------
+
+def _fmt3_sql(x: str) -> str:
+    """At most three decimals, grouped digits, trailing zeros dropped, in DuckDB SQL."""
+    return f"rtrim(rtrim(format('{{:,.3f}}', {x}), '0'), '.')"
+
+
+def _cents_text_sql(total: str, n: str) -> str:
+    cents = f"((200 * {total} + {n}) // (2 * {n}))"
+    return (f"regexp_replace(CAST({cents} // 100 AS VARCHAR) || '.' || lpad(CAST({cents} % 100 AS VARCHAR), 2, '0'),"
+            f" '(\\.\\d)0$', '\\1')")
+
+
+POPULATION_REPORT_SQL = f"""
+WITH g AS (SELECT subject_id, survey_population, CAST(year(start_date) AS INT) AS year,
+                  avg(coalesce(approve_percent, 0)) AS a, avg(coalesce(disapprove_percent, 0)) AS d
+           FROM polls GROUP BY 1, 2, 3)
+SELECT subject_id, survey_population, year,
+       '((' || survey_population || ',' || year || '),(' || {_fmt3_sql('a')} || ',' || {_fmt3_sql('d')} || '))' AS line
+FROM g
+"""
+
+AFFILIATION_REPORT_SQL = f"""
+WITH e AS (SELECT * FROM polls WHERE party_affiliation IN ('Democrat', 'Republican', 'None')),
+g AS (SELECT subject_id, party_affiliation, 'year' AS period_kind, CAST(year(end_date) AS VARCHAR) AS period,
+             avg(coalesce(approve_percent, 0)) AS a, avg(coalesce(disapprove_percent, 0)) AS d
+      FROM e GROUP BY 1, 2, 3, 4
+      UNION ALL
+      SELECT subject_id, party_affiliation, 'month', strftime(end_date, '%Y-%m'),
+             avg(coalesce(approve_percent, 0)), avg(coalesce(disapprove_percent, 0))
+      FROM e GROUP BY 1, 2, 3, 4)
+SELECT subject_id, party_affiliation, period_kind, period,
+       '(' || period || ',(' || {_fmt3_sql('a')} || ',' || {_fmt3_sql('d')} || '))' AS line
+FROM g
+"""
+
+HOUR_REPORT_SQL = """
+SELECT account_id, hour, '(' || lpad(CAST(hour AS VARCHAR), 2, '0') || ',' || count(*) || ')' AS line
+FROM (SELECT account_id, CAST(hour(posted_at) AS INT) AS hour FROM posts WHERE posted_at IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
+def _sentiment_report_sql() -> str:
+    from pollpulse.plans.sentiment import _ALL_ROWS_SRC, _SCORED_CTE
+    return f"""
+WITH {_ALL_ROWS_SRC},
+{_SCORED_CTE},
+g AS (SELECT account_id, sentiment, count(*) AS n, sum(favorites) AS tf, sum(retweets) AS tr
+      FROM scored WHERE favorites IS NOT NULL AND retweets IS NOT NULL GROUP BY 1, 2)
+SELECT account_id, sentiment,
+       'Total ' || CASE sentiment WHEN 1 THEN 'Positive' WHEN -1 THEN 'Negative' ELSE 'Neutral' END
+       || ' Tweets: ' || n || chr(10) || '[Average Favorites: ' || {_cents_text_sql('tf', 'n')}
+       || ' Total Favorites: ' || CAST(tf AS BIGINT) || ' Average Retweets: ' || {_cents_text_sql('tr', 'n')}
+       || ' Total Retweets: ' || CAST(tr AS BIGINT) || ']' AS line
+FROM g
+"""
+
+
+SENTIMENT_REPORT_SQL = _sentiment_report_sql()
+
+APPROVAL_ANALYSIS_REPORTS_SQL = f"""
+SELECT 'population' AS report, concat_ws('|', subject_id, survey_population, year) AS group_key, line
+FROM ({POPULATION_REPORT_SQL})
+UNION ALL
+SELECT 'affiliation', concat_ws('|', subject_id, party_affiliation, period_kind, period), line
+FROM ({AFFILIATION_REPORT_SQL})
+UNION ALL
+SELECT 'hour', concat_ws('|', account_id, hour), line FROM ({HOUR_REPORT_SQL})
+UNION ALL
+SELECT 'sentiment', concat_ws('|', account_id, sentiment), line FROM ({SENTIMENT_REPORT_SQL})
+"""
