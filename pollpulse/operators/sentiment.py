@@ -51,27 +51,45 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
 def load_word_sets(lexicon: DataFrame, max_words: int = DEFAULT_MAX_INLINE_WORDS) -> WordSets | None:
     """Bring the word lists to the driver if, and only if, they hold at most ``max_words``
     distinct entries; otherwise return None so callers take the join form."""
-    entries = lexicon_entries(lexicon)
-    if max_words <= 0 or entries.limit(max_words + 1).count() > max_words:
+    if max_words <= 0:
+        return None
+    # One bounded job: at most max_words + 1 rows ever reach the driver.
+    rows = lexicon_entries(lexicon).limit(max_words + 1).collect()
+    if len(rows) > max_words:
         return None
     pos, neg = [], []
-    for row in entries.collect():
+    for row in rows:
         (pos if row.polarity == 1 else neg).append(row.word)
     return WordSets(tuple(sorted(pos)), tuple(sorted(neg)))
 
 
-def _in_set(token: Column, words: tuple[str, ...]) -> Column:
-    return token.isin(list(words)) if words else F.lit(False)
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _filtered_tokens_sql(tokens_sql: str, words: tuple[str, ...]) -> str:
+    if not words:
+        return f"filter({tokens_sql}, t -> false)"
+    return f"filter({tokens_sql}, t -> t IN ({', '.join(sql_string(w) for w in words)}))"
+
 
+def _tokens_sql(text_col: str) -> str:
+    return f"coalesce(split(lower(`{text_col}`), ' ', -1), cast(array() as array<string>))"
 
-def distinct_hits(tokens: Column, words: tuple[str, ...]) -> Column:
-    """Number of distinct tokens that are in ``words``."""
-    return F.size(F.array_distinct(F.filter(tokens, lambda t: _in_set(t, words)))).cast("long")
+
+def distinct_hits(text_col: str, words: tuple[str, ...]) -> Column:
+    """Number of distinct tokens of ``text_col`` that are in ``words``.
+
+    The word list is written into one SQL expression, parsed once; the optimizer turns the
+    ``IN`` list into a hash set, so each token costs one lookup.
+    """
+    return F.expr(f"CAST(size(array_distinct({_filtered_tokens_sql(_tokens_sql(text_col), words)})) AS BIGINT)")
 
 
-def matching_tokens(tokens: Column, words: tuple[str, ...]) -> Column:
-    """The distinct tokens that are in ``words``."""
-    return F.array_distinct(F.filter(tokens, lambda t: _in_set(t, words)))
+def matching_tokens(text_col: str, words: tuple[str, ...]) -> Column:
+    """The distinct tokens of ``text_col`` that are in ``words``."""
+    return F.expr(f"array_distinct({_filtered_tokens_sql(_tokens_sql(text_col), words)})")
 
 
 def classify(positive: Column, negative: Column) -> Column:
@@ -106,10 +124,9 @@ def score_posts(df: DataFrame, lexicon: DataFrame | WordSets, *, text_col: str =
     """
     sets = lexicon if isinstance(lexicon, WordSets) else load_word_sets(lexicon, max_inline_words)
     if sets is not None:
-        toks = tokens_of(text_col)
         scored = df.withColumns({
-            "positive_hits": distinct_hits(toks, sets.positive),
-            "negative_hits": distinct_hits(toks, sets.negative),
+            "positive_hits": distinct_hits(text_col, sets.positive),
+            "negative_hits": distinct_hits(text_col, sets.negative),
         })
     else:
         scored = _hits_by_join(df, lexicon, text_col)

@@ -44,9 +44,10 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit counts and class for every distinct (post_id, collected_at)."""
-    posts = _posts(spark, tables_dir).dropDuplicates(["post_id", "collected_at"])
-    return score_posts(posts, _scorer(spark, tables_dir)).select(
-        "post_id", "collected_at", "positive_hits", "negative_hits", "sentiment")
+    # Copies of a (post_id, collected_at) are identical, so scoring before de-duplicating
+    # gives the same rows and keeps the text out of the shuffle.
+    scored = score_posts(_posts(spark, tables_dir), _scorer(spark, tables_dir))
+    return scored.select("post_id", "collected_at", "positive_hits", "negative_hits", "sentiment").distinct()
 
 
 #: Lexicon hits in SQL: distinct tokens of the lower-cased text split at single spaces that
@@ -305,8 +306,7 @@ def lexicon_word_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     sets = load_word_sets(lexicon)
     entries = lexicon_entries(lexicon)
     if sets is not None:
-        toks = matching_tokens(tokens_of("text"), sets.all_words())
-        usage = _distinct_post_tokens(posts, toks)
+        usage = _distinct_post_tokens(posts, matching_tokens("text", sets.all_words()))
     else:
         words = entries.select(F.col("word").alias("token")).distinct()
         usage = _distinct_post_tokens(posts, tokens_of("text")).join(words, "token", "left_semi")
@@ -333,7 +333,7 @@ def top_lexicon_words_by_account(spark: SparkSession, tables_dir: str, k: int =
                        .agg(F.when(F.count_distinct("polarity") > 1, F.lit(0))
                              .otherwise(F.first("polarity")).cast("int").alias("polarity")))
     sets = load_word_sets(lexicon)
-    toks = matching_tokens(tokens_of("text"), sets.all_words()) if sets is not None else tokens_of("text")
+    toks = matching_tokens("text", sets.all_words()) if sets is not None else tokens_of("text")
     pairs = (posts.select("account_id", "post_id", F.explode(F.array_distinct(toks)).alias("token"))
                   .distinct())
     if sets is None:
