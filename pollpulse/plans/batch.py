@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit -m pollpulse.plans.batch --tables <tables_dir> --output <output_dir>
+    spark-submit --py-files pollpulse.zip pollpulse/plans/batch.py --tables <tables_dir> --output <output_dir>
     python -m pollpulse.plans.batch --tables <tables_dir> --output <output_dir>
 
 Each input is read once. The first pass over posts scores every row against the word lists

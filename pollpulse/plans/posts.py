@@ -319,7 +319,7 @@ def top_posts_by_favorites(spark: SparkSession, tables_dir: str, k: int = 10) ->
     post_id. A partial group limit before the shuffle keeps the busiest account cheap."""
     snaps = latest.latest_post_snapshots(_posts(spark, tables_dir)).where(F.col("favorites").isNotNull())
     w = Window.partitionBy("account_id").orderBy(F.col("favorites").desc(),
-                                                 F.col("post_id").cast("decimal(38,0)").asc())
+                                                 F.col("post_id").try_cast("decimal(38,0)").asc(), F.col("post_id").asc())
     return (snaps.withColumn("rank", F.row_number().over(w).cast("int"))
                  .where(F.col("rank") <= k)
                  .select("account_id", "rank", "post_id", "favorites", "posted_at", "text"))

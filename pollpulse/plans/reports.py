@@ -92,7 +92,7 @@ def affiliation_report(spark: SparkSession, tables_dir: str, output_dir: str | N
                        F.upper(F.col("period_kind")), F.lit(" ----"))
     write_text_report(lines, _out(spark, output_dir, "affiliation-report"), order=["period"],
                       heading=heading, section=["subject_id", "party_affiliation", "period_kind"])
-    return lines
+    return lines.orderBy("subject_id", "party_affiliation", "period_kind", "period")
 
 
 def hour_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def hour_report(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     heading = F.concat(F.lit("---- ACCOUNT "), F.col("account_id").cast("string"), F.lit(" POSTS BY HOUR ----"))
     write_text_report(lines, _out(spark, output_dir, "hour-report"), order=["hour"],
                       heading=heading, section=["account_id"])
-    return lines
+    return lines.orderBy("account_id", "hour")
 
 
 def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -208,7 +208,7 @@ def top_posts_by_sentiment(spark: SparkSession, tables_dir: str, k: int = 10) ->
     snaps = _snapshots(spark, tables_dir).where(F.col("favorites").isNotNull())
     scored = score_posts(snaps, _scorer(spark, tables_dir))
     w = Window.partitionBy("sentiment").orderBy(F.col("favorites").desc(),
-                                                F.col("post_id").cast("decimal(38,0)").asc())
+                                                F.col("post_id").try_cast("decimal(38,0)").asc(), F.col("post_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
                   .where(F.col("rank") <= k)
                   .select("sentiment", "rank", "post_id", "account_id", "favorites"))

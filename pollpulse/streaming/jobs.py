@@ -45,8 +45,12 @@ WINDOW_COUNTS_SCHEMA = T.StructType([T.StructField("account_id", T.LongType()),
                                      T.StructField("n_posts", T.LongType())])
 
 
+#: Files taken into one micro-batch at most; bounds the work of a batch after a backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the parquet files of ``source_dir`` as they arrive."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
