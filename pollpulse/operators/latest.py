@@ -34,3 +34,15 @@ def dedup_polls(polls: DataFrame) -> DataFrame:
     ties going to the greatest poll_row_id."""
     return latest_by(polls, ["poll_id", "survey_population"],
                      [F.col("published_at").desc(), F.col("poll_row_id").desc()])
+
+
+def latest_post_columns(posts: DataFrame, columns: list[str | Column]) -> DataFrame:
+    """Latest collection per post_id, keeping only ``columns``.
+
+    Columns derived from the text (a sentiment class, a repost flag) should be computed in
+    ``columns`` rather than after this call: the derivation then runs map-side and the
+    de-duplicating shuffle carries only narrow columns, never the post text.
+    """
+    keep = [c for c in columns if not (isinstance(c, str) and c in ("post_id", "collected_at"))]
+    narrow = posts.select("post_id", "collected_at", *keep)
+    return latest_post_snapshots(narrow)

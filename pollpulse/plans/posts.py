@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pollpulse.functions.dates import hour_of, seconds_between, weekday_of
 from pollpulse.operators import latest
+from pollpulse.operators.joins import join_small
 from pollpulse.session import work_dir
 from pollpulse.sources.sinks import split_and_write
 from pollpulse.sources.tables import read_table
@@ -54,7 +55,8 @@ FROM posts WHERE posted_at IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 
 def posts_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts per account, ISO weekday and hour of posted_at."""
-    snaps = latest.latest_post_snapshots(_posts(spark, tables_dir)).where(F.col("posted_at").isNotNull())
+    snaps = latest.latest_post_columns(_posts(spark, tables_dir), ["account_id", "posted_at"]) \
+        .where(F.col("posted_at").isNotNull())
     return (snaps.groupBy("account_id", weekday_of("posted_at").alias("weekday"),
                           hour_of("posted_at").alias("hour"))
                  .agg(F.count(F.lit(1)).alias("n_posts")))
@@ -75,7 +77,8 @@ FROM latest WHERE posted_at IS NOT NULL GROUP BY 1, 2, 3
 
 def daily_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts and their latest total likes per account and posting date."""
-    snaps = latest.latest_post_snapshots(_posts(spark, tables_dir)).where(F.col("posted_at").isNotNull())
+    snaps = latest.latest_post_columns(_posts(spark, tables_dir), ["account_id", "posted_at", "favorites"]) \
+        .where(F.col("posted_at").isNotNull())
     return (snaps.groupBy("account_id", F.to_date("posted_at").alias("post_date"))
                  .agg(F.count(F.lit(1)).alias("n_posts"),
                       F.coalesce(F.sum("favorites"), F.lit(0)).cast("long").alias("total_favorites")))
@@ -91,7 +94,7 @@ FROM latest WHERE posted_at IS NOT NULL GROUP BY 1, 2
 
 def engagement_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean likes and reposts per post by hour of publication, across all accounts."""
-    snaps = latest.latest_post_snapshots(_posts(spark, tables_dir)).where(
+    snaps = latest.latest_post_columns(_posts(spark, tables_dir), ["posted_at", "favorites", "retweets"]).where(
         F.col("posted_at").isNotNull() & F.col("favorites").isNotNull() & F.col("retweets").isNotNull())
     return (snaps.groupBy(hour_of("posted_at").alias("hour"))
                  .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("favorites").alias("avg_favorites"),
@@ -180,7 +183,7 @@ FROM p GROUP BY 1
 
 def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: distinct posts, first and last posting time, active days and mean likes."""
-    snaps = latest.latest_post_snapshots(_posts(spark, tables_dir))
+    snaps = latest.latest_post_columns(_posts(spark, tables_dir), ["account_id", "posted_at", "favorites"])
     return (snaps.groupBy("account_id")
                  .agg(F.count(F.lit(1)).alias("n_posts"),
                       F.min("posted_at").alias("first_posted_at"), F.max("posted_at").alias("last_posted_at"),
@@ -199,10 +202,10 @@ FROM latest GROUP BY 1
 
 def repost_share_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, the share of distinct posts whose text starts exactly with 'RT '."""
-    snaps = latest.latest_post_snapshots(_posts(spark, tables_dir))
-    is_rt = F.coalesce(F.col("text").startswith("RT "), F.lit(False))
+    is_rt = F.coalesce(F.col("text").startswith("RT "), F.lit(False)).alias("_rt")
+    snaps = latest.latest_post_columns(_posts(spark, tables_dir), ["account_id", is_rt])
     return (snaps.groupBy("account_id")
-                 .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(is_rt).alias("n_reposts"))
+                 .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("_rt")).alias("n_reposts"))
                  .withColumn("repost_share", F.col("n_reposts") / F.col("n_posts")))
 
 
@@ -316,13 +319,22 @@ def approx_distinct_posts_by_account(spark: SparkSession, tables_dir: str) -> Da
 
 def top_posts_by_favorites(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most-liked latest snapshots of each account; ties go to the smaller numeric
-    post_id. A partial group limit before the shuffle keeps the busiest account cheap."""
-    snaps = latest.latest_post_snapshots(_posts(spark, tables_dir)).where(F.col("favorites").isNotNull())
+    post_id.
+
+    Ranking runs on narrow columns, with a partial group limit before the shuffle so the
+    busiest account stays cheap; the text is then fetched for the ranked rows only, a join
+    whose small side has at most ``k`` rows per account.
+    """
+    posts = _posts(spark, tables_dir)
+    snaps = latest.latest_post_columns(posts, ["account_id", "favorites", "posted_at"]) \
+        .where(F.col("favorites").isNotNull())
     w = Window.partitionBy("account_id").orderBy(F.col("favorites").desc(),
                                                  F.col("post_id").try_cast("decimal(38,0)").asc(), F.col("post_id").asc())
-    return (snaps.withColumn("rank", F.row_number().over(w).cast("int"))
-                 .where(F.col("rank") <= k)
-                 .select("account_id", "rank", "post_id", "favorites", "posted_at", "text"))
+    top = snaps.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    keys = ["post_id", "collected_at"]
+    texts = join_small(posts.select(*keys, "text"), top.select(*keys), keys, "left_semi").dropDuplicates(keys)
+    return (top.join(texts, ["post_id", "collected_at"], "left")
+               .select("account_id", "rank", "post_id", "favorites", "posted_at", "text"))
 
 
 TOP_POSTS_BY_FAVORITES_SQL = f"""

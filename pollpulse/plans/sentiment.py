@@ -36,8 +36,13 @@ def _scorer(spark: SparkSession, tables_dir: str) -> WordSets | DataFrame:
     return sets if sets is not None else lexicon
 
 
-def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest.latest_post_snapshots(_posts(spark, tables_dir))
+def _scored_snapshots(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Latest collection of every post with its class, keeping ``columns``.
+
+    Rows are scored before the de-duplicating shuffle, so only narrow columns cross it.
+    """
+    scored = score_posts(_posts(spark, tables_dir), _scorer(spark, tables_dir))
+    return latest.latest_post_columns(scored, [*columns, "positive_hits", "negative_hits", "sentiment"])
 
 
 # --- scoring -----------------------------------------------------------------------------
@@ -103,12 +108,13 @@ def engagement_by_class_of(scored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _engagement_job(spark: SparkSession, tables_dir: str, source: DataFrame, *, swap: bool,
-                    quarantine_path: str | None, name: str) -> DataFrame:
+                    quarantine_path: str | None, name: str, scored: bool = False) -> DataFrame:
     accepted, rejected = reject_missing_counts(source)
     path = quarantine_path or work_dir(spark, f"{name}-quarantine")
     rejected.write.mode("overwrite").parquet(path)
-    scored = score_posts(accepted, _scorer(spark, tables_dir), swap_polarity=swap)
-    return engagement_by_class_of(scored, ["account_id", "sentiment"])
+    if not scored:
+        accepted = score_posts(accepted, _scorer(spark, tables_dir), swap_polarity=swap)
+    return engagement_by_class_of(accepted, ["account_id", "sentiment"])
 
 
 def sentiment_engagement(spark: SparkSession, tables_dir: str,
@@ -134,8 +140,9 @@ def sentiment_engagement_swapped(spark: SparkSession, tables_dir: str,
 def sentiment_engagement_latest(spark: SparkSession, tables_dir: str,
                                 quarantine_path: str | None = None) -> DataFrame:
     """As :func:`sentiment_engagement`, counting each post once from its latest collection."""
-    return _engagement_job(spark, tables_dir, _snapshots(spark, tables_dir), swap=False,
-                           quarantine_path=quarantine_path, name="sentiment-engagement-latest")
+    snaps = _scored_snapshots(spark, tables_dir, ["account_id", "favorites", "retweets"])
+    return _engagement_job(spark, tables_dir, snaps, swap=False, quarantine_path=quarantine_path,
+                           name="sentiment-engagement-latest", scored=True)
 
 
 def _engagement_sql(src: str, swap: bool = False) -> str:
@@ -176,10 +183,9 @@ FROM scored WHERE posted_at IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 
 def sentiment_share_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly shares of positive, negative and neutral posts per account."""
-    snaps = _snapshots(spark, tables_dir).where(F.col("posted_at").isNotNull())
+    snaps = _scored_snapshots(spark, tables_dir, ["account_id", "posted_at"]).where(F.col("posted_at").isNotNull())
     s = F.col("sentiment")
-    return (score_posts(snaps, _scorer(spark, tables_dir))
-            .groupBy("account_id", month_of("posted_at").alias("month"))
+    return (snaps.groupBy("account_id", month_of("posted_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(s == 1).alias("_p"),
                  F.count_if(s == -1).alias("_n"), F.count_if(s == 0).alias("_z"))
             .select("account_id", "month", "n_posts",
@@ -205,8 +211,7 @@ def top_posts_by_sentiment(spark: SparkSession, tables_dir: str, k: int = 10) ->
     The rank filter is planned with a partial group limit before the shuffle, so each task
     sends at most ``k`` rows per class and the three classes never become hot partitions.
     """
-    snaps = _snapshots(spark, tables_dir).where(F.col("favorites").isNotNull())
-    scored = score_posts(snaps, _scorer(spark, tables_dir))
+    scored = _scored_snapshots(spark, tables_dir, ["account_id", "favorites"]).where(F.col("favorites").isNotNull())
     w = Window.partitionBy("sentiment").orderBy(F.col("favorites").desc(),
                                                 F.col("post_id").try_cast("decimal(38,0)").asc(), F.col("post_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -232,10 +237,9 @@ def approx_favorites_quantiles_by_sentiment(spark: SparkSession, tables_dir: str
     ``percentile_approx`` merges per-task quantile summaries, so even a class holding most
     posts is summarised without gathering its rows; rank error is at most n / accuracy.
     """
-    snaps = _snapshots(spark, tables_dir).where(F.col("favorites").isNotNull())
+    snaps = _scored_snapshots(spark, tables_dir, ["favorites"]).where(F.col("favorites").isNotNull())
     q = F.percentile_approx("favorites", [0.5, 0.9, 0.99], accuracy)
-    return (score_posts(snaps, _scorer(spark, tables_dir))
-            .groupBy("sentiment")
+    return (snaps.groupBy("sentiment")
             .agg(F.count(F.lit(1)).alias("n_posts"), q.alias("_q"))
             .select("sentiment", "n_posts", F.col("_q")[0].cast("long").alias("p50"),
                     F.col("_q")[1].cast("long").alias("p90"), F.col("_q")[2].cast("long").alias("p99")))
@@ -261,11 +265,10 @@ def favorites_sentiment_regression(spark: SparkSession, tables_dir: str,
     the log likes and each coefficient is its class mean minus the neutral mean, so the fit is
     one grouped aggregate.
     """
-    snaps = _snapshots(spark, tables_dir).where(F.col("favorites").isNotNull())
+    snaps = _scored_snapshots(spark, tables_dir, ["account_id", "favorites"]).where(F.col("favorites").isNotNull())
     y = F.log1p(F.col("favorites").cast("double"))
     s = F.col("sentiment")
-    stats = (score_posts(snaps, _scorer(spark, tables_dir))
-             .groupBy("account_id")
+    stats = (snaps.groupBy("account_id")
              .agg(F.count(F.lit(1)).alias("n_posts"), F.avg(F.when(s == 0, y)).alias("_m0"),
                   F.avg(F.when(s == 1, y)).alias("_m1"), F.avg(F.when(s == -1, y)).alias("_mm1"))
              .where(F.col("n_posts") >= min_posts))
