@@ -66,3 +66,20 @@ def test_hour_ignores_session_zone(spark):
         assert [r[0] for r in df.select(hour_of("t")).collect()] == [2, 0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_wall_clock_spans_ignore_daylight_saving(spark):
+    from pyspark.sql import functions as F
+
+    from pollpulse.functions.dates import instant_as_wall_clock, seconds_between, wall_clock_as_instant
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2021-03-14 01:00:00", "2021-03-14 03:00:00"),
+                                    ("2021-03-14 02:30:00", "2021-03-14 02:29:59.5")], "a string, b string") \
+            .select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+        assert [r[0] for r in df.select(seconds_between("a", "b")).collect()] == [7200, 0]
+        back = df.select(instant_as_wall_clock(wall_clock_as_instant("a")).alias("x"), "a").collect()
+        assert all(r.x == r.a for r in back)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
