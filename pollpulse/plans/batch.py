@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pollpulse.functions.dates import hour_of, month_of, year_of
 from pollpulse.operators.aggregates import approval_means, exact_affiliations
 from pollpulse.operators.sentiment import load_word_sets, score_posts
-from pollpulse.plans.reports import affiliation_lines, hour_lines, population_lines, sentiment_lines
+from pollpulse.plans.reports import (
+    affiliation_lines, hour_lines, population_lines, sentiment_lines, write_affiliation_report,
+    write_hour_report, write_population_report, write_sentiment_report,
+)
 from pollpulse.session import work_dir
-from pollpulse.sources.sinks import write_text_report
 from pollpulse.sources.tables import read_table
 
 REPORTS = ("population", "affiliation", "hour", "sentiment")
@@ -87,18 +89,10 @@ def run_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFr
                        .agg(F.count(F.lit(1)).alias("n_posts")))
     sentiment = sentiment_lines(posts.where(F.col("status") == "accepted"))
 
-    write_text_report(population, f"{output_dir}/population", order=["subject_id", "survey_population", "year"])
-    write_text_report(affiliation, f"{output_dir}/affiliation", order=["period"],
-                      heading=F.concat(F.lit("---- SUBJECT "), F.col("subject_id").cast("string"), F.lit(" "),
-                                       F.upper("party_affiliation"), F.lit(" POLLSTERS, BY "),
-                                       F.upper("period_kind"), F.lit(" ----")),
-                      section=["subject_id", "party_affiliation", "period_kind"])
-    write_text_report(hours, f"{output_dir}/hour", order=["hour"],
-                      heading=F.concat(F.lit("---- ACCOUNT "), F.col("account_id").cast("string"),
-                                       F.lit(" POSTS BY HOUR ----")), section=["account_id"])
-    write_text_report(sentiment, f"{output_dir}/sentiment", order=["sentiment"],
-                      heading=F.concat(F.lit("Account "), F.col("account_id").cast("string"),
-                                       F.lit(" Semantic Analysis")), section=["account_id"])
+    write_population_report(population, f"{output_dir}/population")
+    write_affiliation_report(affiliation, f"{output_dir}/affiliation")
+    write_hour_report(hours, f"{output_dir}/hour")
+    write_sentiment_report(sentiment, f"{output_dir}/sentiment")
 
     return (_keyed(population, "population", ["subject_id", "survey_population", "year"])
             .unionByName(_keyed(affiliation, "affiliation",

@@ -69,6 +69,33 @@ def sentiment_lines(scored_accepted: DataFrame) -> DataFrame:
     return agg.select("account_id", "sentiment", line.alias("line"))
 
 
+def write_population_report(lines: DataFrame, path: str) -> None:
+    """One section per subject, lines in population and year order."""
+    heading = F.concat(F.lit("---- SUBJECT "), F.col("subject_id").cast("string"), F.lit(" BY POPULATION ----"))
+    write_text_report(lines, path, order=["survey_population", "year"], heading=heading, section=["subject_id"])
+
+
+def write_affiliation_report(lines: DataFrame, path: str) -> None:
+    """One section per subject, affiliation and period kind, lines in period order."""
+    heading = F.concat(F.lit("---- SUBJECT "), F.col("subject_id").cast("string"), F.lit(" "),
+                       F.upper(F.col("party_affiliation")), F.lit(" POLLSTERS, BY "),
+                       F.upper(F.col("period_kind")), F.lit(" ----"))
+    write_text_report(lines, path, order=["period"], heading=heading,
+                      section=["subject_id", "party_affiliation", "period_kind"])
+
+
+def write_hour_report(lines: DataFrame, path: str) -> None:
+    """One section per account, lines in hour order."""
+    heading = F.concat(F.lit("---- ACCOUNT "), F.col("account_id").cast("string"), F.lit(" POSTS BY HOUR ----"))
+    write_text_report(lines, path, order=["hour"], heading=heading, section=["account_id"])
+
+
+def write_sentiment_report(lines: DataFrame, path: str) -> None:
+    """One section per account, headed by the account, lines in class order."""
+    heading = F.concat(F.lit("Account "), F.col("account_id").cast("string"), F.lit(" Semantic Analysis"))
+    write_text_report(lines, path, order=["sentiment"], heading=heading, section=["account_id"])
+
+
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return output_dir or work_dir(spark, name)
 
@@ -76,8 +103,7 @@ def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def population_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return one line per subject, population and start year."""
     lines = population_lines(poll_plans.approval_by_population(spark, tables_dir))
-    write_text_report(lines, _out(spark, output_dir, "population-report"),
-                      order=["subject_id", "survey_population", "year"])
+    write_population_report(lines, _out(spark, output_dir, "population-report"))
     return lines
 
 
@@ -87,20 +113,14 @@ def affiliation_report(spark: SparkSession, tables_dir: str, output_dir: str | N
     polls = read_table(spark, tables_dir, "polls")
     lines = affiliation_lines(poll_plans.approval_by_affiliation_yearly_of(polls),
                               poll_plans.approval_by_affiliation_monthly_of(polls))
-    heading = F.concat(F.lit("---- SUBJECT "), F.col("subject_id").cast("string"), F.lit(" "),
-                       F.upper(F.col("party_affiliation")), F.lit(" POLLSTERS, BY "),
-                       F.upper(F.col("period_kind")), F.lit(" ----"))
-    write_text_report(lines, _out(spark, output_dir, "affiliation-report"), order=["period"],
-                      heading=heading, section=["subject_id", "party_affiliation", "period_kind"])
+    write_affiliation_report(lines, _out(spark, output_dir, "affiliation-report"))
     return lines.orderBy("subject_id", "party_affiliation", "period_kind", "period")
 
 
 def hour_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the posting-hour histogram lines, by account then hour."""
     lines = hour_lines(post_plans.posts_by_hour(spark, tables_dir))
-    heading = F.concat(F.lit("---- ACCOUNT "), F.col("account_id").cast("string"), F.lit(" POSTS BY HOUR ----"))
-    write_text_report(lines, _out(spark, output_dir, "hour-report"), order=["hour"],
-                      heading=heading, section=["account_id"])
+    write_hour_report(lines, _out(spark, output_dir, "hour-report"))
     return lines.orderBy("account_id", "hour")
 
 
@@ -111,8 +131,7 @@ def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     accepted, rejected = reject_missing_counts(read_table(spark, tables_dir, "posts"))
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     lines = sentiment_lines(score_posts(accepted, _scorer(spark, tables_dir)))
-    heading = F.concat(F.lit("Account "), F.col("account_id").cast("string"), F.lit(" Semantic Analysis"))
-    write_text_report(lines, f"{out}/report", order=["sentiment"], heading=heading, section=["account_id"])
+    write_sentiment_report(lines, f"{out}/report")
     return lines
 
 
