@@ -51,7 +51,7 @@ def _stage_posts(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
         reason.alias("reason"), only_rejected("post_id"), only_rejected("text"), only_rejected("posted_at"),
         only_rejected("collected_at"),
         F.when(missing, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"))
-    staged.write.mode("overwrite").partitionBy("status").parquet(path)
+    staged.write.mode("errorifexists").partitionBy("status").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -60,7 +60,7 @@ def _stage_polls(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     polls.select("subject_id", "survey_population", "party_affiliation",
                  year_of("start_date").alias("start_year"), year_of("end_date").alias("end_year"),
                  month_of("end_date").alias("end_month"), "approve_percent", "disapprove_percent") \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -77,7 +77,7 @@ def run_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFr
 
     rejected = posts.where(F.col("status") == "rejected")
     rejected.select("post_id", "account_id", "text", "posted_at", "favorites", "retweets", "collected_at",
-                    "reason").write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+                    "reason").write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
 
     population = population_lines(approval_means(
         polls, ["subject_id", "survey_population", F.col("start_year").alias("year")]))

@@ -129,7 +129,7 @@ def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     the account; rows with a missing count are quarantined under ``output_dir``."""
     out = _out(spark, output_dir, "sentiment-report")
     accepted, rejected = reject_missing_counts(read_table(spark, tables_dir, "posts"))
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     lines = sentiment_lines(score_posts(accepted, _scorer(spark, tables_dir)))
     write_sentiment_report(lines, f"{out}/report")
     return lines

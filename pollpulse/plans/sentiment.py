@@ -111,7 +111,7 @@ def _engagement_job(spark: SparkSession, tables_dir: str, source: DataFrame, *,
                     quarantine_path: str | None, name: str, scored: bool = False) -> DataFrame:
     accepted, rejected = reject_missing_counts(source)
     path = quarantine_path or work_dir(spark, f"{name}-quarantine")
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path)
     if not scored:
         accepted = score_posts(accepted, _scorer(spark, tables_dir), swap_polarity=swap)
     return engagement_by_class_of(accepted, ["account_id", "sentiment"])

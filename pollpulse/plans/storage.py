@@ -66,7 +66,7 @@ def upsert_batches(spark: SparkSession, batches: Sequence[DataFrame], target_dir
             continue
         current = table.read_before(version)
         merged = latest_by(current.unionByName(batch.select(*[f.name for f in schema.fields])), key, order)
-        table.publish(merged, version, note=f"batch {i}")
+        table.publish(merged, version)
     return table.read()
 
 

@@ -78,7 +78,7 @@ def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quara
                     F.when(F.col("_field") == "Favorites",
                            F.when(fav.isNull(), "empty").otherwise("not_an_integer"))
                      .otherwise(F.when(rt.isNull(), "empty").otherwise("not_an_integer")).alias("problem"))
-            .write.mode("overwrite").parquet(quarantine_path))
+            .write.mode("errorifexists").parquet(quarantine_path))
     good = flagged.where(F.col("_field").isNull())
     return good.select(
         _optional(raw, "Tweet ID").alias("post_id"),
@@ -90,7 +90,7 @@ def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quara
 def write_csv(df: DataFrame, path: str, *, header: bool = True) -> None:
     """Write ``df`` as CSV that the readers above load back unchanged: RFC 4180 quoting,
     nulls as empty fields, text written as is (no trimming)."""
-    (df.write.mode("overwrite").option("header", header).option("escape", '"').option("quote", '"')
+    (df.write.mode("errorifexists").option("header", header).option("escape", '"').option("quote", '"')
        .option("quoteAll", False).option("nullValue", "").option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").option("dateFormat", "yyyy-MM-dd")

@@ -26,5 +26,5 @@ def read_lexicon(spark: SparkSession, positive: str | Sequence[str], negative: s
 
 def write_word_list(words: DataFrame, path: str) -> None:
     """Write a one-column DataFrame of entries as a word-list folder, one entry per line."""
-    words.select(F.col(words.columns[0]).alias("value")).write.mode("overwrite") \
+    words.select(F.col(words.columns[0]).alias("value")).write.mode("errorifexists") \
         .option("lineSep", "\n").text(path)

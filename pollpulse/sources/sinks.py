@@ -2,6 +2,8 @@
 
 Every writer is a distributed Spark write: nothing is collected to the driver. Text reports
 are written from a globally sorted DataFrame, so the part files read in order form the report.
+Writers never replace existing output: a folder that already exists is an error, so a job
+cannot delete data it did not create; give each run a new output folder.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as parquet to ``path``."""
     writer = df.write.mode(mode)
@@ -26,8 +28,8 @@ def split_and_write(flagged: DataFrame, clean_path: str, quarantine_path: str, *
     """Write rows with ``valid_col`` true to ``clean_path`` (without the flag columns) and the
     others, with their reason, to ``quarantine_path``; return both tables read back."""
     spark = flagged.sparkSession
-    flagged.where(F.col(valid_col)).drop(valid_col, reason_col).write.mode("overwrite").parquet(clean_path)
-    flagged.where(~F.col(valid_col)).drop(valid_col).write.mode("overwrite").parquet(quarantine_path)
+    flagged.where(F.col(valid_col)).drop(valid_col, reason_col).write.mode("errorifexists").parquet(clean_path)
+    flagged.where(~F.col(valid_col)).drop(valid_col).write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
@@ -55,7 +57,7 @@ def write_text_report(lines: DataFrame, path: str, *, order: Sequence[Column | s
         sort_keys = [*section_names, "_pos", *[f"_o{i}" for i in range(len(order))]]
     else:
         sort_keys = [f"_o{i}" for i in range(len(order))]
-    body.orderBy(*sort_keys).select("_line").write.mode("overwrite").text(path)
+    body.orderBy(*sort_keys).select("_line").write.mode("errorifexists").text(path)
 
 
 def read_text_report(spark: SparkSession, path: str) -> DataFrame:

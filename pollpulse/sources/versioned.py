@@ -1,14 +1,18 @@
 """Copy-on-write versioned parquet tables with commit markers.
 
-A version is written to ``<table>/v<NNNNNN>`` and becomes visible only when its marker
-``<table>/_commits/v<NNNNNN>`` exists, written after the data. A job stopped mid-write leaves
-an uncommitted folder that the next attempt overwrites, so readers never see partial data and
-reruns are safe. Paths go through the Hadoop file system of the session, so the same code
-works on local disks, HDFS and object stores.
+Each attempt to write version ``N`` goes to its own new folder ``<table>/v<NNNNNN>-<id>``;
+the version becomes visible only when its marker ``<table>/_commits/v<NNNNNN>`` exists,
+written after the data and naming the attempt folder. A job stopped mid-write leaves an
+unreferenced attempt folder behind, and the next attempt writes a new one, so readers never
+see partial data, reruns are safe, and nothing is ever deleted or overwritten. Paths go
+through the Hadoop file system of the session, so the same code works on local disks, HDFS
+and object stores.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,14 +40,17 @@ def read_marker(spark: SparkSession, path: str) -> str:
     fs, p = _fs_path(spark, path)
     stream = fs.open(p)
     try:
-        size = fs.getFileStatus(p).getLen()
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, size)
-        stream.readFully(buf)
-        return bytes(buf).decode("utf-8")
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
@@ -52,10 +59,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class VersionedTable:
-    """A parquet table published in committed versions."""
+    """A parquet table published in committed versions.
+
+    Unless ``keep_history`` is set, committing a version removes the data folder of the
+    version this same object committed before it, so a long-running job keeps one copy of
+    the table; folders from other runs are never touched.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, *, keep_history: bool = False):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.keep_history = keep_history
+        self._written: list[str] = []  # attempt folders this object wrote and committed
 
     def _name(self, version: int) -> str:
         return f"v{version:06d}"
@@ -75,15 +89,27 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._name(version)}")
+        folder = read_marker(self.spark, f"{self.path}/_commits/{self._name(version)}").strip()
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
 
     def read_before(self, version: int) -> DataFrame:
         """The latest committed version older than ``version`` (empty when there is none)."""
         older = [v for v in self.committed_versions() if v < version]
         return self.read(older[-1]) if older else self.spark.createDataFrame([], self.schema)
 
-    def publish(self, df: DataFrame, version: int, note: str = "") -> None:
-        """Write ``df`` as ``version`` and commit it."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(f"{self.path}/{self._name(version)}")
-        touch(self.spark, f"{self.path}/_commits/{self._name(version)}", note)
+    def publish(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` and commit it; a version committed before is kept as
+        it is (a replayed batch) and False is returned."""
+        if self.is_committed(version):
+            return False
+        folder = f"{self._name(version)}-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists") \
+            .parquet(f"{self.path}/{folder}")
+        touch(self.spark, f"{self.path}/_commits/{self._name(version)}", folder)
+        if not self.keep_history:
+            # Only folders written by this object in this run are ever removed.
+            for old in self._written:
+                remove_tree(self.spark, f"{self.path}/{old}")
+            self._written = []
+        self._written.append(folder)
+        return True

@@ -74,7 +74,7 @@ def _finish(queries: list[StreamingQuery], continuous: bool) -> None:
 
 def _publish_complete(table: VersionedTable, finalize=None):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.publish(finalize(batch) if finalize else batch, batch_id + 1, note=f"batch {batch_id}")
+        table.publish(finalize(batch) if finalize else batch, batch_id + 1)
     return publish
 
 
@@ -150,7 +150,7 @@ def _upsert_stream(spark: SparkSession, source: DataFrame, target_dir: str, chec
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = table.read_before(batch_id + 1)
         merged = latest_by(current.unionByName(batch.select(*[f.name for f in schema.fields])), key, order)
-        table.publish(merged, batch_id + 1, note=f"batch {batch_id}")
+        table.publish(merged, batch_id + 1)
 
     q = _start(source.writeStream.foreachBatch(merge), checkpoint_dir, continuous)
     _finish([q], continuous)

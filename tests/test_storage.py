@@ -65,3 +65,20 @@ def test_poll_upsert_equals_dedup(spark, odd_dir):
     polls = read_table(spark, odd_dir, "polls")
     result = merge_polls(spark, _batches(polls, "published_at"), fresh("polls-merge"))
     assert same(result, dedup_polls(polls))
+
+
+def test_versioned_table_commits_and_keeps_one_copy(spark):
+    import os
+
+    from pollpulse.sources.versioned import VersionedTable
+    path = fresh("versions")
+    schema = "k long, v string"
+    from pyspark.sql.types import _parse_datatype_string
+    table = VersionedTable(spark, path, _parse_datatype_string(schema))
+    assert table.read().count() == 0
+    assert table.publish(spark.createDataFrame([(1, "a")], schema), 1)
+    assert table.publish(spark.createDataFrame([(1, "b"), (2, "c")], schema), 2)
+    assert not table.publish(spark.createDataFrame([(9, "z")], schema), 2)  # a replay keeps version 2
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "b"), (2, "c")]
+    data_folders = [n for n in os.listdir(path) if n.startswith("v")]
+    assert len(data_folders) == 1 and table.committed_versions() == [1, 2]
