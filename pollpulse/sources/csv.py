@@ -3,7 +3,8 @@
 Files are read as text columns with RFC 4180 quoting (inner quotes doubled, quoted fields may
 hold commas and line breaks) and then bound to the typed schema **by header name**, never by
 position, so files with reordered columns load correctly; files read in one call must share
-one column order. Casts run in ANSI mode: a value that does not parse fails the job.
+one column order. A value that does not parse as its type fails the job, independent of the
+session's ANSI setting.
 
 ``multiline=True`` is required when quoted fields hold line breaks. Such files cannot be
 split between tasks, so exports without embedded line breaks should pass ``multiline=False``
@@ -37,11 +38,20 @@ def _empty_as_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def strict_cast(text: Column, data_type, what: str) -> Column:
+    """Cast non-null text, failing the job on a value that does not parse, whatever the
+    session's ANSI setting."""
+    parsed = text.try_cast(data_type)
+    return F.when(text.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit(f"malformed {what}: "), text))).otherwise(parsed)
+
+
 def read_polls_csv(spark: SparkSession, paths: str | Sequence[str], *, multiline: bool = True) -> DataFrame:
     """Typed poll table from CSV exports. Every poll column must be present in the header;
     a missing one (such as ``party_affiliation``) fails at analysis time."""
     raw = read_csv_text(spark, paths, multiline=multiline)
-    return raw.select(*[_empty_as_null(raw[f.name]).cast(f.dataType).alias(f.name)
+    return raw.select(*[(_empty_as_null(raw[f.name]) if f.dataType.simpleString() == "string"
+                         else strict_cast(_empty_as_null(raw[f.name]), f.dataType, f.name)).alias(f.name)
                         for f in POLLS_SCHEMA.fields])
 
 
@@ -57,9 +67,9 @@ def read_posts_csv(spark: SparkSession, paths: str | Sequence[str], *, multiline
     return raw.select(
         _optional(raw, "Tweet ID").alias("post_id"),
         _optional(raw, "Text").alias("text"),
-        _empty_as_null(raw["Date"]).cast("timestamp_ntz").alias("posted_at"),
-        F.coalesce(_empty_as_null(raw["Favorites"]).cast("long"), F.lit(0)).cast("long").alias("favorites"),
-        F.coalesce(_empty_as_null(raw["Retweets"]).cast("long"), F.lit(0)).cast("long").alias("retweets"),
+        strict_cast(_empty_as_null(raw["Date"]), "timestamp_ntz", "Date").alias("posted_at"),
+        F.coalesce(strict_cast(_empty_as_null(raw["Favorites"]), "long", "Favorites"), F.lit(0)).alias("favorites"),
+        F.coalesce(strict_cast(_empty_as_null(raw["Retweets"]), "long", "Retweets"), F.lit(0)).alias("retweets"),
     )
 
 
@@ -83,7 +93,7 @@ def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quara
     return good.select(
         _optional(raw, "Tweet ID").alias("post_id"),
         _optional(raw, "Text").alias("text"),
-        _empty_as_null(raw["Date"]).cast("timestamp_ntz").alias("posted_at"),
+        strict_cast(_empty_as_null(raw["Date"]), "timestamp_ntz", "Date").alias("posted_at"),
         F.col("_fav").alias("favorites"), F.col("_rt").alias("retweets"))
 
 

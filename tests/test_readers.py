@@ -83,3 +83,20 @@ def test_word_lists_are_taken_line_by_line(spark):
     neg = write("bad\n", "negative.txt")
     rows = sorted((r.word, r.polarity) for r in read_lexicon(spark, pos, neg).collect())
     assert rows == [("", 1), ("Nice ", 1), ("bad", -1), ("good", 1), ("good", 1)]
+
+
+def test_malformed_values_fail_without_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        bad_count = 'Text,Date,Favorites,Retweets,Tweet ID\nx,2016-11-09 01:00:00,abc,1,1\n'
+        with pytest.raises(Exception):
+            read_posts_csv(spark, write(bad_count)).collect()
+        bad_date = 'Text,Date,Favorites,Retweets,Tweet ID\nx,yesterday,1,1,1\n'
+        with pytest.raises(Exception):
+            read_posts_csv(spark, write(bad_date)).collect()
+        row = "1,1,1,Org,None,2020-01-01,2020-01-02,Internet,,Adults,many,50,40,,,2020-01-03 00:00:00"
+        with pytest.raises(Exception):
+            read_polls_csv(spark, write(POLL_HEADER + "\n" + row + "\n")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
