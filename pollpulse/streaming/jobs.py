@@ -173,11 +173,13 @@ def stream_poll_dedup(spark: SparkSession, source_dir: str, target_dir: str, che
 
 
 def stream_hourly_post_windows(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, *,
-                               lateness: str = "6 hours", continuous: bool = False) -> DataFrame:
+                               lateness: str = "6 hours", continuous: bool = False,
+                               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Posts per account in one-hour event-time windows of posted_at, each emitted once the
     watermark (latest posted_at seen minus ``lateness``) passes its end. Rows arriving after
     their window closed are dropped by design; the exact histograms above count them."""
-    posts = (read_stream(spark, source_dir, POSTS_SCHEMA).where(F.col("posted_at").isNotNull())
+    posts = (read_stream(spark, source_dir, POSTS_SCHEMA, max_files_per_trigger)
+             .where(F.col("posted_at").isNotNull())
              .withColumn("_event_time", wall_clock_as_instant("posted_at")))
     windows = (posts.withWatermark("_event_time", lateness)
                     .groupBy("account_id", F.window("_event_time", "1 hour"))
