@@ -15,6 +15,7 @@ from pollpulse.functions.numbers import mean_or_zero
 from pollpulse.operators.aggregates import approval_means, exact_affiliations
 from pollpulse.operators.latest import dedup_polls as latest_poll_rows
 from pollpulse.session import work_dir
+from pollpulse.sources.csv import read_polls_csv
 from pollpulse.sources.sinks import split_and_write
 from pollpulse.sources.tables import read_table
 
@@ -35,6 +36,12 @@ def approval_by_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approval_by_population_of(_polls(spark, tables_dir))
 
 
+def approval_by_population_csv(spark: SparkSession, csv_paths: str | list[str]) -> DataFrame:
+    """:func:`approval_by_population` over poll CSV exports: columns are bound by header
+    name, an empty percentage counts as 0 and a malformed one fails the job."""
+    return approval_by_population_of(read_polls_csv(spark, csv_paths))
+
+
 APPROVAL_BY_POPULATION_SQL = """
 SELECT subject_id, survey_population, CAST(year(start_date) AS INT) AS year,
        count(*) AS n_polls,

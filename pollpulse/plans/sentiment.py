@@ -18,6 +18,7 @@ from pollpulse.operators.sentiment import (
     WordSets, lexicon_entries, load_word_sets, matching_tokens, score_posts,
 )
 from pollpulse.session import work_dir
+from pollpulse.sources.lexicon import read_lexicon
 from pollpulse.sources.tables import read_table
 
 
@@ -47,11 +48,22 @@ def _scored_snapshots(spark: SparkSession, tables_dir: str, columns: list[str])
 
 # --- scoring -----------------------------------------------------------------------------
 
-def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hit counts and class for every distinct (post_id, collected_at)."""
+def post_sentiment(spark: SparkSession, tables_dir: str,
+                   word_lists: tuple[str, str] | None = None) -> DataFrame:
+    """Hit counts and class for every distinct (post_id, collected_at).
+
+    The word lists come from the opinion_words table, or from ``word_lists``, a pair of
+    (positive, negative) word-list files with one entry per line.
+    """
+    if word_lists is not None:
+        lexicon = read_lexicon(spark, *word_lists)
+        sets = load_word_sets(lexicon)
+        scorer = sets if sets is not None else lexicon
+    else:
+        scorer = _scorer(spark, tables_dir)
     # Copies of a (post_id, collected_at) are identical, so scoring before de-duplicating
     # gives the same rows and keeps the text out of the shuffle.
-    scored = score_posts(_posts(spark, tables_dir), _scorer(spark, tables_dir))
+    scored = score_posts(_posts(spark, tables_dir), scorer)
     return scored.select("post_id", "collected_at", "positive_hits", "negative_hits", "sentiment").distinct()
 
 
