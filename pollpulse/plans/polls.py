@@ -33,6 +33,7 @@ def approval_by_population_of(polls: DataFrame) -> DataFrame:
 
 
 def approval_by_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean approve and disapprove per subject, population as stored and start-date year."""
     return approval_by_population_of(_polls(spark, tables_dir))
 
 
@@ -64,6 +65,7 @@ def approval_by_affiliation_yearly_of(polls: DataFrame) -> DataFrame:
 
 
 def approval_by_affiliation_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean approval per subject, exact affiliation and end-date year, in period order."""
     return approval_by_affiliation_yearly_of(_polls(spark, tables_dir))
 
 
@@ -85,6 +87,7 @@ def approval_by_affiliation_monthly_of(polls: DataFrame) -> DataFrame:
 
 
 def approval_by_affiliation_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean approval per subject, exact affiliation and end-date month, in period order."""
     return approval_by_affiliation_monthly_of(_polls(spark, tables_dir))
 
 
@@ -153,6 +156,7 @@ def net_approval_monthly_of(polls: DataFrame) -> DataFrame:
 
 
 def net_approval_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean approve, disapprove and net approval per subject and end-date month."""
     return net_approval_monthly_of(_polls(spark, tables_dir))
 
 

@@ -44,6 +44,7 @@ def posts_by_hour_of(posts: DataFrame) -> DataFrame:
 
 
 def posts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per account and wall-clock hour of posting, repeats included, in order."""
     return posts_by_hour_of(_posts(spark, tables_dir))
 
 
