@@ -531,3 +531,21 @@ def validate_polls(spark: SparkSession, tables_dir: str, output_dir: str | None
     return (clean.select("poll_row_id", "published_at", F.lit(True).alias("valid"),
                          F.lit(None).cast("string").alias("reason"))
                  .unionByName(quarantine.select("poll_row_id", "published_at", F.lit(False).alias("valid"), "reason")))
+
+
+SUBGROUP_GAP_SQL = r"""
+WITH d AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY poll_id, survey_population
+                                          ORDER BY published_at DESC, poll_row_id DESC) AS rn
+             FROM polls) WHERE rn = 1),
+s AS (SELECT poll_id,
+             regexp_extract(survey_population, '^(Adults|Registered Voters|Likely Voters) \((Democrats|Independents|Republicans)\)$', 1) AS base_population,
+             regexp_extract(survey_population, '^(Adults|Registered Voters|Likely Voters) \((Democrats|Independents|Republicans)\)$', 2) AS subgroup,
+             approve_percent AS subgroup_approve
+      FROM d WHERE regexp_full_match(survey_population, '(Adults|Registered Voters|Likely Voters) \((Democrats|Independents|Republicans)\)')),
+o AS (SELECT poll_id, survey_population AS base_population, approve_percent AS overall_approve
+      FROM d WHERE survey_population IN ('Adults', 'Registered Voters', 'Likely Voters'))
+SELECT s.poll_id, s.base_population, s.subgroup, s.subgroup_approve, o.overall_approve,
+       s.subgroup_approve - o.overall_approve AS gap
+FROM s JOIN o ON s.poll_id = o.poll_id AND s.base_population = o.base_population
+"""
