@@ -338,21 +338,38 @@ GROUP BY 1, 2
 """
 
 
+def _house_effect(polls: DataFrame, keys: list) -> DataFrame:
+    used = polls.where(F.col("approve_percent").isNotNull()).withColumn("_month", month_of("end_date"))
+    means = used.groupBy("subject_id", "_month").agg(F.avg("approve_percent").alias("_month_mean"))
+    return (used.join(means, ["subject_id", "_month"])
+                .groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("n_polls"),
+                     F.avg(F.col("approve_percent") - F.col("_month_mean")).alias("house_effect")))
+
+
 def pollster_house_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean deviation of each pollster's readings from the subject's monthly mean.
 
     The monthly means are an aggregate (one row per subject and month) joined back to the
     rows, instead of a window that would gather a whole subject-month into one task.
     """
-    polls = _polls(spark, tables_dir).where(F.col("approve_percent").isNotNull()) \
-        .withColumn("_month", month_of("end_date"))
-    means = polls.groupBy("subject_id", "_month").agg(F.avg("approve_percent").alias("_month_mean"))
-    return (polls.join(means, ["subject_id", "_month"])
-                 .groupBy("subject_id", "survey_organization")
-                 .agg(F.count(F.lit(1)).alias("n_polls"),
-                      F.avg(F.col("approve_percent") - F.col("_month_mean")).alias("house_effect")))
+    return _house_effect(_polls(spark, tables_dir), ["subject_id", "survey_organization"])
+
+
+def pollster_house_effect_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`pollster_house_effect` per end-date year, to see whether a pollster's lean drifts."""
+    return _house_effect(_polls(spark, tables_dir),
+                         ["subject_id", "survey_organization", year_of("end_date").alias("year")])
 
 
+POLLSTER_HOUSE_EFFECT_YEARLY_SQL = """
+WITH u AS (SELECT *, strftime(end_date, '%Y-%m') AS month FROM polls WHERE approve_percent IS NOT NULL),
+m AS (SELECT subject_id, month, avg(approve_percent) AS mm FROM u GROUP BY 1, 2)
+SELECT subject_id, survey_organization, CAST(year(end_date) AS INT) AS year, count(*) AS n_polls,
+       avg(approve_percent - mm) AS house_effect
+FROM u JOIN m USING (subject_id, month) GROUP BY 1, 2, 3
+"""
+
 POLLSTER_HOUSE_EFFECT_SQL = """
 WITH u AS (SELECT *, strftime(end_date, '%Y-%m') AS month FROM polls WHERE approve_percent IS NOT NULL),
 m AS (SELECT subject_id, month, avg(approve_percent) AS mm FROM u GROUP BY 1, 2)

@@ -176,6 +176,43 @@ SENTIMENT_ENGAGEMENT_SWAPPED_SQL = _engagement_sql(_ALL_ROWS_SRC, swap=True)
 SENTIMENT_ENGAGEMENT_LATEST_SQL = _engagement_sql(_LATEST_SRC)
 
 
+def account_sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and calendar quarter of posting: distinct posts, the positive and negative
+    shares, and their change from the account's previous active quarter.
+
+    The window runs over the per-quarter aggregate, one row per account and quarter.
+    """
+    snaps = _scored_snapshots(spark, tables_dir, ["account_id", "posted_at"]).where(F.col("posted_at").isNotNull())
+    quarter = F.concat(F.year("posted_at").cast("string"), F.lit("-Q"), F.quarter("posted_at").cast("string"))
+    s = F.col("sentiment")
+    per_quarter = (snaps.groupBy("account_id", quarter.alias("quarter"))
+                        .agg(F.count(F.lit(1)).alias("n_posts"),
+                             (F.count_if(s == 1) / F.count(F.lit(1))).alias("share_positive"),
+                             (F.count_if(s == -1) / F.count(F.lit(1))).alias("share_negative")))
+    w = Window.partitionBy("account_id").orderBy("quarter")
+    return per_quarter.select(
+        "account_id", "quarter", "n_posts", "share_positive", "share_negative",
+        F.lag("quarter").over(w).alias("previous_quarter"),
+        (F.col("share_positive") - F.lag("share_positive").over(w)).alias("positive_change"),
+        (F.col("share_negative") - F.lag("share_negative").over(w)).alias("negative_change"))
+
+
+ACCOUNT_SENTIMENT_DRIFT_SQL = f"""
+WITH {_LATEST_SRC},
+{_SCORED_CTE},
+q AS (SELECT account_id, CAST(year(posted_at) AS VARCHAR) || '-Q' || CAST(quarter(posted_at) AS VARCHAR) AS quarter,
+             count(*) AS n_posts,
+             (count(*) FILTER (WHERE sentiment = 1))::DOUBLE / count(*) AS share_positive,
+             (count(*) FILTER (WHERE sentiment = -1))::DOUBLE / count(*) AS share_negative
+      FROM scored WHERE posted_at IS NOT NULL GROUP BY 1, 2)
+SELECT account_id, quarter, n_posts, share_positive, share_negative,
+       lag(quarter) OVER w AS previous_quarter,
+       share_positive - lag(share_positive) OVER w AS positive_change,
+       share_negative - lag(share_negative) OVER w AS negative_change
+FROM q WINDOW w AS (PARTITION BY account_id ORDER BY quarter)
+"""
+
+
 def sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per hour of day and class, over every row with a posting time."""
     posts = _posts(spark, tables_dir).where(F.col("posted_at").isNotNull())
