@@ -48,9 +48,12 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
                    .distinct())
 
 
-def load_word_sets(lexicon: DataFrame, max_words: int = DEFAULT_MAX_INLINE_WORDS) -> WordSets | None:
+def load_word_sets(lexicon: DataFrame, max_words: int | None = None) -> WordSets | None:
     """Bring the word lists to the driver if, and only if, they hold at most ``max_words``
-    distinct entries; otherwise return None so callers take the join form."""
+    (default :data:`DEFAULT_MAX_INLINE_WORDS`) distinct entries; otherwise return None so
+    callers take the join form."""
+    if max_words is None:
+        max_words = DEFAULT_MAX_INLINE_WORDS
     if max_words <= 0:
         return None
     # One bounded job: at most max_words + 1 rows ever reach the driver.
@@ -115,7 +118,7 @@ def _hits_by_join(df: DataFrame, lexicon: DataFrame, text_col: str) -> DataFrame
 
 def score_posts(df: DataFrame, lexicon: DataFrame | WordSets, *, text_col: str = "text",
                 swap_polarity: bool = False,
-                max_inline_words: int = DEFAULT_MAX_INLINE_WORDS) -> DataFrame:
+                max_inline_words: int | None = None) -> DataFrame:
     """Add ``positive_hits``, ``negative_hits`` and ``sentiment`` to every row of ``df``.
 
     ``lexicon`` is a (word, polarity) DataFrame or already-loaded :class:`WordSets`.
