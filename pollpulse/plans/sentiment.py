@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollpulse.functions.dates import hour_of, month_of, year_of
+from pollpulse.functions.dates import hour_of, month_of
 from pollpulse.functions.numbers import half_up_cents
 from pollpulse.functions.text import mentions_of, non_empty_tokens_of, tokens_of
 from pollpulse.operators import latest
