@@ -23,36 +23,23 @@ from pyspark.sql import functions as F
 
 from pollpulse.functions.dates import hour_of, month_of, year_of
 from pollpulse.operators.aggregates import approval_means, exact_affiliations
-from pollpulse.operators.sentiment import load_word_sets, score_posts
+from pollpulse.operators.sentiment import load_word_sets
+from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
 from pollpulse.plans.reports import (
     affiliation_lines, hour_lines, population_lines, sentiment_lines, write_affiliation_report,
     write_hour_report, write_population_report, write_sentiment_report,
 )
 from pollpulse.session import work_dir
-from pollpulse.sources.tables import read_table
+from pollpulse.sources.tables import POSTS_SCHEMA, read_table
 
 REPORTS = ("population", "affiliation", "hour", "sentiment")
 
 
 def _stage_posts(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    posts = read_table(spark, tables_dir, "posts")
     lexicon = read_table(spark, tables_dir, "opinion_words")
     sets = load_word_sets(lexicon)
-    scored = score_posts(posts, sets if sets is not None else lexicon)
-    missing = F.col("favorites").isNull() | F.col("retweets").isNull()
-    reason = (F.when(F.col("favorites").isNull(), F.lit("missing_favorites"))
-               .when(F.col("retweets").isNull(), F.lit("missing_retweets")))
-
-    def only_rejected(c):
-        return F.when(missing, F.col(c)).alias(c)
-
-    staged = scored.select(
-        "account_id", hour_of("posted_at").alias("hour"), "sentiment", "favorites", "retweets",
-        reason.alias("reason"), only_rejected("post_id"), only_rejected("text"), only_rejected("posted_at"),
-        only_rejected("collected_at"),
-        F.when(missing, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"))
-    staged.write.mode("errorifexists").partitionBy("status").parquet(path)
-    return spark.read.parquet(path)
+    return stage_scored_posts(read_table(spark, tables_dir, "posts"), sets if sets is not None else lexicon, path,
+                              narrow=["account_id", hour_of("posted_at").alias("hour"), "favorites", "retweets"])
 
 
 def _stage_polls(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -75,9 +62,7 @@ def run_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFr
     posts = _stage_posts(spark, tables_dir, f"{output_dir}/_staged/posts")
     polls = _stage_polls(spark, tables_dir, f"{output_dir}/_staged/polls")
 
-    rejected = posts.where(F.col("status") == "rejected")
-    rejected.select("post_id", "account_id", "text", "posted_at", "favorites", "retweets", "collected_at",
-                    "reason").write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
+    rejected(posts, POSTS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
 
     population = population_lines(approval_means(
         polls, ["subject_id", "survey_population", F.col("start_year").alias("year")]))
@@ -87,7 +72,7 @@ def run_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFr
         approval_means(exact, ["subject_id", "party_affiliation", F.col("end_month").alias("month")]))
     hours = hour_lines(posts.where(F.col("hour").isNotNull()).groupBy("account_id", "hour")
                        .agg(F.count(F.lit(1)).alias("n_posts")))
-    sentiment = sentiment_lines(posts.where(F.col("status") == "accepted"))
+    sentiment = sentiment_lines(accepted(posts))
 
     write_population_report(population, f"{output_dir}/population")
     write_affiliation_report(affiliation, f"{output_dir}/affiliation")

@@ -539,12 +539,12 @@ SELECT poll_row_id, published_at, reason IS NULL AS valid, reason FROM (
 
 
 def validate_polls(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag every polls row; write valid rows to ``<output_dir>/clean`` and invalid ones, with
-    their reason, to ``<output_dir>/quarantine``; return (poll_row_id, published_at, valid,
+    """Flag every polls row; write valid rows to the clean table ``<output_dir>/validated/valid=true``
+    and invalid ones, with their reason, to the quarantine ``<output_dir>/validated/valid=false``,
+    in one pass; return (poll_row_id, published_at, valid,
     reason) read back from the two written tables."""
     out = output_dir or work_dir(spark, "validated-polls")
-    clean, quarantine = split_and_write(validate_polls_of(_polls(spark, tables_dir)),
-                                        f"{out}/clean", f"{out}/quarantine")
+    clean, quarantine = split_and_write(validate_polls_of(_polls(spark, tables_dir)), f"{out}/validated")
     return (clean.select("poll_row_id", "published_at", F.lit(True).alias("valid"),
                          F.lit(None).cast("string").alias("reason"))
                  .unionByName(quarantine.select("poll_row_id", "published_at", F.lit(False).alias("valid"), "reason")))

@@ -349,11 +349,12 @@ SELECT * FROM (
 
 
 def validate_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag every posts row; write valid rows to ``<output_dir>/clean`` and invalid ones, with
-    their reason, to ``<output_dir>/quarantine``; return (post_id, collected_at, valid, reason)
+    """Flag every posts row; write valid rows to the clean table ``<output_dir>/validated/valid=true``
+    and invalid ones, with their reason, to the quarantine ``<output_dir>/validated/valid=false``,
+    in one pass; return (post_id, collected_at, valid, reason)
     read back from the two written tables."""
     out = output_dir or work_dir(spark, "validated-posts")
     flagged = validate_posts_of(_posts(spark, tables_dir), read_table(spark, tables_dir, "accounts"))
-    clean, quarantine = split_and_write(flagged, f"{out}/clean", f"{out}/quarantine")
+    clean, quarantine = split_and_write(flagged, f"{out}/validated")
     return (clean.select("post_id", "collected_at", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
                  .unionByName(quarantine.select("post_id", "collected_at", F.lit(False).alias("valid"), "reason")))

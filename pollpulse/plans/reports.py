@@ -25,8 +25,8 @@ from pollpulse.functions.numbers import format_grouped_3, half_up_cents_units, s
 from pollpulse.operators.sentiment import sentiment_label
 from pollpulse.plans import polls as poll_plans
 from pollpulse.plans import posts as post_plans
-from pollpulse.plans.sentiment import _scorer, reject_missing_counts
-from pollpulse.operators.sentiment import score_posts
+from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
+from pollpulse.plans.sentiment import _scorer
 from pollpulse.session import work_dir
 from pollpulse.sources.sinks import write_text_report
 from pollpulse.sources.tables import read_table
@@ -128,9 +128,11 @@ def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Write and return one engagement line per account and class, with a heading naming
     the account; rows with a missing count are quarantined under ``output_dir``."""
     out = _out(spark, output_dir, "sentiment-report")
-    accepted, rejected = reject_missing_counts(read_table(spark, tables_dir, "posts"))
-    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    lines = sentiment_lines(score_posts(accepted, _scorer(spark, tables_dir)))
+    posts = read_table(spark, tables_dir, "posts")
+    staged = stage_scored_posts(posts, _scorer(spark, tables_dir), f"{out}/staged",
+                                narrow=["account_id", "favorites", "retweets"])
+    rejected(staged, posts.columns).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    lines = sentiment_lines(accepted(staged))
     write_sentiment_report(lines, f"{out}/report")
     return lines
 

@@ -15,8 +15,9 @@ from pollpulse.functions.numbers import half_up_cents
 from pollpulse.functions.text import mentions_of, non_empty_tokens_of, tokens_of
 from pollpulse.operators import latest
 from pollpulse.operators.sentiment import (
-    WordSets, lexicon_entries, load_word_sets, matching_tokens, score_posts,
+    WordSets, classify, lexicon_entries, load_word_sets, matching_tokens, score_posts,
 )
+from pollpulse.operators.staging import accepted, missing_counts, missing_reason, rejected, stage_scored_posts
 from pollpulse.session import work_dir
 from pollpulse.sources.lexicon import read_lexicon
 from pollpulse.sources.tables import read_table
@@ -100,11 +101,7 @@ SELECT post_id, collected_at, positive_hits, negative_hits, sentiment FROM score
 def reject_missing_counts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into accepted ones and rejected ones (a null favorites or retweets),
     the latter with a ``reason``."""
-    missing = F.col("favorites").isNull() | F.col("retweets").isNull()
-    rejected = posts.where(missing).withColumn(
-        "reason", F.when(F.col("favorites").isNull(), F.lit("missing_favorites"))
-                   .otherwise(F.lit("missing_retweets")))
-    return posts.where(~missing), rejected
+    return posts.where(~missing_counts()), posts.where(missing_counts()).withColumn("reason", missing_reason())
 
 
 def engagement_by_class_of(scored: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,14 +116,19 @@ def engagement_by_class_of(scored: DataFrame, keys: list[str]) -> DataFrame:
                       half_up_cents("total_retweets", "n_posts").alias("avg_retweets"))
 
 
-def _engagement_job(spark: SparkSession, tables_dir: str, source: DataFrame, *, swap: bool,
-                    quarantine_path: str | None, name: str, scored: bool = False) -> DataFrame:
-    accepted, rejected = reject_missing_counts(source)
-    path = quarantine_path or work_dir(spark, f"{name}-quarantine")
-    rejected.write.mode("errorifexists").parquet(path)
-    if not scored:
-        accepted = score_posts(accepted, _scorer(spark, tables_dir), swap_polarity=swap)
-    return engagement_by_class_of(accepted, ["account_id", "sentiment"])
+def staged_engagement(spark: SparkSession, tables_dir: str, source: DataFrame, *, name: str,
+                      quarantine_path: str | None, scored: bool = False) -> DataFrame:
+    """Score ``source`` once into a staged table and quarantine its rejected rows.
+
+    The quarantine is the staged table's rejected partition; with ``quarantine_path`` the
+    rejected rows (a small share) are also copied there.
+    """
+    staged = stage_scored_posts(source, None if scored else _scorer(spark, tables_dir),
+                                work_dir(spark, f"{name}-staged"), narrow=["account_id", "favorites", "retweets"],
+                                score=not scored)
+    if quarantine_path:
+        rejected(staged, source.columns).write.mode("errorifexists").parquet(quarantine_path)
+    return accepted(staged)
 
 
 def sentiment_engagement(spark: SparkSession, tables_dir: str,
@@ -134,27 +136,30 @@ def sentiment_engagement(spark: SparkSession, tables_dir: str,
     """Per account and (correctly labelled) class: posts, totals and means of engagement.
 
     Every row with both counts counts, including repeats; rows with a missing count are
-    written, with the reason, to ``quarantine_path`` (default: a fresh folder under the
-    session's checkpoint folder).
+    quarantined with the reason (see :func:`staged_engagement`).
     """
-    return _engagement_job(spark, tables_dir, _posts(spark, tables_dir), swap=False,
-                           quarantine_path=quarantine_path, name="sentiment-engagement")
+    rows = staged_engagement(spark, tables_dir, _posts(spark, tables_dir), name="sentiment-engagement",
+                             quarantine_path=quarantine_path)
+    return engagement_by_class_of(rows, ["account_id", "sentiment"])
 
 
 def sentiment_engagement_swapped(spark: SparkSession, tables_dir: str,
                                  quarantine_path: str | None = None) -> DataFrame:
     """As :func:`sentiment_engagement`, with the class comparing the hit counts the other
     way round, as in the originally published figures."""
-    return _engagement_job(spark, tables_dir, _posts(spark, tables_dir), swap=True,
-                           quarantine_path=quarantine_path, name="sentiment-engagement-swapped")
+    rows = staged_engagement(spark, tables_dir, _posts(spark, tables_dir), name="sentiment-engagement-swapped",
+                             quarantine_path=quarantine_path)
+    rows = rows.withColumn("sentiment", classify(F.col("negative_hits"), F.col("positive_hits")))
+    return engagement_by_class_of(rows, ["account_id", "sentiment"])
 
 
 def sentiment_engagement_latest(spark: SparkSession, tables_dir: str,
                                 quarantine_path: str | None = None) -> DataFrame:
     """As :func:`sentiment_engagement`, counting each post once from its latest collection."""
     snaps = _scored_snapshots(spark, tables_dir, ["account_id", "favorites", "retweets"])
-    return _engagement_job(spark, tables_dir, snaps, swap=False, quarantine_path=quarantine_path,
-                           name="sentiment-engagement-latest", scored=True)
+    rows = staged_engagement(spark, tables_dir, snaps, name="sentiment-engagement-latest",
+                             quarantine_path=quarantine_path, scored=True)
+    return engagement_by_class_of(rows, ["account_id", "sentiment"])
 
 
 def _engagement_sql(src: str, swap: bool = False) -> str:

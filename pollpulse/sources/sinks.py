@@ -23,14 +23,18 @@ def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
     writer.parquet(path)
 
 
-def split_and_write(flagged: DataFrame, clean_path: str, quarantine_path: str, *,
-                    valid_col: str = "valid", reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """Write rows with ``valid_col`` true to ``clean_path`` (without the flag columns) and the
-    others, with their reason, to ``quarantine_path``; return both tables read back."""
+def split_and_write(flagged: DataFrame, path: str, *, valid_col: str = "valid",
+                    reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
+    """Write ``flagged`` once to ``path``, partitioned by ``valid_col``: the clean table is the
+    folder ``<path>/<valid_col>=true`` (rows without the flag columns) and the quarantine
+    ``<path>/<valid_col>=false`` (rows with their reason). One scan of the input feeds both.
+    Returns (clean, quarantine) read back."""
     spark = flagged.sparkSession
-    flagged.where(F.col(valid_col)).drop(valid_col, reason_col).write.mode("errorifexists").parquet(clean_path)
-    flagged.where(~F.col(valid_col)).drop(valid_col).write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    flagged = flagged.select(*[c for c in flagged.columns if c != valid_col], valid_col)
+    flagged.write.mode("errorifexists").partitionBy(valid_col).parquet(path)
+    table = spark.read.schema(flagged.schema).parquet(path)
+    return (table.where(F.col(valid_col)).drop(valid_col, reason_col),
+            table.where(~F.col(valid_col)).drop(valid_col))
 
 
 def write_text_report(lines: DataFrame, path: str, *, order: Sequence[Column | str],

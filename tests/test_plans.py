@@ -24,7 +24,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_lexicon_is_a_hash_set(spark, sf001):
-    assert "INSET" in optimized(sentiment.sentiment_engagement(spark, sf001)).upper()
+    assert "INSET" in optimized(sentiment.sentiment_by_hour(spark, sf001)).upper()
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):
