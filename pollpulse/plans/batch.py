@@ -21,8 +21,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollpulse.functions.dates import hour_of, month_of, year_of
-from pollpulse.operators.aggregates import approval_means, exact_affiliations
+from pollpulse.functions.dates import hour_of
+from pollpulse.plans.polls import approval_by_affiliation_periods_of, approval_by_population_of
 from pollpulse.operators.sentiment import load_word_sets
 from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
 from pollpulse.plans.reports import (
@@ -44,9 +44,8 @@ def _stage_posts(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
 
 def _stage_polls(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     polls = read_table(spark, tables_dir, "polls")
-    polls.select("subject_id", "survey_population", "party_affiliation",
-                 year_of("start_date").alias("start_year"), year_of("end_date").alias("end_year"),
-                 month_of("end_date").alias("end_month"), "approve_percent", "disapprove_percent") \
+    polls.select("subject_id", "survey_population", "party_affiliation", "start_date", "end_date",
+                 "approve_percent", "disapprove_percent") \
         .write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -64,12 +63,8 @@ def run_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFr
 
     rejected(posts, POSTS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
 
-    population = population_lines(approval_means(
-        polls, ["subject_id", "survey_population", F.col("start_year").alias("year")]))
-    exact = exact_affiliations(polls)
-    affiliation = affiliation_lines(
-        approval_means(exact, ["subject_id", "party_affiliation", F.col("end_year").alias("year")]),
-        approval_means(exact, ["subject_id", "party_affiliation", F.col("end_month").alias("month")]))
+    population = population_lines(approval_by_population_of(polls))
+    affiliation = affiliation_lines(approval_by_affiliation_periods_of(polls))
     hours = hour_lines(posts.where(F.col("hour").isNotNull()).groupBy("account_id", "hour")
                        .agg(F.count(F.lit(1)).alias("n_posts")))
     sentiment = sentiment_lines(accepted(posts))

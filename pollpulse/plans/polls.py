@@ -101,6 +101,23 @@ GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
 
 
+def approval_by_affiliation_periods_of(polls: DataFrame) -> DataFrame:
+    """Yearly and monthly means per subject and exact affiliation from one scan and one
+    shuffle: a grouping-sets aggregate expands each row into its year and its month group.
+    ``period_kind`` is 'year' or 'month' and ``period`` is '2017' or '2017-01'."""
+    rows = exact_affiliations(polls).select(
+        "subject_id", "party_affiliation", year_of("end_date").cast("string").alias("_year"),
+        month_of("end_date").alias("_month"), "approve_percent", "disapprove_percent")
+    keys = ["subject_id", "party_affiliation"]
+    grouped = rows.groupingSets([[*keys, "_year"], [*keys, "_month"]], *keys, "_year", "_month").agg(
+        F.count(F.lit(1)).alias("n_polls"), mean_or_zero("approve_percent").alias("avg_approve"),
+        mean_or_zero("disapprove_percent").alias("avg_disapprove"), F.grouping("_month").alias("_by_year"))
+    is_year = F.col("_by_year") == 1
+    return grouped.select(*keys, F.when(is_year, F.lit("year")).otherwise(F.lit("month")).alias("period_kind"),
+                          F.when(is_year, F.col("_year")).otherwise(F.col("_month")).alias("period"),
+                          "n_polls", "avg_approve", "avg_disapprove")
+
+
 # --- other groupings ---------------------------------------------------------------------
 
 def approval_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,15 +39,11 @@ def population_lines(by_population: DataFrame) -> DataFrame:
     return by_population.select("subject_id", "survey_population", "year", line.alias("line"))
 
 
-def affiliation_lines(yearly: DataFrame, monthly: DataFrame) -> DataFrame:
-    def lines(df, period_col, kind):
-        period = F.col(period_col).cast("string")
-        line = F.concat(F.lit("("), period, F.lit(",("), format_grouped_3("avg_approve"), F.lit(","),
-                        format_grouped_3("avg_disapprove"), F.lit("))"))
-        return df.select("subject_id", "party_affiliation", F.lit(kind).alias("period_kind"),
-                         period.alias("period"), line.alias("line"))
-
-    return lines(yearly, "year", "year").unionByName(lines(monthly, "month", "month"))
+def affiliation_lines(by_period: DataFrame) -> DataFrame:
+    """Lines from :func:`pollpulse.plans.polls.approval_by_affiliation_periods_of`."""
+    line = F.concat(F.lit("("), F.col("period"), F.lit(",("), format_grouped_3("avg_approve"), F.lit(","),
+                    format_grouped_3("avg_disapprove"), F.lit("))"))
+    return by_period.select("subject_id", "party_affiliation", "period_kind", "period", line.alias("line"))
 
 
 def hour_lines(by_hour: DataFrame) -> DataFrame:
@@ -110,9 +106,7 @@ def population_report(spark: SparkSession, tables_dir: str, output_dir: str | No
 def affiliation_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return yearly and monthly lines per subject and affiliation; the text report
     has one section, with a heading, per subject, affiliation and period kind."""
-    polls = read_table(spark, tables_dir, "polls")
-    lines = affiliation_lines(poll_plans.approval_by_affiliation_yearly_of(polls),
-                              poll_plans.approval_by_affiliation_monthly_of(polls))
+    lines = affiliation_lines(poll_plans.approval_by_affiliation_periods_of(read_table(spark, tables_dir, "polls")))
     write_affiliation_report(lines, _out(spark, output_dir, "affiliation-report"))
     return lines.orderBy("subject_id", "party_affiliation", "period_kind", "period")
 
