@@ -419,17 +419,14 @@ WHERE r.rank <= 10
 def frequent_unmatched_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` non-empty tokens in no word list that occur in the most distinct posts.
 
-    Rows are hash-partitioned by post_id once, carrying only (post_id, text); every post's
-    rows then sit in one partition, so its distinct tokens are found there without a second
-    shuffle of (post, token) pairs, which would be several times the size of the text. Only
-    per-token partial counts cross the final shuffle; the word lists are removed from those
-    counts, and the top-k keeps ``k`` rows per task before merging.
+    Distinct (post, token) pairs are formed with map-side de-duplication and exchanged by
+    the pair, so even a post whose copies hold a large share of all rows spreads its tokens
+    over all partitions. Per-token counts are then aggregated partially, the word lists are
+    removed with a broadcast anti-join, and the top-k keeps ``k`` rows per task before merging.
     """
-    posts = _posts(spark, tables_dir).where(F.col("text").isNotNull()).select("post_id", "text")
-    by_post = posts.repartition("post_id")
-    pairs = by_post.select("post_id", F.explode(F.array_distinct(non_empty_tokens_of("text"))).alias("token")) \
-        .distinct()
-    counts = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
+    posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
+    counts = (_distinct_post_tokens(posts, non_empty_tokens_of("text"))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("n_posts")))
     words = lexicon_entries(_lexicon(spark, tables_dir)).select(F.col("word").alias("token"))
     unmatched = counts.join(words, "token", "left_anti")
     return _ranked(unmatched, "token", k)
