@@ -73,22 +73,35 @@ def read_posts_csv(spark: SparkSession, paths: str | Sequence[str], *, multiline
     )
 
 
-def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quarantine_path: str, *,
-                          multiline: bool = True) -> DataFrame:
-    """Strict typed posts: records whose Favorites or Retweets is empty or not an integer are
-    written to ``quarantine_path`` with the offending field and left out of the result."""
+def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quarantine_path: str | None = None, *,
+                          multiline: bool = True, on_reject: str = "quarantine") -> DataFrame:
+    """Strict typed posts: Favorites and Retweets must be non-empty integers.
+
+    With ``on_reject="quarantine"`` (the default) offending records are written to
+    ``quarantine_path`` with the offending field and left out of the result; with
+    ``on_reject="fail"`` the first such record fails the job.
+    """
     raw = read_csv_text(spark, paths, multiline=multiline)
     fav, rt = _empty_as_null(raw["Favorites"]), _empty_as_null(raw["Retweets"])
     fav_n, rt_n = fav.try_cast("long"), rt.try_cast("long")
     bad_field = (F.when(fav_n.isNull(), F.lit("Favorites")).when(rt_n.isNull(), F.lit("Retweets")))
     flagged = raw.withColumns({"_field": bad_field, "_fav": fav_n, "_rt": rt_n})
-    (flagged.where(F.col("_field").isNotNull())
-            .select(*[raw[f"`{c}`"].alias(c) for c in raw.columns],
-                    F.col("_field").alias("offending_field"),
-                    F.when(F.col("_field") == "Favorites",
-                           F.when(fav.isNull(), "empty").otherwise("not_an_integer"))
-                     .otherwise(F.when(rt.isNull(), "empty").otherwise("not_an_integer")).alias("problem"))
-            .write.mode("errorifexists").parquet(quarantine_path))
+    if on_reject == "fail":
+        flagged = flagged.withColumn("_field", F.when(
+            F.col("_field").isNotNull(),
+            F.raise_error(F.concat(F.lit("empty or malformed "), F.col("_field"), F.lit(" count")))))
+    elif on_reject == "quarantine":
+        if not quarantine_path:
+            raise ValueError("quarantine_path is required when rejected records are quarantined")
+        (flagged.where(F.col("_field").isNotNull())
+                .select(*[raw[f"`{c}`"].alias(c) for c in raw.columns],
+                        F.col("_field").alias("offending_field"),
+                        F.when(F.col("_field") == "Favorites",
+                               F.when(fav.isNull(), "empty").otherwise("not_an_integer"))
+                         .otherwise(F.when(rt.isNull(), "empty").otherwise("not_an_integer")).alias("problem"))
+                .write.mode("errorifexists").parquet(quarantine_path))
+    else:
+        raise ValueError(f"on_reject must be 'quarantine' or 'fail', not {on_reject!r}")
     good = flagged.where(F.col("_field").isNull())
     return good.select(
         _optional(raw, "Tweet ID").alias("post_id"),

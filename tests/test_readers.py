@@ -100,3 +100,10 @@ def test_malformed_values_fail_without_ansi_mode(spark):
             read_polls_csv(spark, write(POLL_HEADER + "\n" + row + "\n")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_posts_strict_can_fail_instead(spark):
+    with pytest.raises(Exception):
+        read_posts_csv_strict(spark, write(POSTS_CSV), on_reject="fail").collect()
+    clean = 'Text,Date,Favorites,Retweets,Tweet ID\nx,2016-11-09 01:00:00,3,4,1\n'
+    assert read_posts_csv_strict(spark, write(clean), on_reject="fail").collect()[0].favorites == 3
