@@ -131,7 +131,7 @@ def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return lines
 
 
-# --- reference SQL -----------------------------------------------------------------------
+# --- the results in plain SQL ---------------------------------------------------------
 
 def _fmt3_sql(x: str) -> str:
     """At most three decimals, grouped digits, trailing zeros dropped, in DuckDB SQL."""

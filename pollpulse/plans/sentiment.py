@@ -69,7 +69,7 @@ def post_sentiment(spark: SparkSession, tables_dir: str,
 
 
 #: Lexicon hits in SQL: distinct tokens of the lower-cased text split at single spaces that
-#: equal a stored entry of the polarity. Used by every sentiment reference query below.
+#: equal a stored entry of the polarity. Used by every SQL statement of a sentiment result below.
 _SCORED_CTE = """pos AS (SELECT DISTINCT word FROM opinion_words WHERE polarity = 1),
 neg AS (SELECT DISTINCT word FROM opinion_words WHERE polarity = -1),
 toks AS (SELECT DISTINCT rid, t FROM (
