@@ -1,6 +1,6 @@
 """Null handling, rounding and number rendering for the reports.
 
-Two rounding rules exist, as in the original reports: poll means are printed half-even with
+Two rounding rules apply: poll means are printed half-even with
 at most three decimals and digit grouping; engagement means are rounded half-up to two
 decimals from the exact integer quotient.
 """

@@ -1,4 +1,4 @@
-"""Plain-text reports in the line formats of the original batch jobs.
+"""Plain-text reports in fixed line formats.
 
 Each ``*_lines`` function turns an aggregate into typed rows plus a ``line`` column; each
 job writes the lines as a text report (a globally sorted Spark write, with headings where

@@ -146,7 +146,7 @@ def sentiment_engagement(spark: SparkSession, tables_dir: str,
 def sentiment_engagement_swapped(spark: SparkSession, tables_dir: str,
                                  quarantine_path: str | None = None) -> DataFrame:
     """As :func:`sentiment_engagement`, with the class comparing the hit counts the other
-    way round, as in the originally published figures."""
+    way round, for comparison with figures published with the labels exchanged."""
     rows = staged_engagement(spark, tables_dir, _posts(spark, tables_dir), name="sentiment-engagement-swapped",
                              quarantine_path=quarantine_path)
     rows = rows.withColumn("sentiment", classify(F.col("negative_hits"), F.col("positive_hits")))
