@@ -85,3 +85,22 @@ def test_hour_windows_close_under_watermark(spark, odd_dir):
     assert rows and all(r.n_posts >= 1 for r in rows)
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
     assert all(r.window_start.minute == 0 and r.window_start.second == 0 for r in rows)
+
+
+def test_upsert_streams_survive_restart(spark, odd_dir):
+    posts = read_table(spark, odd_dir, "posts")
+    src, table, ckpt = fresh("src") + "/in", fresh("table") + "/t", fresh("ckpt") + "/c"
+    late = F.col("collected_at") >= "2018-01-01"
+    land(posts.where(late), src, 2)  # newer collections first: older ones must not overwrite them
+    jobs.stream_latest_post_snapshots(spark, src, table, ckpt)
+    land(posts.where(~late), src, 2)
+    result = jobs.stream_latest_post_snapshots(spark, src, table, ckpt)
+    assert same(result.select("post_id", "collected_at"), latest_post_snapshots(posts).select("post_id", "collected_at"))
+
+    polls = read_table(spark, odd_dir, "polls")
+    src, table, ckpt = fresh("src") + "/in", fresh("table") + "/t", fresh("ckpt") + "/c"
+    recent = F.col("published_at") >= "2018-01-01"
+    land(polls.where(recent), src, 2)
+    jobs.stream_poll_dedup(spark, src, table, ckpt)
+    land(polls.where(~recent), src, 2)
+    assert same(jobs.stream_poll_dedup(spark, src, table, ckpt), dedup_polls(polls))
