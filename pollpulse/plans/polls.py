@@ -236,6 +236,31 @@ GROUP BY 1, 2
 """
 
 
+def approval_by_population_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject, population as stored and start-date year: the mean approval weighted by
+    each row's respondents, beside the unweighted mean over the same rows.
+
+    Rows need a positive sample and a non-null approval; every such row counts.
+    """
+    polls = _polls(spark, tables_dir).where(F.col("survey_sample").isNotNull() & (F.col("survey_sample") > 0)
+                                            & F.col("approve_percent").isNotNull())
+    return (polls.groupBy("subject_id", "survey_population", year_of("start_date").alias("year"))
+                 .agg(F.count(F.lit(1)).alias("n_polls"), F.sum("survey_sample").alias("total_sample"),
+                      F.avg("approve_percent").alias("avg_approve"),
+                      F.sum(F.col("approve_percent") * F.col("survey_sample")).alias("_w"))
+                 .select("subject_id", "survey_population", "year", "n_polls", "total_sample", "avg_approve",
+                         (F.col("_w") / F.col("total_sample")).alias("weighted_approve")))
+
+
+APPROVAL_BY_POPULATION_WEIGHTED_SQL = """
+SELECT subject_id, survey_population, CAST(year(start_date) AS INT) AS year, count(*) AS n_polls,
+       CAST(sum(survey_sample) AS BIGINT) AS total_sample, avg(approve_percent) AS avg_approve,
+       sum(approve_percent * survey_sample) / sum(survey_sample) AS weighted_approve
+FROM polls WHERE survey_sample IS NOT NULL AND survey_sample > 0 AND approve_percent IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
 def poll_coverage_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct polls and pollsters, rows and respondents per subject and end-date month.
 

@@ -471,6 +471,27 @@ FROM c ORDER BY n_posts DESC, mention LIMIT 50
 """
 
 
+def mention_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per posting account and mentioned handle (a whole '@' token, lower-cased), the number
+    of distinct posts of the account that mention it.
+
+    Only mention tokens are exploded, and (account, post, mention) triples are de-duplicated
+    map-side before the exchange, so the busiest account costs partial rows per task.
+    """
+    posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
+    triples = posts.select("account_id", "post_id",
+                           F.explode(F.array_distinct(mentions_of("text"))).alias("mention")).distinct()
+    return triples.groupBy("account_id", "mention").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+MENTION_NETWORK_SQL = """
+WITH t AS (SELECT DISTINCT account_id, post_id, unnest(string_split(lower(text), ' ')) AS mention
+           FROM posts WHERE text IS NOT NULL)
+SELECT account_id, mention, count(*) AS n_posts FROM t
+WHERE starts_with(mention, '@') AND length(mention) >= 2 GROUP BY 1, 2
+"""
+
+
 def approx_top_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent non-empty tokens over all rows, with their counts.
 
