@@ -127,10 +127,13 @@ def score_posts(df: DataFrame, lexicon: DataFrame | WordSets, *, text_col: str =
     """
     sets = lexicon if isinstance(lexicon, WordSets) else load_word_sets(lexicon, max_inline_words)
     if sets is not None:
-        scored = df.withColumns({
-            "positive_hits": distinct_hits(text_col, sets.positive),
-            "negative_hits": distinct_hits(text_col, sets.negative),
-        })
+        # Split once, keep the distinct tokens found in either list (one hash lookup per
+        # token), then count each polarity on that short array.
+        matched = df.withColumn("_pp_matched", matching_tokens(text_col, sets.all_words()))
+        scored = matched.withColumns({
+            "positive_hits": F.expr(f"CAST(size({_filtered_tokens_sql('_pp_matched', sets.positive)}) AS BIGINT)"),
+            "negative_hits": F.expr(f"CAST(size({_filtered_tokens_sql('_pp_matched', sets.negative)}) AS BIGINT)"),
+        }).drop("_pp_matched")
     else:
         scored = _hits_by_join(df, lexicon, text_col)
     pos, neg = F.col("positive_hits"), F.col("negative_hits")
