@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pollpulse.functions.dates import hour_of
 from pollpulse.plans.polls import approval_by_affiliation_periods_of, approval_by_population_of
-from pollpulse.operators.sentiment import load_word_sets
+from pollpulse.plans.sentiment import table_scorer
 from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
 from pollpulse.plans.reports import (
     affiliation_lines, hour_lines, population_lines, sentiment_lines, write_affiliation_report,
@@ -36,9 +36,7 @@ REPORTS = ("population", "affiliation", "hour", "sentiment")
 
 
 def _stage_posts(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    lexicon = read_table(spark, tables_dir, "opinion_words")
-    sets = load_word_sets(lexicon)
-    return stage_scored_posts(read_table(spark, tables_dir, "posts"), sets if sets is not None else lexicon, path,
+    return stage_scored_posts(read_table(spark, tables_dir, "posts"), table_scorer(spark, tables_dir), path,
                               narrow=["account_id", hour_of("posted_at").alias("hour"), "favorites", "retweets"])
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from pollpulse.functions.text import non_empty_tokens_of
 from pollpulse.operators import latest
-from pollpulse.operators.sentiment import load_word_sets, score_posts
+from pollpulse.operators.sentiment import score_posts
+from pollpulse.plans.sentiment import table_scorer
 from pollpulse.sources.tables import read_table
 
 NUM_FEATURES = 1 << 18
@@ -33,9 +34,7 @@ def sentiment_text_classifier(spark: SparkSession, tables_dir: str, holdout_perc
     """Per latest post: lexicon class, predicted class, the predicted class's probability and
     whether the post was held out of training."""
     snaps = latest.latest_post_snapshots(read_table(spark, tables_dir, "posts"))
-    lexicon = read_table(spark, tables_dir, "opinion_words")
-    sets = load_word_sets(lexicon)
-    scored = score_posts(snaps, sets if sets is not None else lexicon).select(
+    scored = score_posts(snaps, table_scorer(spark, tables_dir)).select(
         "post_id", "account_id", "text", F.col("sentiment").alias("lexicon_sentiment"))
     featurised = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES).transform(
         scored.withColumn("tokens", non_empty_tokens_of("text"))

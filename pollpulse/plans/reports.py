@@ -26,7 +26,7 @@ from pollpulse.operators.sentiment import sentiment_label
 from pollpulse.plans import polls as poll_plans
 from pollpulse.plans import posts as post_plans
 from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
-from pollpulse.plans.sentiment import _scorer
+from pollpulse.plans.sentiment import table_scorer
 from pollpulse.session import work_dir
 from pollpulse.sources.sinks import write_text_report
 from pollpulse.sources.tables import read_table
@@ -123,7 +123,7 @@ def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     the account; rows with a missing count are quarantined under ``output_dir``."""
     out = _out(spark, output_dir, "sentiment-report")
     posts = read_table(spark, tables_dir, "posts")
-    staged = stage_scored_posts(posts, _scorer(spark, tables_dir), f"{out}/staged",
+    staged = stage_scored_posts(posts, table_scorer(spark, tables_dir), f"{out}/staged",
                                 narrow=["account_id", "favorites", "retweets"])
     rejected(staged, posts.columns).write.mode("errorifexists").parquet(f"{out}/quarantine")
     lines = sentiment_lines(accepted(staged))

@@ -18,9 +18,10 @@ from pollpulse.operators.sentiment import (
     WordSets, classify, lexicon_entries, load_word_sets, matching_tokens, score_posts,
 )
 from pollpulse.operators.staging import accepted, missing_counts, missing_reason, rejected, stage_scored_posts
-from pollpulse.session import work_dir
+from pollpulse.session import table_path, work_dir
 from pollpulse.sources.lexicon import read_lexicon
 from pollpulse.sources.tables import read_table
+from pollpulse.sources.versioned import path_fingerprint
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,10 +32,25 @@ def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "opinion_words")
 
 
-def _scorer(spark: SparkSession, tables_dir: str) -> WordSets | DataFrame:
-    """The word lists as hash sets when they are small enough, else the lexicon table."""
+_WORD_SETS: dict[tuple, WordSets | None] = {}
+
+
+def table_word_sets(spark: SparkSession, tables_dir: str) -> tuple[WordSets | None, DataFrame]:
+    """The opinion_words table of ``tables_dir`` and its word sets (None when too large to
+    embed). The sets are loaded once per session and table version: the cache key holds
+    the names, sizes and modification times of the table's files."""
+    from pollpulse.operators import sentiment as scoring
     lexicon = _lexicon(spark, tables_dir)
-    sets = load_word_sets(lexicon)
+    key = (spark.sparkContext.applicationId, table_path(tables_dir, "opinion_words"),
+           path_fingerprint(spark, table_path(tables_dir, "opinion_words")), scoring.DEFAULT_MAX_INLINE_WORDS)
+    if key not in _WORD_SETS:
+        _WORD_SETS[key] = load_word_sets(lexicon)
+    return _WORD_SETS[key], lexicon
+
+
+def table_scorer(spark: SparkSession, tables_dir: str) -> WordSets | DataFrame:
+    """The word lists as hash sets when they are small enough, else the lexicon table."""
+    sets, lexicon = table_word_sets(spark, tables_dir)
     return sets if sets is not None else lexicon
 
 
@@ -43,7 +59,7 @@ def _scored_snapshots(spark: SparkSession, tables_dir: str, columns: list[str])
 
     Rows are scored before the de-duplicating shuffle, so only narrow columns cross it.
     """
-    scored = score_posts(_posts(spark, tables_dir), _scorer(spark, tables_dir))
+    scored = score_posts(_posts(spark, tables_dir), table_scorer(spark, tables_dir))
     return latest.latest_post_columns(scored, [*columns, "positive_hits", "negative_hits", "sentiment"])
 
 
@@ -61,7 +77,7 @@ def post_sentiment(spark: SparkSession, tables_dir: str,
         sets = load_word_sets(lexicon)
         scorer = sets if sets is not None else lexicon
     else:
-        scorer = _scorer(spark, tables_dir)
+        scorer = table_scorer(spark, tables_dir)
     # Copies of a (post_id, collected_at) are identical, so scoring before de-duplicating
     # gives the same rows and keeps the text out of the shuffle.
     scored = score_posts(_posts(spark, tables_dir), scorer)
@@ -123,7 +139,7 @@ def staged_engagement(spark: SparkSession, tables_dir: str, source: DataFrame, *
     The quarantine is the staged table's rejected partition; with ``quarantine_path`` the
     rejected rows (a small share) are also copied there.
     """
-    staged = stage_scored_posts(source, None if scored else _scorer(spark, tables_dir),
+    staged = stage_scored_posts(source, None if scored else table_scorer(spark, tables_dir),
                                 work_dir(spark, f"{name}-staged"), narrow=["account_id", "favorites", "retweets"],
                                 score=not scored)
     if quarantine_path:
@@ -221,7 +237,7 @@ FROM q WINDOW w AS (PARTITION BY account_id ORDER BY quarter)
 def sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per hour of day and class, over every row with a posting time."""
     posts = _posts(spark, tables_dir).where(F.col("posted_at").isNotNull())
-    return (score_posts(posts, _scorer(spark, tables_dir))
+    return (score_posts(posts, table_scorer(spark, tables_dir))
             .groupBy(hour_of("posted_at").alias("hour"), "sentiment")
             .agg(F.count(F.lit(1)).alias("n_posts"))
             .orderBy("hour", "sentiment"))
@@ -303,7 +319,7 @@ def sampled_sentiment_shares(spark: SparkSession, tables_dir: str, fraction: flo
                              seed: int | None = None) -> DataFrame:
     """Class shares estimated from a Bernoulli sample keeping each row with ``fraction``."""
     sample = _posts(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
-    per_class = (score_posts(sample, _scorer(spark, tables_dir))
+    per_class = (score_posts(sample, table_scorer(spark, tables_dir))
                  .groupBy("sentiment").agg(F.count(F.lit(1)).alias("_k")))
     w = Window.partitionBy()  # over at most three rows, one per class
     return per_class.select("sentiment", F.sum("_k").over(w).cast("long").alias("sample_rows"),
@@ -359,8 +375,7 @@ def lexicon_word_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     exploding, so only matching tokens reach the shuffle.
     """
     posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
-    lexicon = _lexicon(spark, tables_dir)
-    sets = load_word_sets(lexicon)
+    sets, lexicon = table_word_sets(spark, tables_dir)
     entries = lexicon_entries(lexicon)
     if sets is not None:
         usage = _distinct_post_tokens(posts, matching_tokens("text", sets.all_words()))
@@ -384,12 +399,11 @@ def top_lexicon_words_by_account(spark: SparkSession, tables_dir: str, k: int =
     """Each account's ``k`` opinion words used by the most distinct posts; ties go to the
     word in binary order. polarity is 0 for a word in both lists."""
     posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
-    lexicon = _lexicon(spark, tables_dir)
+    sets, lexicon = table_word_sets(spark, tables_dir)
     entries = lexicon_entries(lexicon)
     polarity = (entries.groupBy(F.col("word").alias("token"))
                        .agg(F.when(F.count_distinct("polarity") > 1, F.lit(0))
                              .otherwise(F.first("polarity")).cast("int").alias("polarity")))
-    sets = load_word_sets(lexicon)
     toks = matching_tokens("text", sets.all_words()) if sets is not None else tokens_of("text")
     pairs = (posts.select("account_id", "post_id", F.explode(F.array_distinct(toks)).alias("token"))
                   .distinct())

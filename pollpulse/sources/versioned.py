@@ -51,6 +51,18 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def path_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(name, length, modification time) of every file under ``path``; changes whenever the
+    data at ``path`` is rewritten."""
+    fs, p = _fs_path(spark, path)
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((str(st.getPath().getName()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(out))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
