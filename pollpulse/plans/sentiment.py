@@ -7,15 +7,14 @@ it. Engagement aggregates then run as ordinary grouped aggregates with map-side
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollpulse.functions.dates import hour_of, month_of
 from pollpulse.functions.numbers import half_up_cents
-from pollpulse.functions.text import mentions_of, non_empty_tokens_of, tokens_of
 from pollpulse.operators import latest
 from pollpulse.operators.sentiment import (
-    WordSets, classify, lexicon_entries, load_word_sets, matching_tokens, score_posts,
+    WordSets, classify, lexicon_entries, load_word_sets, score_posts, sql_string,
 )
 from pollpulse.operators.staging import accepted, missing_counts, missing_reason, rejected, stage_scored_posts
 from pollpulse.session import table_path, work_dir
@@ -363,25 +362,42 @@ FROM scored WHERE favorites IS NOT NULL GROUP BY 1 HAVING count(*) >= 30
 
 # --- tokens and the word lists -----------------------------------------------------------
 
-def _distinct_post_tokens(posts: DataFrame, tokens) -> DataFrame:
-    """Distinct (post_id, token) pairs; the explode and de-duplication run per row first."""
-    return posts.select("post_id", F.explode(F.array_distinct(tokens)).alias("token")).distinct()
+def post_tokens(posts: DataFrame, keys: list[str], keep: Column | None = None) -> DataFrame:
+    """Distinct (``keys``, token) rows over every token of the post text, optionally only the
+    tokens satisfying ``keep`` (an expression on the ``token`` column).
+
+    The split text is exploded and filtered in generated code, and the de-duplication is
+    partial on the map side before its exchange, so copies of a post collapse early.
+    """
+    rows = posts.select(*keys, F.explode(F.split(F.lower(F.col("text")), " ", -1)).alias("token"))
+    if keep is not None:
+        rows = rows.where(keep)
+    return rows.distinct()
+
+
+def _in_words(words: tuple[str, ...]) -> Column:
+    return F.expr(f"token IN ({', '.join(sql_string(w) for w in words)})") if words else F.lit(False)
+
+
+def _is_mention() -> Column:
+    """A token that starts with '@' and has at least one more character."""
+    return F.col("token").startswith("@") & (F.length("token") >= 2)
 
 
 def lexicon_word_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every distinct (word, polarity), the number of distinct posts using the word.
 
-    When the lists fit in the plan, tokens are filtered against them inside each row before
-    exploding, so only matching tokens reach the shuffle.
+    When the lists fit in the plan, exploded tokens are filtered against them as a hash set
+    before the exchange, so only matching tokens reach the shuffle.
     """
     posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
     sets, lexicon = table_word_sets(spark, tables_dir)
     entries = lexicon_entries(lexicon)
     if sets is not None:
-        usage = _distinct_post_tokens(posts, matching_tokens("text", sets.all_words()))
+        usage = post_tokens(posts, ["post_id"], _in_words(sets.all_words()))
     else:
         words = entries.select(F.col("word").alias("token")).distinct()
-        usage = _distinct_post_tokens(posts, tokens_of("text")).join(words, "token", "left_semi")
+        usage = post_tokens(posts, ["post_id"]).join(words, "token", "left_semi")
     counts = usage.groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
     return (entries.join(counts, entries["word"] == counts["token"], "left")
                    .select("word", "polarity", F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_posts")))
@@ -404,9 +420,7 @@ def top_lexicon_words_by_account(spark: SparkSession, tables_dir: str, k: int =
     polarity = (entries.groupBy(F.col("word").alias("token"))
                        .agg(F.when(F.count_distinct("polarity") > 1, F.lit(0))
                              .otherwise(F.first("polarity")).cast("int").alias("polarity")))
-    toks = matching_tokens("text", sets.all_words()) if sets is not None else tokens_of("text")
-    pairs = (posts.select("account_id", "post_id", F.explode(F.array_distinct(toks)).alias("token"))
-                  .distinct())
+    pairs = post_tokens(posts, ["account_id", "post_id"], _in_words(sets.all_words()) if sets is not None else None)
     if sets is None:
         pairs = pairs.join(polarity.select("token"), "token", "left_semi")
     counts = pairs.groupBy("account_id", "token").agg(F.count(F.lit(1)).alias("n_posts"))
@@ -439,7 +453,7 @@ def frequent_unmatched_tokens(spark: SparkSession, tables_dir: str, k: int = 100
     removed with a broadcast anti-join, and the top-k keeps ``k`` rows per task before merging.
     """
     posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
-    counts = (_distinct_post_tokens(posts, non_empty_tokens_of("text"))
+    counts = (post_tokens(posts, ["post_id"], F.col("token") != F.lit(""))
               .groupBy("token").agg(F.count(F.lit(1)).alias("n_posts")))
     words = lexicon_entries(_lexicon(spark, tables_dir)).select(F.col("word").alias("token"))
     unmatched = counts.join(words, "token", "left_anti")
@@ -470,7 +484,7 @@ FROM c ORDER BY n_posts DESC, token LIMIT 100
 def top_mentions(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` '@' mentions (whole tokens) found in the most distinct posts."""
     posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
-    counts = (_distinct_post_tokens(posts, mentions_of("text"))
+    counts = (post_tokens(posts, ["post_id"], _is_mention())
               .withColumnRenamed("token", "mention")
               .groupBy("mention").agg(F.count(F.lit(1)).alias("n_posts")))
     return _ranked(counts, "mention", k)
@@ -493,8 +507,7 @@ def mention_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     map-side before the exchange, so the busiest account costs partial rows per task.
     """
     posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
-    triples = posts.select("account_id", "post_id",
-                           F.explode(F.array_distinct(mentions_of("text"))).alias("mention")).distinct()
+    triples = post_tokens(posts, ["account_id", "post_id"], _is_mention()).withColumnRenamed("token", "mention")
     return triples.groupBy("account_id", "mention").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
@@ -513,7 +526,8 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     distinct token and task, which is cheaper than any sketch that must stay within the
     stated error, and the counts meet every error bound trivially.
     """
-    tokens = _posts(spark, tables_dir).select(F.explode(non_empty_tokens_of("text")).alias("token"))
+    tokens = _posts(spark, tables_dir).select(F.explode(F.split(F.lower("text"), " ", -1)).alias("token")) \
+        .where(F.col("token") != F.lit(""))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("token").asc()).limit(k)
 
