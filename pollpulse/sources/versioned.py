@@ -125,3 +125,44 @@ class VersionedTable:
             self._written = []
         self._written.append(folder)
         return True
+
+
+class ChangeLog:
+    """An append-only table of changed rows, one committed version per batch; the current
+    table is the latest row of every key.
+
+    Each batch writes only the rows it changed, so publishing costs the size of the change,
+    not of the table; readers resolve the latest row per key. Versions use the same
+    attempt-folder and commit-marker protocol as :class:`VersionedTable`, so a replayed
+    batch is skipped and a half-written one is never read.
+    """
+
+    VERSION_COL = "_change_version"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+        from pyspark.sql.types import LongType, StructField
+        self.keys = keys
+        self.schema = schema
+        self._log = VersionedTable(spark, path, StructType(schema.fields + [StructField(self.VERSION_COL, LongType())]),
+                                   keep_history=True)
+
+    def append(self, changes: DataFrame, version: int) -> bool:
+        from pyspark.sql import functions as F
+        return self._log.publish(changes.withColumn(self.VERSION_COL, F.lit(version).cast("long")), version)
+
+    def read_changes(self) -> DataFrame:
+        """Every committed change row, with its version."""
+        log = self._log
+        folders = [read_marker(log.spark, f"{log.path}/_commits/{log._name(v)}").strip()
+                   for v in log.committed_versions()]
+        if not folders:
+            return log.spark.createDataFrame([], log.schema)
+        return log.spark.read.schema(log.schema).parquet(*[f"{log.path}/{f}" for f in folders])
+
+    def read(self) -> DataFrame:
+        """The current table: the latest change of every key."""
+        from pyspark.sql import functions as F
+
+        from pollpulse.operators.latest import latest_by
+        latest = latest_by(self.read_changes(), self.keys, [F.col(self.VERSION_COL).desc()])
+        return latest.select(*[f.name for f in self.schema.fields])

@@ -6,11 +6,13 @@ table (see :mod:`pollpulse.sources.versioned`) from ``foreachBatch``, using the
 as the version. A micro-batch replayed after a failure rewrites the same version from the
 same input, so restarts neither lose nor double-count rows.
 
-Aggregations whose key space is bounded by the data model (account x hour, account x class,
-day x class) run as stateful streaming aggregations in ``complete`` mode with no watermark,
-so rows arriving arbitrarily late still update their group, and each batch republishes the
-small result. Upserts (latest post collection, latest poll version) merge each micro-batch
-into the previous version. ``run`` returns once the data present at start is processed
+Aggregations (account x hour, account x class, day x class) run as stateful streaming
+aggregations in ``update`` mode with no watermark, so rows arriving arbitrarily late still
+update their group; each micro-batch appends only the groups it changed to a change log
+(:class:`pollpulse.sources.versioned.ChangeLog`), whose current table is the latest row per
+group, so publishing costs the size of the change rather than of the result. Upserts
+(latest post collection, latest poll version) merge each micro-batch into the previous
+version of the target table. ``run`` returns once the data present at start is processed
 (``availableNow``); ``continuous=True`` keeps the query running instead.
 """
 
@@ -27,15 +29,14 @@ from pollpulse.operators.latest import latest_by
 from pollpulse.operators.sentiment import WordSets, load_word_sets, score_posts
 from pollpulse.plans.storage import POLL_KEY, POST_KEY, poll_order, post_order
 from pollpulse.sources.tables import POLLS_SCHEMA, POSTS_SCHEMA
-from pollpulse.sources.versioned import VersionedTable
+from pollpulse.sources.versioned import ChangeLog, VersionedTable
 
 HOUR_COUNTS_SCHEMA = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("hour", T.IntegerType()),
                                    T.StructField("n_posts", T.LongType())])
-ENGAGEMENT_SCHEMA = T.StructType([
+ENGAGEMENT_TOTALS_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("sentiment", T.IntegerType()),
     T.StructField("n_posts", T.LongType()), T.StructField("total_favorites", T.LongType()),
-    T.StructField("avg_favorites", T.DoubleType()), T.StructField("total_retweets", T.LongType()),
-    T.StructField("avg_retweets", T.DoubleType())])
+    T.StructField("total_retweets", T.LongType())])
 DAILY_SENTIMENT_SCHEMA = T.StructType([T.StructField("post_date", T.DateType()),
                                        T.StructField("sentiment", T.IntegerType()),
                                        T.StructField("n_posts", T.LongType())])
@@ -72,9 +73,9 @@ def _finish(queries: list[StreamingQuery], continuous: bool) -> None:
                 raise RuntimeError(str(q.exception()))
 
 
-def _publish_complete(table: VersionedTable, finalize=None):
+def _append_changes(log: ChangeLog):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.publish(finalize(batch) if finalize else batch, batch_id + 1)
+        log.append(batch, batch_id + 1)
     return publish
 
 
@@ -94,11 +95,11 @@ def stream_posts_by_hour(spark: SparkSession, source_dir: str, target_dir: str,
     counts = (posts.where(F.col("posted_at").isNotNull())
                    .groupBy("account_id", hour_of("posted_at").alias("hour"))
                    .agg(F.count(F.lit(1)).alias("n_posts")))
-    table = VersionedTable(spark, target_dir, HOUR_COUNTS_SCHEMA)
-    q = _start(counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(table)),
+    log = ChangeLog(spark, target_dir, HOUR_COUNTS_SCHEMA, ["account_id", "hour"])
+    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_changes(log)),
                checkpoint_dir, continuous)
     _finish([q], continuous)
-    return table.read()
+    return log.read()
 
 
 def stream_sentiment_engagement(spark: SparkSession, source_dir: str, lexicon: DataFrame | WordSets,
@@ -115,18 +116,16 @@ def stream_sentiment_engagement(spark: SparkSession, source_dir: str, lexicon: D
                   .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("favorites").alias("total_favorites"),
                        F.sum("retweets").alias("total_retweets")))
 
-    def finalize(batch: DataFrame) -> DataFrame:
-        return batch.select("account_id", "sentiment", "n_posts", "total_favorites",
-                            half_up_cents("total_favorites", "n_posts").alias("avg_favorites"),
-                            "total_retweets", half_up_cents("total_retweets", "n_posts").alias("avg_retweets"))
-
-    table = VersionedTable(spark, target_dir, ENGAGEMENT_SCHEMA)
-    q1 = _start(sums.writeStream.outputMode("complete").foreachBatch(_publish_complete(table, finalize)),
+    log = ChangeLog(spark, target_dir, ENGAGEMENT_TOTALS_SCHEMA, ["account_id", "sentiment"])
+    q1 = _start(sums.writeStream.outputMode("update").foreachBatch(_append_changes(log)),
                 f"{checkpoint_dir}/engagement", continuous)
     q2 = _start(rejected.writeStream.format("parquet").outputMode("append").option("path", quarantine_dir),
                 f"{checkpoint_dir}/quarantine", continuous)
     _finish([q1, q2], continuous)
-    return table.read()
+    totals = log.read()
+    return totals.select("account_id", "sentiment", "n_posts", "total_favorites",
+                         half_up_cents("total_favorites", "n_posts").alias("avg_favorites"),
+                         "total_retweets", half_up_cents("total_retweets", "n_posts").alias("avg_retweets"))
 
 
 def stream_daily_sentiment_counts(spark: SparkSession, source_dir: str, lexicon: DataFrame | WordSets,
@@ -136,11 +135,11 @@ def stream_daily_sentiment_counts(spark: SparkSession, source_dir: str, lexicon:
     counts = (score_posts(posts, _word_sets(lexicon))
               .groupBy(F.to_date("posted_at").alias("post_date"), "sentiment")
               .agg(F.count(F.lit(1)).alias("n_posts")))
-    table = VersionedTable(spark, target_dir, DAILY_SENTIMENT_SCHEMA)
-    q = _start(counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(table)),
+    log = ChangeLog(spark, target_dir, DAILY_SENTIMENT_SCHEMA, ["post_date", "sentiment"])
+    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_changes(log)),
                checkpoint_dir, continuous)
     _finish([q], continuous)
-    return table.read()
+    return log.read()
 
 
 def _upsert_stream(spark: SparkSession, source: DataFrame, target_dir: str, checkpoint_dir: str,

@@ -82,3 +82,16 @@ def test_versioned_table_commits_and_keeps_one_copy(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "b"), (2, "c")]
     data_folders = [n for n in os.listdir(path) if n.startswith("v")]
     assert len(data_folders) == 1 and table.committed_versions() == [1, 2]
+
+
+def test_change_log_keeps_the_latest_row_per_key(spark):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from pollpulse.sources.versioned import ChangeLog
+    schema = "k long, n long"
+    log = ChangeLog(spark, fresh("changes"), _parse_datatype_string(schema), ["k"])
+    assert log.read().count() == 0
+    assert log.append(spark.createDataFrame([(1, 5), (2, 7)], schema), 1)
+    assert log.append(spark.createDataFrame([(1, 9)], schema), 2)
+    assert not log.append(spark.createDataFrame([(1, 100)], schema), 2)  # a replayed batch is skipped
+    assert sorted(tuple(r) for r in log.read().collect()) == [(1, 9), (2, 7)]
