@@ -38,3 +38,33 @@ def test_cent_units_are_integers(spark):
     df = spark.createDataFrame([(7, 3)], "t long, n long")
     assert df.select(half_up_cents_units("t", "n")).collect()[0][0] == 233
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_rounding_rules_match_exact_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    rows = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(min_value=-10**15, max_value=10**15), st.integers(min_value=1, max_value=10**6),
+           st.floats(min_value=0, max_value=1e9, allow_nan=False, allow_infinity=False))
+    def collect(total, count, value):
+        rows.append((total, count, value))
+
+    collect()
+    df = spark.createDataFrame(rows, "t long, n long, x double")
+    got = df.select("t", "n", "x", half_up_cents("t", "n").alias("c"), format_grouped_3("x").alias("f")).collect()
+    for r in got:
+        expected = float((Decimal(r.t) / Decimal(r.n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) \
+            if abs(r.t) < 10**12 else None
+        exact = (Decimal(r.t) * 100 / Decimal(r.n))
+        cents = int(exact.to_integral_value(rounding=ROUND_HALF_UP))
+        assert r.c == cents / 100, (r.t, r.n)
+        if expected is not None:
+            assert r.c == expected
+        text = f"{Decimal(r.x).quantize(Decimal('0.001'), rounding=ROUND_HALF_EVEN):,}"
+        text = text.rstrip("0").rstrip(".") if "." in text else text
+        assert r.f == text, (r.x, r.f, text)
