@@ -36,3 +36,26 @@ def test_aggregates_before_the_subject_join(spark, sf001):
     text = optimized(compare.approval_vs_engagement(spark, sf001))
     join_at = text.index("Join Inner")
     assert text.count("Aggregate") >= 3 and text.rfind("Aggregate") > join_at
+
+
+def test_yearly_and_monthly_affiliation_means_share_one_scan(spark, sf001):
+    from pollpulse.plans.polls import approval_by_affiliation_periods_of
+    from pollpulse.sources.tables import read_table
+    text = plan(approval_by_affiliation_periods_of(read_table(spark, sf001, "polls")))
+    assert text.count("FileScan parquet") == 1 and "Expand" in text
+
+
+def formatted(df):
+    jvm = df.sparkSession.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_dedup_shuffle_carries_no_text(spark, sf001):
+    text = formatted(sentiment.sentiment_share_monthly(spark, sf001))
+    sections = text.split("\n\n")
+    exchanges = [sec for sec in sections if ") Exchange" in sec and "hashpartitioning(post_id" in sec]
+    assert exchanges
+    for sec in exchanges:
+        inputs = [line for line in sec.splitlines() if line.startswith("Input")]
+        assert inputs and all("text#" not in line for line in inputs)
