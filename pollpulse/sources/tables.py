@@ -82,3 +82,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = tuple(SCHEMAS)) -> None:
+    """Register the tables of ``tables_dir`` as temporary views of the same names, for
+    ad-hoc ``spark.sql`` over the typed tables."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)

@@ -44,3 +44,10 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = score_posts(p, lexicon).select("post_id", "collected_at", "sentiment")
     b = score_posts(p.repartition(13, "account_id"), lexicon).select("post_id", "collected_at", "sentiment")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_views_answer_sql(spark, sf001):
+    from pollpulse.sources import register_views
+    register_views(spark, sf001)
+    n = spark.sql("SELECT count(*) FROM posts WHERE posted_at IS NOT NULL").collect()[0][0]
+    assert n == posts.posts_by_hour(spark, sf001).agg(F.sum("n_posts")).collect()[0][0]
