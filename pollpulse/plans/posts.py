@@ -114,28 +114,29 @@ GROUP BY 1
 def posting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, the longest silence between consecutive distinct posting times.
 
-    Skew-safe in two levels: gaps inside each (account, posting day) come from a window over
-    that day's distinct times; gaps across days join the last time of one active day to the
-    first time of the next, from a window over per-day summaries (at most one row per
-    account and day). No step gathers a whole account, even the hottest one, into one task.
+    Skew-safe in two levels: gaps inside each (account, posting hour) come from a window over
+    that hour's distinct times; gaps across hours join the last time of one active hour to
+    the first time of the next, from a window over per-hour summaries (at most one row per
+    account and hour). No step gathers a whole account, even the busiest one, into one task.
     """
     times = (_posts(spark, tables_dir).where(F.col("posted_at").isNotNull())
-             .select("account_id", "posted_at", F.to_date("posted_at").alias("_day"))
+             .select("account_id", "posted_at", F.to_date("posted_at").alias("_day"),
+                     hour_of("posted_at").alias("_hour"))
              .distinct())
-    in_day_w = Window.partitionBy("account_id", "_day").orderBy("posted_at")
-    inner = (times.withColumn("_prev", F.lag("posted_at").over(in_day_w))
+    in_bucket_w = Window.partitionBy("account_id", "_day", "_hour").orderBy("posted_at")
+    inner = (times.withColumn("_prev", F.lag("posted_at").over(in_bucket_w))
                   .where(F.col("_prev").isNotNull())
                   .select("account_id", F.col("_prev").alias("gap_start"),
                           seconds_between("_prev", "posted_at").alias("gap")))
-    days = (times.groupBy("account_id", "_day")
-                 .agg(F.min("posted_at").alias("_first"), F.max("posted_at").alias("_last"),
-                      F.count(F.lit(1)).alias("_n")))
-    across_w = Window.partitionBy("account_id").orderBy("_day")
-    across = (days.withColumn("_prev_last", F.lag("_last").over(across_w))
-                  .where(F.col("_prev_last").isNotNull())
-                  .select("account_id", F.col("_prev_last").alias("gap_start"),
-                          seconds_between("_prev_last", "_first").alias("gap")))
-    counts = days.groupBy("account_id").agg(F.sum("_n").alias("n_times"))
+    buckets = (times.groupBy("account_id", "_day", "_hour")
+                    .agg(F.min("posted_at").alias("_first"), F.max("posted_at").alias("_last"),
+                         F.count(F.lit(1)).alias("_n")))
+    across_w = Window.partitionBy("account_id").orderBy("_day", "_hour")
+    across = (buckets.withColumn("_prev_last", F.lag("_last").over(across_w))
+                     .where(F.col("_prev_last").isNotNull())
+                     .select("account_id", F.col("_prev_last").alias("gap_start"),
+                             seconds_between("_prev_last", "_first").alias("gap")))
+    counts = buckets.groupBy("account_id").agg(F.sum("_n").alias("n_times"))
     best = (inner.unionByName(across)
                  .groupBy("account_id")
                  .agg(F.max("gap").alias("max_gap_seconds"),
