@@ -4,7 +4,7 @@
     python -m pollpulse approval_by_population --tables /data/tables --output /data/out/by_population
 
 An analysis is any public function ``(spark, tables_dir, ...)`` of the ``pollpulse.plans``
-modules. The output folder must not exist yet.
+modules whose other parameters have defaults. The output folder must not exist yet.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ def analyses() -> dict[str, object]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "tables_dir"] and optional_rest:
                 found[name] = fn
     return found
 
