@@ -8,10 +8,12 @@ and 0 otherwise (ties and posts without hits are neutral).
 
 Two physical forms give the same hits:
 
-* **inline** (default): the word lists become two hash sets inside the plan, and each post is
-  scored by ``size(array_distinct(filter(tokens, t -> t IN set)))``. No shuffle, no row key,
-  and the lists reach every task with the plan itself. Used when the list has at most
-  ``max_inline_words`` distinct entries, which is checked with a bounded count first.
+* **inline** (default): the word lists become hash sets inside the plan. Each post's text is
+  split once, the distinct tokens found in either list are kept
+  (``array_distinct(filter(tokens, t -> t IN all_words))``, one lookup per token), and each
+  polarity is counted on that short array. No shuffle, no row key, and the lists reach every
+  task with the plan itself. Used when the lists hold at most ``max_inline_words`` distinct
+  entries, which is checked with a bounded collect first.
 * **join**: for a larger lexicon, the distinct texts are exploded into distinct tokens,
   joined to the lexicon table, counted per text and joined back. Spark chooses broadcast or
   shuffle joins by size, and adaptive execution splits skewed tokens.
