@@ -26,7 +26,7 @@ from pollpulse.plans.polls import approval_by_affiliation_periods_of, approval_b
 from pollpulse.plans.sentiment import table_scorer
 from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
 from pollpulse.plans.reports import (
-    affiliation_lines, hour_lines, population_lines, sentiment_lines, write_affiliation_report,
+    affiliation_lines, hour_lines, population_lines, sentiment_lines, stored, write_affiliation_report,
     write_hour_report, write_population_report, write_sentiment_report,
 )
 from pollpulse.session import work_dir
@@ -67,6 +67,7 @@ def run_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFr
                        .agg(F.count(F.lit(1)).alias("n_posts")))
     sentiment = sentiment_lines(accepted(posts))
 
+    population, affiliation, hours, sentiment = (stored(lines) for lines in (population, affiliation, hours, sentiment))
     write_population_report(population, f"{output_dir}/population")
     write_affiliation_report(affiliation, f"{output_dir}/affiliation")
     write_hour_report(hours, f"{output_dir}/hour")

@@ -27,7 +27,7 @@ from pollpulse.plans import polls as poll_plans
 from pollpulse.plans import posts as post_plans
 from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
 from pollpulse.plans.sentiment import table_scorer
-from pollpulse.session import work_dir
+from pollpulse.session import checkpoint_root, work_dir
 from pollpulse.sources.sinks import write_text_report
 from pollpulse.sources.tables import read_table
 
@@ -65,6 +65,17 @@ def sentiment_lines(scored_accepted: DataFrame) -> DataFrame:
     return agg.select("account_id", "sentiment", line.alias("line"))
 
 
+def stored(lines: DataFrame) -> DataFrame:
+    """Compute a line table once and keep it in the session's shared checkpoint folder.
+
+    A report reads its lines twice (headings and body) and the job returns them as well;
+    without this the aggregate behind the lines, and the scan of its input, would run for
+    every use.
+    """
+    checkpoint_root(lines.sparkSession)
+    return lines.checkpoint(eager=True)
+
+
 def write_population_report(lines: DataFrame, path: str) -> None:
     """One section per subject, lines in population and year order."""
     heading = F.concat(F.lit("---- SUBJECT "), F.col("subject_id").cast("string"), F.lit(" BY POPULATION ----"))
@@ -98,7 +109,7 @@ def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def population_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return one line per subject, population and start year."""
-    lines = population_lines(poll_plans.approval_by_population(spark, tables_dir))
+    lines = stored(population_lines(poll_plans.approval_by_population(spark, tables_dir)))
     write_population_report(lines, _out(spark, output_dir, "population-report"))
     return lines
 
@@ -106,14 +117,15 @@ def population_report(spark: SparkSession, tables_dir: str, output_dir: str | No
 def affiliation_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return yearly and monthly lines per subject and affiliation; the text report
     has one section, with a heading, per subject, affiliation and period kind."""
-    lines = affiliation_lines(poll_plans.approval_by_affiliation_periods_of(read_table(spark, tables_dir, "polls")))
+    lines = stored(affiliation_lines(
+        poll_plans.approval_by_affiliation_periods_of(read_table(spark, tables_dir, "polls"))))
     write_affiliation_report(lines, _out(spark, output_dir, "affiliation-report"))
     return lines.orderBy("subject_id", "party_affiliation", "period_kind", "period")
 
 
 def hour_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the posting-hour histogram lines, by account then hour."""
-    lines = hour_lines(post_plans.posts_by_hour(spark, tables_dir))
+    lines = stored(hour_lines(post_plans.posts_by_hour(spark, tables_dir)))
     write_hour_report(lines, _out(spark, output_dir, "hour-report"))
     return lines.orderBy("account_id", "hour")
 
@@ -126,7 +138,7 @@ def sentiment_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     staged = stage_scored_posts(posts, table_scorer(spark, tables_dir), f"{out}/staged",
                                 narrow=["account_id", "favorites", "retweets"])
     rejected(staged, posts.columns).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    lines = sentiment_lines(accepted(staged))
+    lines = stored(sentiment_lines(accepted(staged)))
     write_sentiment_report(lines, f"{out}/report")
     return lines
 
