@@ -328,17 +328,19 @@ FROM m
 
 def approval_extremes(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Each subject's ``k`` best ('high') and worst ('low') months by mean approval;
-    ties go to the earlier month."""
+    ties go to the earlier month. Both rankings come from one pass over the monthly means."""
     monthly = monthly_approval_of(_polls(spark, tables_dir))
     high = Window.partitionBy("subject_id").orderBy(F.col("avg_approve").desc(), "month")
     low = Window.partitionBy("subject_id").orderBy(F.col("avg_approve").asc(), "month")
-
-    def top(w, kind):
-        return (monthly.withColumn("rank", F.row_number().over(w).cast("int"))
-                       .where(F.col("rank") <= k)
-                       .select("subject_id", F.lit(kind).alias("kind"), "rank", "month", "avg_approve"))
-
-    return top(high, "high").unionByName(top(low, "low"))
+    ranked = (monthly.withColumn("_hi", F.row_number().over(high))
+                     .withColumn("_lo", F.row_number().over(low))
+                     .where((F.col("_hi") <= k) | (F.col("_lo") <= k)))
+    entries = F.array(F.when(F.col("_hi") <= k, F.struct(F.lit("high").alias("kind"), F.col("_hi").alias("rank"))),
+                      F.when(F.col("_lo") <= k, F.struct(F.lit("low").alias("kind"), F.col("_lo").alias("rank"))))
+    return (ranked.select("subject_id", "month", "avg_approve", F.explode(entries).alias("_e"))
+                  .where(F.col("_e").isNotNull())
+                  .select("subject_id", F.col("_e.kind").alias("kind"), F.col("_e.rank").cast("int").alias("rank"),
+                          "month", "avg_approve"))
 
 
 APPROVAL_EXTREMES_SQL = """
@@ -541,21 +543,31 @@ SUBGROUPS = ("Democrats", "Independents", "Republicans")
 
 def subgroup_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each partisan subgroup's approval minus its poll's overall approval for the same base
-    population, on the latest version of every row."""
+    population, on the latest version of every row.
+
+    One pass: the latest rows are labelled with their base population and group, and a window
+    over each (poll, base population), at most four rows, attaches the overall row's approval.
+    """
     latest = latest_poll_rows(_polls(spark, tables_dir)).select(
         "poll_id", "survey_population", "approve_percent")
     pattern = r"^(" + "|".join(BASE_POPULATIONS) + r") \((" + "|".join(SUBGROUPS) + r")\)$"
     label = F.col("survey_population")
-    subs = (latest.where(label.rlike(pattern))
-                  .select("poll_id",
-                          F.regexp_extract(label, pattern, 1).alias("base_population"),
-                          F.regexp_extract(label, pattern, 2).alias("subgroup"),
-                          F.col("approve_percent").alias("subgroup_approve")))
-    overall = latest.where(label.isin(*BASE_POPULATIONS)).select(
-        "poll_id", label.alias("base_population"), F.col("approve_percent").alias("overall_approve"))
-    return (subs.join(overall, ["poll_id", "base_population"])
-                .select("poll_id", "base_population", "subgroup", "subgroup_approve", "overall_approve",
-                        (F.col("subgroup_approve") - F.col("overall_approve")).alias("gap")))
+    is_overall = label.isin(*BASE_POPULATIONS)
+    is_subgroup = label.rlike(pattern)
+    rows = (latest.where(is_overall | is_subgroup)
+                  .select("poll_id", "approve_percent", is_overall.alias("_overall"),
+                          F.when(is_overall, label).otherwise(F.regexp_extract(label, pattern, 1))
+                           .alias("base_population"),
+                          F.when(is_overall, F.lit(None).cast("string"))
+                           .otherwise(F.regexp_extract(label, pattern, 2)).alias("subgroup")))
+    same_base = Window.partitionBy("poll_id", "base_population")
+    with_overall = (rows.withColumn("_has_overall", F.max(F.col("_overall").cast("int")).over(same_base))
+                        .withColumn("overall_approve",
+                                    F.max(F.when(F.col("_overall"), F.col("approve_percent"))).over(same_base)))
+    return (with_overall.where(~F.col("_overall") & (F.col("_has_overall") == 1))
+                        .select("poll_id", "base_population", "subgroup",
+                                F.col("approve_percent").alias("subgroup_approve"), "overall_approve",
+                                (F.col("approve_percent") - F.col("overall_approve")).alias("gap")))
 
 
 def validate_polls_of(polls: DataFrame) -> DataFrame:

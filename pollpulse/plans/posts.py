@@ -114,35 +114,36 @@ GROUP BY 1
 def posting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, the longest silence between consecutive distinct posting times.
 
-    Skew-safe in two levels: gaps inside each (account, posting hour) come from a window over
-    that hour's distinct times; gaps across hours join the last time of one active hour to
-    the first time of the next, from a window over per-hour summaries (at most one row per
-    account and hour). No step gathers a whole account, even the busiest one, into one task.
+    One pass, skew-safe in two levels. Distinct times are windowed per (account, posting
+    hour), so no task holds more than one hour of one account; each hour is folded into a
+    summary (first and last time, count, its longest inner gap). A second window runs over
+    the summaries, at most one row per account and hour, to add the gap from the previous
+    active hour; the account's answer is the largest gap, ties going to the earliest start.
     """
     times = (_posts(spark, tables_dir).where(F.col("posted_at").isNotNull())
              .select("account_id", "posted_at", F.to_date("posted_at").alias("_day"),
                      hour_of("posted_at").alias("_hour"))
              .distinct())
-    in_bucket_w = Window.partitionBy("account_id", "_day", "_hour").orderBy("posted_at")
-    inner = (times.withColumn("_prev", F.lag("posted_at").over(in_bucket_w))
-                  .where(F.col("_prev").isNotNull())
-                  .select("account_id", F.col("_prev").alias("gap_start"),
-                          seconds_between("_prev", "posted_at").alias("gap")))
-    buckets = (times.groupBy("account_id", "_day", "_hour")
-                    .agg(F.min("posted_at").alias("_first"), F.max("posted_at").alias("_last"),
-                         F.count(F.lit(1)).alias("_n")))
-    across_w = Window.partitionBy("account_id").orderBy("_day", "_hour")
-    across = (buckets.withColumn("_prev_last", F.lag("_last").over(across_w))
-                     .where(F.col("_prev_last").isNotNull())
-                     .select("account_id", F.col("_prev_last").alias("gap_start"),
-                             seconds_between("_prev_last", "_first").alias("gap")))
-    counts = buckets.groupBy("account_id").agg(F.sum("_n").alias("n_times"))
-    best = (inner.unionByName(across)
-                 .groupBy("account_id")
-                 .agg(F.max("gap").alias("max_gap_seconds"),
-                      F.min_by("gap_start", F.struct(-F.col("gap"), F.col("gap_start"))).alias("gap_start")))
-    return (counts.where(F.col("n_times") >= 2).join(best, "account_id")
-                  .select("account_id", "n_times", "max_gap_seconds", "gap_start"))
+    in_hour = Window.partitionBy("account_id", "_day", "_hour").orderBy("posted_at")
+    gaps = times.withColumn("_prev", F.lag("posted_at").over(in_hour)) \
+        .withColumn("_gap", seconds_between("_prev", "posted_at"))
+    # (-gap, start) orders candidates: the smallest is the largest gap, earliest start.
+    hours = (gaps.groupBy("account_id", "_day", "_hour")
+                 .agg(F.min("posted_at").alias("_first"), F.max("posted_at").alias("_last"),
+                      F.count(F.lit(1)).alias("_n"),
+                      F.min(F.when(F.col("_prev").isNotNull(),
+                                   F.struct((-F.col("_gap")).alias("neg_gap"), F.col("_prev").alias("start"))))
+                       .alias("_inner")))
+    across = Window.partitionBy("account_id").orderBy("_day", "_hour")
+    prev_last = F.lag("_last").over(across)
+    candidates = hours.withColumn("_across", F.when(prev_last.isNotNull(), F.struct(
+        (-seconds_between(prev_last, F.col("_first"))).alias("neg_gap"), prev_last.alias("start"))))
+    best = (candidates.groupBy("account_id")
+                      .agg(F.sum("_n").alias("n_times"),
+                           F.min(F.least(F.col("_inner"), F.col("_across"))).alias("_best")))
+    return best.where(F.col("n_times") >= 2).select(
+        "account_id", "n_times", (-F.col("_best.neg_gap")).alias("max_gap_seconds"),
+        F.col("_best.start").alias("gap_start"))
 
 
 POSTING_GAPS_SQL = """
