@@ -382,28 +382,38 @@ GROUP BY 1, 2
 """
 
 
-def _house_effect(polls: DataFrame, keys: list) -> DataFrame:
-    used = polls.where(F.col("approve_percent").isNotNull()).withColumn("_month", month_of("end_date"))
-    means = used.groupBy("subject_id", "_month").agg(F.avg("approve_percent").alias("_month_mean"))
-    return (used.join(means, ["subject_id", "_month"])
-                .groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("n_polls"),
-                     F.avg(F.col("approve_percent") - F.col("_month_mean")).alias("house_effect")))
+def _house_effect(polls: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean deviation from the subject's monthly mean, per ``keys`` (which include the
+    organization), in one scan.
+
+    Rows are summed per (subject, month, ``keys``) first; a window over that aggregate (one
+    row per organization active in the subject-month) gives each month's mean, and the mean
+    deviation of a group is (sum of approvals - sum of count x month mean) / count.
+    """
+    used = polls.where(F.col("approve_percent").isNotNull())
+    extra = [k for k in keys if k != "subject_id"]
+    parts = (used.groupBy("subject_id", month_of("end_date").alias("_month"), *extra)
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("approve_percent").alias("_s")))
+    month = Window.partitionBy("subject_id", "_month")
+    parts = parts.withColumn("_mean", F.sum("_s").over(month) / F.sum("_n").over(month))
+    return (parts.groupBy("subject_id", *extra)
+                 .agg(F.sum("_n").alias("n_polls"),
+                      ((F.sum("_s") - F.sum(F.col("_n") * F.col("_mean"))) / F.sum("_n")).alias("house_effect")))
 
 
 def pollster_house_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean deviation of each pollster's readings from the subject's monthly mean.
 
-    The monthly means are an aggregate (one row per subject and month) joined back to the
-    rows, instead of a window that would gather a whole subject-month into one task.
+    Computed from per-(subject, month, pollster) sums, so no step gathers the rows of a
+    subject-month, however many there are, into one task.
     """
     return _house_effect(_polls(spark, tables_dir), ["subject_id", "survey_organization"])
 
 
 def pollster_house_effect_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`pollster_house_effect` per end-date year, to see whether a pollster's lean drifts."""
-    return _house_effect(_polls(spark, tables_dir),
-                         ["subject_id", "survey_organization", year_of("end_date").alias("year")])
+    polls = _polls(spark, tables_dir).withColumn("year", year_of("end_date"))
+    return _house_effect(polls, ["subject_id", "survey_organization", "year"])
 
 
 POLLSTER_HOUSE_EFFECT_YEARLY_SQL = """
