@@ -104,3 +104,20 @@ def test_upsert_streams_survive_restart(spark, odd_dir):
     jobs.stream_poll_dedup(spark, src, table, ckpt)
     land(polls.where(~recent), src, 2)
     assert same(jobs.stream_poll_dedup(spark, src, table, ckpt), dedup_polls(polls))
+
+
+def test_continuous_mode_keeps_publishing(spark, data_root):
+    from pollpulse.sources.versioned import ChangeLog
+    posts = read_table(spark, f"{data_root}/sf0.001", "posts")
+    src, table, ckpt = fresh("src") + "/in", fresh("table") + "/t", fresh("ckpt") + "/c"
+    posts.limit(0).write.parquet(src)
+    jobs.stream_posts_by_hour(spark, src, table, ckpt, continuous=True)
+    try:
+        posts.write.mode("append").parquet(src)
+        for q in spark.streams.active:
+            q.processAllAvailable()
+        current = ChangeLog(spark, table, jobs.HOUR_COUNTS_SCHEMA, ["account_id", "hour"]).read()
+        assert same(current, posts_by_hour_of(posts))
+    finally:
+        for q in spark.streams.active:
+            q.stop()
