@@ -54,6 +54,28 @@ FROM posts WHERE posted_at IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
+def posts_by_hour_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per subject and wall-clock hour over the posts of the subject's accounts, in
+    subject and hour order; rows are counted per account and hour first, so the account
+    lookup joins at most 24 rows per account."""
+    per_account = (_posts(spark, tables_dir).where(F.col("posted_at").isNotNull())
+                   .groupBy("account_id", hour_of("posted_at").alias("hour"))
+                   .agg(F.count(F.lit(1)).alias("_n")))
+    owners = read_table(spark, tables_dir, "accounts").where(F.col("subject_id").isNotNull()) \
+        .select("account_id", "subject_id")
+    return (per_account.join(owners, "account_id")
+                       .groupBy("subject_id", "hour").agg(F.sum("_n").cast("long").alias("n_posts"))
+                       .orderBy("subject_id", "hour"))
+
+
+POSTS_BY_HOUR_BY_SUBJECT_SQL = """
+SELECT a.subject_id, CAST(hour(p.posted_at) AS INT) AS hour, count(*) AS n_posts
+FROM posts p JOIN accounts a ON p.account_id = a.account_id
+WHERE p.posted_at IS NOT NULL AND a.subject_id IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
 def posts_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts per account, ISO weekday and hour of posted_at."""
     snaps = latest.latest_post_columns(_posts(spark, tables_dir), ["account_id", "posted_at"]) \
