@@ -45,7 +45,9 @@ def half_up_cents_units(total: str | Column, count: str | Column) -> Column:
 def half_up_cents(total: str | Column, count: str | Column) -> Column:
     """``total / count`` rounded half-up to 2 decimals, as a DOUBLE; null when count is 0."""
     n = _col(count)
-    return F.when(n > 0, half_up_cents_units(total, count) / F.lit(100.0))
+    # Exact decimal division, then one rounding to the nearest double.
+    cents = half_up_cents_units(total, count).cast("decimal(38,0)")
+    return F.when(n > 0, (cents / F.lit(100).cast("decimal(3,0)")).cast("double"))
 
 
 def shortest_cents_text(cents: str | Column) -> Column:

@@ -16,6 +16,7 @@ def test_grouped_three_decimals_half_even(spark):
     (43159204, 14001, 3082.58), (24939321, 4980, 5007.9), (30655019, 12194, 2513.94),
     (1, 8, 0.13), (5, 1000, 0.01), (-5, 1000, -0.01), (0, 3, 0.0),
     (10**17 + 5, 10**15 * 2, 50.0),
+    (-778187043723338, 1, -778187043723338.0),  # beyond 2**53 cents: exact decimal division needed
 ])
 def test_half_up_from_the_exact_quotient(spark, total, n, expected):
     df = spark.createDataFrame([(total, n)], "t long, n long")
@@ -48,7 +49,7 @@ def test_rounding_rules_match_exact_decimal_arithmetic(spark):
 
     rows = []
 
-    @settings(max_examples=300, deadline=None)
+    @settings(max_examples=300, deadline=None, derandomize=True)
     @given(st.integers(min_value=-10**15, max_value=10**15), st.integers(min_value=1, max_value=10**6),
            st.floats(min_value=0, max_value=1e9, allow_nan=False, allow_infinity=False))
     def collect(total, count, value):
