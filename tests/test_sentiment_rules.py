@@ -80,3 +80,30 @@ def test_forms_agree_on_real_posts(spark, sf001):
     joined = score_posts(posts, lexicon, max_inline_words=0).select(
         "post_id", "collected_at", "positive_hits", "negative_hits")
     assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+
+
+def test_scoring_matches_a_brute_force_scorer(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    words = st.text(alphabet="abAB+-!@", min_size=0, max_size=3)
+    cases = []
+
+    @settings(max_examples=200, deadline=None, derandomize=True)
+    @given(st.lists(st.text(alphabet="abAB+-!@ \n", max_size=30) | st.none(), min_size=1, max_size=5),
+           st.lists(words, max_size=6), st.lists(words, max_size=6))
+    def collect(texts, positive, negative):
+        cases.append((texts, positive, negative))
+
+    collect()
+    for i, (texts, positive, negative) in enumerate(cases[:40]):
+        lexicon = spark.createDataFrame([(w, 1) for w in positive] + [(w, -1) for w in negative],
+                                        "word string, polarity int")
+        posts = spark.createDataFrame([(str(j), t) for j, t in enumerate(texts)], "post_id string, text string")
+        for max_inline in (None, 0):
+            got = {r.post_id: (r.positive_hits, r.negative_hits, r.sentiment)
+                   for r in score_posts(posts, lexicon, max_inline_words=max_inline).collect()}
+            for j, t in enumerate(texts):
+                tokens = set(t.lower().split(" ")) if t is not None else set()
+                p, n = len(tokens & set(positive)), len(tokens & set(negative))
+                assert got[str(j)] == (p, n, (p > n) - (p < n)), (t, positive, negative, max_inline)
