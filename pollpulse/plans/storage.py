@@ -1,7 +1,8 @@
 """Archiving and incremental maintenance of the post and poll tables.
 
-* :func:`archive_posts` writes posts partitioned by posting date with dynamic partition
-  overwrite, so a rerun replaces exactly the partitions it writes and never duplicates rows.
+* :func:`archive_posts` writes posts partitioned by posting date as a new committed version
+  of the archive folder, so a rerun replaces the archive's content without duplicating rows
+  and without deleting what an earlier run wrote.
 * :func:`upsert_batches` applies batches of incoming rows, in order, to a table keyed by a
   business key, keeping the latest row per key. The merged table is published as a new
   committed version after every batch and the batch is recorded as applied, so rerunning a
@@ -40,11 +41,13 @@ def poll_order() -> list[Column]:
 
 
 def archive_posts(posts: DataFrame, path: str) -> DataFrame:
-    """Write ``posts`` under ``path`` partitioned by ``posted_date`` and read it back."""
-    (posts.withColumn("posted_date", F.to_date("posted_at"))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("posted_date").parquet(path))
-    return posts.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    """Write ``posts`` under ``path`` as a new version partitioned by ``posted_date`` (rows
+    without a posting time in the null partition) and read that version back."""
+    spark = posts.sparkSession
+    archive = VersionedTable(spark, path, ARCHIVE_SCHEMA, keep_history=True)
+    version = (archive.latest_version() or 0) + 1
+    archive.publish(posts.withColumn("posted_date", F.to_date("posted_at")), version, partition_by=("posted_date",))
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive.folder(version))
 
 
 def archive_posts_partitioned(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

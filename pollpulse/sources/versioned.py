@@ -109,14 +109,23 @@ class VersionedTable:
         older = [v for v in self.committed_versions() if v < version]
         return self.read(older[-1]) if older else self.spark.createDataFrame([], self.schema)
 
-    def publish(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` and commit it; a version committed before is kept as
-        it is (a replayed batch) and False is returned."""
+    def folder(self, version: int | None = None) -> str | None:
+        """The data folder of a committed version (default the latest), or None."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return f"{self.path}/" + read_marker(self.spark, f"{self.path}/_commits/{self._name(version)}").strip()
+
+    def publish(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> bool:
+        """Write ``df`` as ``version`` (partitioned by ``partition_by``) and commit it; a version
+        committed before is kept as it is (a replayed batch) and False is returned."""
         if self.is_committed(version):
             return False
         folder = f"{self._name(version)}-{uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists") \
-            .parquet(f"{self.path}/{folder}")
+        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{folder}")
         touch(self.spark, f"{self.path}/_commits/{self._name(version)}", folder)
         if not self.keep_history:
             # Only folders written by this object in this run are ever removed.
