@@ -9,7 +9,7 @@ from pollpulse.sources.tables import POSTS_SCHEMA
 
 def test_longest_gap_across_hours_and_days_with_ties(spark):
     t = dt.datetime
-    rows = [  # account 1: gaps 30 min (in hour), 2 h (across hours), 2 h (tie, later), 1 day + 1 s
+    rows = [  # made-up posts; account 1: gaps 30 min (in hour), 2 h (across hours), 2 h (tie, later), 1 day + 1 s
         ("a", 1, "x", t(2020, 1, 1, 10, 0), 1, 1, t(2020, 1, 2)),
         ("b", 1, "x", t(2020, 1, 1, 10, 30), 1, 1, t(2020, 1, 2)),
         ("b", 1, "x", t(2020, 1, 1, 10, 30), 1, 1, t(2020, 1, 2)),  # an exact repeat

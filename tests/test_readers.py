@@ -69,6 +69,7 @@ def test_polls_missing_required_column_fails(spark):
 
 
 def test_polls_keep_text_exactly(spark):
+    # A made-up poll row with a quoted comma, doubled quotes, a line break and an accent.
     row = ('1,2,3," Org, Inc. ",None,2020-01-01,2020-01-02,Internet,"Do you ""approve""?\nÉtat",'
            'Adults (Democrats),,50.5,40,,,2020-01-03 10:00:00.25')
     got = read_polls_csv(spark, write(POLL_HEADER + "\n" + row + "\n")).collect()[0]
