@@ -261,6 +261,35 @@ GROUP BY 1, 2, 3
 """
 
 
+def poll_field_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pollster (as stored): rows with a valid fieldwork period (end on or after start),
+    the mean and longest fieldwork in days (end minus start), and the Pearson correlation
+    between fieldwork length and approve_percent over rows with an approval (null with fewer
+    than three such rows or a constant series)."""
+    polls = _polls(spark, tables_dir).where(F.col("end_date") >= F.col("start_date"))
+    days = F.datediff("end_date", "start_date").cast("double")
+    with_approve = F.col("approve_percent").isNotNull()
+    x, y = F.when(with_approve, days), F.col("approve_percent")
+    stats = polls.groupBy("survey_organization").agg(
+        F.count(F.lit(1)).alias("n_polls"), F.avg(days).alias("avg_field_days"),
+        F.max(days).cast("int").alias("max_field_days"), F.count_if(with_approve).alias("_m"),
+        F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(x, y).alias("_c"))
+    ok = (F.col("_m") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    return stats.select("survey_organization", "n_polls", "avg_field_days", "max_field_days",
+                        F.when(ok, F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("days_approve_correlation"))
+
+
+POLL_FIELD_PERIOD_SQL = """
+WITH v AS (SELECT survey_organization, CAST(end_date - start_date AS DOUBLE) AS d, approve_percent AS a
+           FROM polls WHERE end_date >= start_date)
+SELECT survey_organization, count(*) AS n_polls, avg(d) AS avg_field_days, CAST(max(d) AS INT) AS max_field_days,
+       CASE WHEN count(a) >= 3 AND var_pop(d) FILTER (WHERE a IS NOT NULL) > 0 AND var_pop(a) > 0
+            THEN covar_pop(d, a) / sqrt(var_pop(d) FILTER (WHERE a IS NOT NULL) * var_pop(a)) END
+         AS days_approve_correlation
+FROM v GROUP BY 1
+"""
+
+
 def poll_coverage_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct polls and pollsters, rows and respondents per subject and end-date month.
 

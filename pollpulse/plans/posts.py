@@ -293,6 +293,30 @@ LEFT JOIN subjects s ON a.subject_id = s.subject_id
 """
 
 
+def account_reach_vs_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account with an accounts row: followers beside the distinct posts and the mean
+    likes and reposts of their latest collections (nulls left out of the means), and likes
+    per thousand followers. Posts are aggregated per account before the account lookup."""
+    snaps = latest.latest_post_columns(_posts(spark, tables_dir), ["account_id", "favorites", "retweets"])
+    per_account = snaps.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_posts"),
+                                                  F.avg("favorites").alias("avg_favorites"),
+                                                  F.avg("retweets").alias("avg_retweets"))
+    accounts = read_table(spark, tables_dir, "accounts").select("account_id", "followers")
+    return (accounts.join(per_account, "account_id")
+                    .withColumn("favorites_per_1k_followers",
+                                F.when(F.col("followers") > 0, F.col("avg_favorites") * 1000 / F.col("followers"))))
+
+
+ACCOUNT_REACH_VS_ENGAGEMENT_SQL = f"""
+WITH {_LATEST_CTE},
+p AS (SELECT account_id, count(*) AS n_posts, avg(favorites) AS avg_favorites, avg(retweets) AS avg_retweets
+      FROM latest GROUP BY 1)
+SELECT a.account_id, a.followers, p.n_posts, p.avg_favorites, p.avg_retweets,
+       CASE WHEN a.followers > 0 THEN p.avg_favorites * 1000 / a.followers END AS favorites_per_1k_followers
+FROM accounts a JOIN p ON a.account_id = p.account_id
+"""
+
+
 def validate_posts_of(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """All posts rows with ``valid`` and the first failing rule as ``reason``."""
     known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
