@@ -40,3 +40,17 @@ def test_join_small_broadcasts_only_within_the_bound(spark):
         assert "BroadcastHashJoin" not in plan(join_small(big, small, ["k"], max_broadcast_rows=9))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_staged_scores_keep_full_rows_only_for_rejects(spark):
+    from pollpulse.operators.staging import accepted, rejected, stage_scored_posts
+    from pollpulse.operators.sentiment import WordSets
+    # made-up posts: one complete, one without likes, one without reposts
+    posts = spark.createDataFrame([("1", 7, "good day", 3, 4), ("2", 7, "bad day", None, 1), ("3", 8, "good", 2, None)],
+                                  "post_id string, account_id long, text string, favorites long, retweets long")
+    path = tempfile.mkdtemp(prefix="pollpulse-stage-") + "/s"
+    staged = stage_scored_posts(posts, WordSets(("good",), ("bad",)), path, narrow=["account_id", "favorites", "retweets"])
+    ok = accepted(staged).collect()
+    assert [(r.account_id, r.sentiment, r.text) for r in ok] == [(7, 1, None)]
+    bad = {r.post_id: (r.text, r.reason) for r in rejected(staged, posts.columns).collect()}
+    assert bad == {"2": ("bad day", "missing_favorites"), "3": ("good", "missing_retweets")}
