@@ -121,3 +121,17 @@ def test_continuous_mode_keeps_publishing(spark, data_root):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_sentiment_stream_restart_counts_each_row_once(spark, sf001):
+    posts = read_table(spark, sf001, "posts")
+    lexicon = read_table(spark, sf001, "opinion_words")
+    src, table, quarantine, ckpt = fresh("src") + "/in", fresh("t") + "/t", fresh("q") + "/q", fresh("c") + "/c"
+    early = F.col("collected_at") < "2016-01-01"
+    land(posts.where(early), src, 2)
+    jobs.stream_sentiment_engagement(spark, src, lexicon, table, quarantine, ckpt)
+    land(posts.where(~early), src, 2)
+    result = jobs.stream_sentiment_engagement(spark, src, lexicon, table, quarantine, ckpt)
+    assert same(result, S.sentiment_engagement(spark, sf001))
+    rejected = posts.where(F.col("favorites").isNull() | F.col("retweets").isNull())
+    assert same(spark.read.parquet(quarantine).drop("reason"), rejected)
