@@ -135,3 +135,17 @@ def test_sentiment_stream_restart_counts_each_row_once(spark, sf001):
     assert same(result, S.sentiment_engagement(spark, sf001))
     rejected = posts.where(F.col("favorites").isNull() | F.col("retweets").isNull())
     assert same(spark.read.parquet(quarantine).drop("reason"), rejected)
+
+
+def test_daily_counts_update_past_days_for_late_rows(spark, sf001):
+    posts = read_table(spark, sf001, "posts")
+    lexicon = read_table(spark, sf001, "opinion_words")
+    src, table, ckpt = fresh("src") + "/in", fresh("t") + "/t", fresh("c") + "/c"
+    recent = F.col("posted_at") >= "2018-01-01"
+    land(posts.where(recent), src, 2)
+    jobs.stream_daily_sentiment_counts(spark, src, lexicon, table, ckpt)
+    land(posts.where(~recent | F.col("posted_at").isNull()), src, 2)  # older posts arrive late
+    result = jobs.stream_daily_sentiment_counts(spark, src, lexicon, table, ckpt)
+    expected = (S.score_posts(posts.where(F.col("posted_at").isNotNull()), lexicon)
+                .groupBy(F.to_date("posted_at").alias("post_date"), "sentiment").agg(F.count(F.lit(1)).alias("n_posts")))
+    assert same(result, expected)
