@@ -449,15 +449,20 @@ def frequent_unmatched_tokens(spark: SparkSession, tables_dir: str, k: int = 100
 
     Distinct (post, token) pairs are formed with map-side de-duplication and exchanged by
     the pair, so even a post whose copies hold a large share of all rows spreads its tokens
-    over all partitions. Per-token counts are then aggregated partially, the word lists are
-    removed with a broadcast anti-join, and the top-k keeps ``k`` rows per task before merging.
+    over all partitions. Word-list tokens are dropped before that exchange when the lists fit
+    in the plan (otherwise by an anti-join on the per-token counts), per-token counts are
+    aggregated partially, and the top-k keeps ``k`` rows per task before merging.
     """
     posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
-    counts = (post_tokens(posts, ["post_id"], F.col("token") != F.lit(""))
-              .groupBy("token").agg(F.count(F.lit(1)).alias("n_posts")))
-    words = lexicon_entries(_lexicon(spark, tables_dir)).select(F.col("word").alias("token"))
-    unmatched = counts.join(words, "token", "left_anti")
-    return _ranked(unmatched, "token", k)
+    sets, lexicon = table_word_sets(spark, tables_dir)
+    keep = F.col("token") != F.lit("")
+    if sets is not None:
+        keep = keep & ~_in_words(sets.all_words())
+    counts = post_tokens(posts, ["post_id"], keep).groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
+    if sets is None:
+        words = lexicon_entries(lexicon).select(F.col("word").alias("token"))
+        counts = counts.join(words, "token", "left_anti")
+    return _ranked(counts, "token", k)
 
 
 def _ranked(counts: DataFrame, key: str, k: int) -> DataFrame:
