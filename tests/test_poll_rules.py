@@ -83,3 +83,17 @@ def test_wall_clock_spans_ignore_daylight_saving(spark):
         assert all(r.x == r.a for r in back)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_rolling_window_includes_exactly_thirty_days(spark):
+    import tempfile
+
+    from pollpulse.plans.polls import approval_rolling_average
+    d0 = dt.date(2020, 2, 1)
+    # made-up polls ending on day 0, day 29 and day 30, and a null approval on day 30
+    rows = [poll(1, 10.0, end=d0, start=d0), poll(2, 20.0, end=d0 + dt.timedelta(days=29), start=d0),
+            poll(3, 30.0, end=d0 + dt.timedelta(days=30), start=d0), poll(4, None, end=d0 + dt.timedelta(days=30), start=d0)]
+    folder = tempfile.mkdtemp(prefix="pollpulse-rolling-")
+    spark.createDataFrame(rows, POLLS_SCHEMA).write.parquet(f"{folder}/polls.parquet")
+    got = {r.end_date: (r.n_polls, r.avg_approve) for r in approval_rolling_average(spark, folder).collect()}
+    assert got == {d0: (1, 10.0), d0 + dt.timedelta(days=29): (2, 15.0), d0 + dt.timedelta(days=30): (3, 50.0 / 3)}
