@@ -40,3 +40,22 @@ def lower_ascii(text: Column) -> Column:
 def words_of(text: Column, separators: str = WHITE_SPACE) -> Column:
     """The words between runs of ``separators``; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
+
+
+def split_groups(rows: DataFrame, key: str, item: str, sizes: DataFrame, block: int, *, keep_blocks: bool = False) -> DataFrame:
+    """``rows`` with a column ``part`` so that any two rows of one ``key`` meet in at least one
+    (``key``, ``part``), and none of these holds much more than ``2 * block`` rows.
+
+    ``sizes`` has the ``key`` and ``count`` of all groups above ``block``. Their rows are dealt to
+    blocks by ``item``, and every two blocks form a part; the rows of smaller groups stay together.
+    ``keep_blocks`` adds the number of ``blocks`` and the row's ``own``; a part is the lower of its
+    blocks times their number plus the higher.
+    """
+    large = sizes.select(key, (F.floor(F.col("count") / block) + 1).alias("blocks"))
+    one = F.lit(1).cast("long")
+    dealt = (rows.join(large, key, "left").withColumn("blocks", F.coalesce("blocks", one))
+             .withColumn("own", F.pmod(F.xxhash64(item), F.col("blocks"))))
+    others = F.filter(F.sequence(one - 1, F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
+    parts = F.transform(others, lambda other: F.least(other, F.col("own")) * F.col("blocks") + F.greatest(other, F.col("own")))
+    kept = [*rows.columns, "blocks", "own"] if keep_blocks else rows.columns
+    return dealt.withColumn("part", F.explode(parts)).select(*kept, "part")

@@ -82,7 +82,7 @@ def judge_lines(docs: DataFrame, *, text_col: str = "text", min_kept_share: floa
 
     Its fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` (too short, or too much of it in repeated eight-word windows), ``clean_text``
-    (the passing lines) and ``kept``. A null text counts as an empty one and is rejected. Ties
+    (the passing lines, or the text as it is if all pass) and ``kept``. A null text counts as an empty one and is rejected. Ties
     and repeated rows are judged alike, row by row. A column that is already called ``quality``
     is replaced; all others stay.
     """
@@ -95,7 +95,8 @@ def judge_lines(docs: DataFrame, *, text_col: str = "text", min_kept_share: floa
             n_words.alias("n_words"), word_chars.alias("word_chars"), _count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            F.array_join(F.filter(lines, _passes), "\n").alias("clean_text"),
+            let(F.filter(lines, _passes), lambda good: F.when(F.size(good) == F.size(lines), text)
+                .otherwise(F.array_join(good, "\n"))).alias("clean_text"),
             F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(line)).alias("line_chars"))
 
     def verdict(m: Column) -> Column:

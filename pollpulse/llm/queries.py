@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollpulse.llm import licenses, line_quality, merge_replay, packing, sharding, token_counts, url_rules
+from pollpulse.llm import licenses, line_quality, merge_replay, packing, repeats, sharding, simhash, token_counts, url_rules, vectors
 from pollpulse.llm.common import read_corpus
 
 END_OF_TEXT = {"<|endoftext|>": 50_256}
@@ -28,6 +28,17 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def simhash_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its component of near duplicates."""
+    found = simhash.find_near_duplicates(read_corpus(spark, corpus_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def near_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many near vectors of its label every embedding has, and their component."""
+    return vectors.find_near_vectors(read_corpus(spark, corpus_dir, "embeddings"))
+
+
 def line_quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Quality measures of every document and whether line-first cleaning keeps it."""
     judged = line_quality.judge_lines(read_corpus(spark, corpus_dir, "documents").select("doc_id", "text"))
@@ -75,3 +86,11 @@ def document_token_counts(spark: SparkSession, corpus_dir: str, tokenizer_dir: s
     """Bytes and tokens of every document, and whether it exceeds a 4096-token context."""
     counts = token_counts.count_tokens(read_corpus(spark, corpus_dir, "documents"), _vocabulary("piece_bpe_32k.model", tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def repeated_bytes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that also start earlier are removed."""
+    cleaned = repeats.remove_repeats(read_corpus(spark, corpus_dir, "documents").select("doc_id", "text"), whole_characters=False)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cleaned.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("repeats.kept")).alias("n_removed"),
+                          F.size("repeats.runs").cast("long").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))
