@@ -11,6 +11,9 @@ from pollpulse.session import table_path, work_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Makes Spark delete a finished query's shuffle files at once, not when the driver next collects garbage.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: What separates words in running text: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -22,9 +25,17 @@ def read_corpus(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 def freeze(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared working folder and read it back, so later
     steps neither recompute it nor depend on the executors that made it."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")  # the stored table replaces the exchanges that made it
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

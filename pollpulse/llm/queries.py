@@ -91,6 +91,5 @@ def document_token_counts(spark: SparkSession, corpus_dir: str, tokenizer_dir: s
 def repeated_bytes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """What is left of every document once strings of 100 bytes that also start earlier are removed."""
     cleaned = repeats.remove_repeats(read_corpus(spark, corpus_dir, "documents").select("doc_id", "text"), whole_characters=False)
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return cleaned.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("repeats.kept")).alias("n_removed"),
+    return cleaned.select("doc_id", "repeats.n_bytes", (F.col("repeats.n_bytes") - F.octet_length("repeats.kept")).alias("n_removed"),
                           F.size("repeats.runs").cast("long").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))

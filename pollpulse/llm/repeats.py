@@ -31,7 +31,10 @@ from pollpulse.llm.common import freeze, split_groups
 LENGTH, GRAM = 100, 32
 
 #: Bytes of text hashed at once, and texts per suffix array.
-BLOCK_BYTES, BLOCK_SPANS = 4_000_000, 4_000
+BLOCK_BYTES, BLOCK_SPANS = 1_500_000, 4_000
+
+#: Bytes by which common prefixes are followed at a time.
+STEP = 24
 
 RUNS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -143,68 +146,68 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [field.split()[0] for field in SPANS.split(", ")])
 
 
-def common_prefixes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes ``text[start:end]``, by number, and the common prefix of each with the one before."""
+def common_prefixes(text: bytes, starts: np.ndarray, ends: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted suffixes ``text[start:end]``, by number, and the common prefix of each with the one before.
+
+    ``strings`` tells which suffixes begin with the same ``LENGTH`` bytes; a shorter prefix counts as 0.
+    """
     suffixes = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
     order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__), np.int64)
     data = np.append(np.frombuffer(text, np.uint8), np.uint8(0))
-    sizes, common = ends - starts, np.zeros(len(order), np.int64)
+    common = np.zeros(len(order), np.int64)
     left, right = order[:-1], order[1:]
-    most = np.minimum(sizes[left], sizes[right])
-    # Most neighbours differ early; compare the rest in steps.
-    open_, depth = np.arange(len(left)), 0
+    most = np.minimum((ends - starts)[left], (ends - starts)[right])
+    open_, depth = np.flatnonzero(strings[left] == strings[right]), LENGTH
     while len(open_):
-        at = depth + np.arange(32)
-        a = data[np.minimum(starts[left[open_], None] + at, len(text))]
-        b = data[np.minimum(starts[right[open_], None] + at, len(text))]
-        same = np.cumprod(a == b, axis=1, dtype=np.int8).sum(axis=1, dtype=np.int64)
+        at = depth + np.arange(STEP)
+        same = (data[np.minimum(starts[left[open_], None] + at, len(text))] == data[np.minimum(starts[right[open_], None] + at, len(text))])
+        same = np.where(same.all(axis=1), STEP, same.argmin(axis=1))
         common[open_ + 1] = np.minimum(depth + same, most[open_])
-        depth += 32
-        open_ = open_[(same == 32) & (most[open_] > depth)]
+        depth += STEP
+        open_ = open_[(same == STEP) & (most[open_] > depth)]
     return order, common
 
 
-def maximal_repeats(common: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """(length, from, to): intervals of the suffix array whose suffixes share ``length >= least`` bytes,
-    no more, and do not all follow the same byte. ``before`` holds these bytes, -1 - i where there is none."""
-    changes = np.append(0, np.cumsum(before[1:] != before[:-1]))  # equal at both ends: one byte throughout
-    long = np.flatnonzero(common >= least)
-    for run in np.split(long, np.flatnonzero(np.diff(long) > 1) + 1) if len(long) else []:
-        stack: list[tuple[int, int]] = []  # (length, from) of the open intervals
-        for i, length in zip([*run.tolist(), int(run[-1]) + 1], [*common[run].tolist(), 0], strict=True):
-            lo = i - 1
-            while stack and stack[-1][0] > length:
-                shared, lo = stack.pop()
-                if changes[lo] != changes[i - 1]:
-                    yield shared, lo, i
-            if length and (not stack or stack[-1][0] < length):
-                stack.append((length, lo))
-
-
-def repeats_among(order: np.ndarray, row: np.ndarray, start: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, int]]:
-    """All maximal repeats among spans: the (span, place) of every occurrence, first one first, and the length."""
+def maximal_repeats(common: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(length, from, to): intervals of the suffix array whose suffixes share ``length`` bytes, no more,
+    and do not all follow the same byte. ``before`` holds these bytes, other negative numbers for none."""
+    changes = np.append(0, np.cumsum(before[1:] != before[:-1])).tolist()  # equal at both ends: one byte throughout
+    stack: list[tuple[int, int]] = []  # (length, from) of the open intervals
+    for i, length in enumerate([*common.tolist(), 0]):
+        lo = i - 1
+        while stack and stack[-1][0] > length:
+            shared, lo = stack.pop()
+            if changes[lo] != changes[i - 1]:
+                yield shared, lo, i
+        if length and (not stack or stack[-1][0] < length):
+            stack.append((length, lo))
+
+
+def repeats_among(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All maximal repeats among ``texts``: the length, and the text and place of every occurrence."""
     sizes = np.array([len(t) for t in texts])
-    bounds = np.cumsum(sizes) - sizes
-    windows = sizes - LENGTH + 1
+    bounds, windows = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
     span = np.repeat(np.arange(len(texts)), windows)
     place = np.arange(len(span)) - np.repeat(np.cumsum(windows) - windows, windows)
     text = b"".join(texts)
     data = np.frombuffer(text, np.uint8)
-    # Only strings that stand here twice can lie in an interval; the others need no sorting.
-    hashes = string_hashes(data)[bounds[span] + place]
-    _, kind, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    span, place = span[count[kind] > 1], place[count[kind] > 1]
-    suffixes, common = common_prefixes(text, bounds[span] + place, np.minimum((bounds + sizes)[span], bounds[span] + place + 2 * LENGTH))
     before = data[np.maximum(bounds[span] + place - 1, 0)].astype(np.int64)
-    # A span's first string follows no known byte. As suffixes are cut at two lengths, every further
-    # length into a long span counts as a new beginning.
+    # A text's first string follows no known byte. As suffixes are cut at two lengths, every further
+    # length into a long text counts as a new beginning.
     begins = np.flatnonzero(place % LENGTH == 0)
     before[begins] = -1 - begins
-    for length, lo, hi in maximal_repeats(common, before[suffixes], LENGTH):
-        found = suffixes[lo:hi]
-        s, p = span[found], place[found]
-        by = np.lexsort((start[s] + p, row[s], order[s]))
-        yield np.stack([s[by], p[by]]), length
+
+    # Intervals lie within groups of equal strings. Groups that follow one byte hold no maximal repeat.
+    strings = string_hashes(data)[bounds[span] + place]
+    by = np.argsort(strings, kind="stable")
+    first = np.flatnonzero(np.append(True, strings[by[1:]] != strings[by[:-1]]))
+    diverse = np.minimum.reduceat(before[by], first) != np.maximum.reduceat(before[by], first)
+    chosen = by[np.repeat(diverse, np.diff(np.append(first, len(by))))]
+
+    span, place, starts = span[chosen], place[chosen], (bounds[span] + place)[chosen]
+    order, common = common_prefixes(text, starts, np.minimum((bounds + sizes)[span], starts + 2 * LENGTH), strings[chosen])
+    for length, lo, hi in maximal_repeats(common, before[chosen][order]):
+        yield length, span[order[lo:hi]], place[order[lo:hi]]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,14 +215,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def ranges(groups: list[pa.Array]) -> pa.RecordBatch:
         spans = pa.concat_arrays(groups)
         order, row, start = (spans.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3))
-        rows, starts, ends = [], [], []
-        for (s, p), length in repeats_among(order, row, start, spans.field(3).to_pylist()):
+        by = np.lexsort((start, row, order))
+        rank = np.empty(len(by), np.int64)
+        rank[by] = np.cumsum(np.append(0, row[by[1:]] != row[by[:-1]]))  # documents in their order
+        found = [np.empty((3, 0), np.int64)]
+        for length, s, p in repeats_among(spans.field(3).to_pylist()):
             at = start[s] + p
-            again = (row[s] != row[s[0]]) | (at != at[0])  # one place may be listed under two anchors
-            rows.append(row[s][again])
-            starts.append(at[again])
-            ends.append(at[again] + length)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x or [np.empty(0, np.int64)]), pa.int64()) for x in (rows, starts, ends)], ["row", "start", "end"])
+            spot = (rank[s] << 32) + at
+            again = spot != spot.min()  # all places but the first
+            found.append(np.stack([row[s], at, at + length])[:, again])
+        row, start, end = np.concatenate(found, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in _united(row, start, end)], ["row", "start", "end"])
 
     for batch in batches:
         groups, size = [], 0
@@ -233,6 +239,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield ranges(groups)
 
 
+def _united(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs that the ranges form in each row."""
+    if not len(row):
+        return row, start, end
+    by = np.lexsort((start, row))
+    row, start, end = row[by], start[by], end[by]
+    _, number = np.unique(row, return_inverse=True)
+    reach = np.maximum.accumulate((number << 32) + end)  # positions are below 2**32, so rows stay apart
+    new = np.flatnonzero(np.append(True, (number[1:] << 32) + start[1:] > reach[:-1]))
+    return row[new], start[new], (reach[np.append(new[1:], len(row)) - 1]) & 0xFFFF_FFFF
+
+
 def _seen_ranges(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``row``, ``start`` and ``end`` of every repeated range: of whole spans, and of parts of others."""
     whole = spans.where("again").select("row", "start", (F.col("start") + F.col("more") + LENGTH).cast("long").alias("end"))
@@ -275,7 +293,8 @@ def _whole_characters(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[in
 
 
 def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``repeats``: ``kept`` (binary) and ``runs``, an array of (start, end).
+    """``docs`` with a struct column ``repeats`` in place of the text: ``n_bytes`` of the text, what is
+    ``kept`` of it (binary), and the removed ``runs``, an array of (start, end).
 
     Every byte goes that lies in a string of ``LENGTH`` bytes which also starts earlier: in a document
     with a smaller id, or at a smaller position of the same one. ``runs`` are the maximal removed
@@ -284,7 +303,7 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
 
     ``docs`` is read several times and must be a stored table. Documents with equal ids are ordered
     as they are stored, those with null ids come last. Null texts count as empty ones; texts shorter
-    than ``LENGTH`` bytes stay. Other columns stay, but for one called ``repeats``, which is replaced.
+    than ``LENGTH`` bytes stay whole. A column that is already called ``repeats`` is replaced.
     """
     order = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
     row, text = F.monotonically_increasing_id(), F.coalesce(F.col(text_col), F.lit("")).cast("binary")
@@ -297,8 +316,8 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
         .withColumn("mixed", F.col("circular") | (F.min("content").over(group) != F.max("content").over(group)))
         .where("again or mixed").select("order", "row", "start", "more", "again", "anchor", "circular"), "repeat-spans")
 
-    ranges = (_seen_ranges(docs.select(row.alias("row"), text.alias("text")), spans)
-              .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    ranges = freeze(_seen_ranges(docs.select(row.alias("row"), text.alias("text")), spans)
+                    .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeated-ranges")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,12 +330,13 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
                     edges = [0, *(edge for run in runs for edge in run), len(data)]
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                     removed.append([{"start": a, "end": b} for a, b in runs])
-                result = pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, RUNS)], ["kept", "runs"])
+                sizes = pa.array([len(data) for data in texts], pa.int64())
+                result = pa.StructArray.from_arrays([sizes, pa.array(kept, pa.binary()), pa.array(removed, RUNS)], ["n_bytes", "kept", "runs"])
                 yield pa.RecordBatch.from_arrays([*part.columns[:-2], result], [*columns, "repeats"])
 
-    columns = [c for c in docs.columns if c != "repeats"]
-    result_type = T.StructType.fromDDL("repeats struct<kept:binary,runs:array<struct<start:long,end:long>>>")
+    columns = [c for c in docs.columns if c not in ("repeats", text_col)]
+    result_type = T.StructType.fromDDL("repeats struct<n_bytes:long,kept:binary,runs:array<struct<start:long,end:long>>>")
     schema = T.StructType([*[docs.schema[c] for c in columns], *result_type])
-    ready = (docs.select(F.struct(*columns).alias("doc"), row.alias("row")).join(ranges, "row", "left")
-             .select("doc.*", "ranges", F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).cast("binary").alias("bytes")))
+    ready = (docs.select(F.struct(*columns).alias("doc"), row.alias("row"), F.col(text_col).alias("text")).join(ranges, "row", "left")
+             .select("doc.*", "ranges", "text"))
     return ready.mapInArrow(remove, schema)
