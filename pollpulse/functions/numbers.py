@@ -15,11 +15,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def zero_if_null(c: str | Column) -> Column:
-    """A null measure counts as 0 (its row still counts in the denominator)."""
-    return F.coalesce(_col(c), F.lit(0))
-
-
 def mean_or_zero(c: str | Column) -> Column:
     """Unweighted mean where a null value counts as 0 and stays in the count."""
     return F.avg(F.coalesce(_col(c).cast("double"), F.lit(0.0)))

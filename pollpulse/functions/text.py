@@ -20,8 +20,3 @@ def tokens_of(text: str | Column = "text") -> Column:
 def non_empty_tokens_of(text: str | Column = "text") -> Column:
     """Tokens without the empty ones."""
     return F.filter(tokens_of(text), lambda t: t != F.lit(""))
-
-
-def mentions_of(text: str | Column = "text") -> Column:
-    """Tokens that start with '@' and have at least one more character."""
-    return F.filter(tokens_of(text), lambda t: t.startswith("@") & (F.length(t) >= 2))

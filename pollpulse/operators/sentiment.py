@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pollpulse.functions.text import tokens_of
 
 #: Largest number of distinct (word, polarity) entries embedded in a plan as hash sets.
-DEFAULT_MAX_INLINE_WORDS = 200_000
+DEFAULT_MAX_INLINE_WORDS = 20_000
 
 
 @dataclass(frozen=True)
@@ -83,15 +83,6 @@ def _tokens_sql(text_col: str) -> str:
     return f"coalesce(split(lower(`{text_col}`), ' ', -1), cast(array() as array<string>))"
 
 
-def distinct_hits(text_col: str, words: tuple[str, ...]) -> Column:
-    """Number of distinct tokens of ``text_col`` that are in ``words``.
-
-    The word list is written into one SQL expression, parsed once; the optimizer turns the
-    ``IN`` list into a hash set, so each token costs one lookup.
-    """
-    return F.expr(f"CAST(size(array_distinct({_filtered_tokens_sql(_tokens_sql(text_col), words)})) AS BIGINT)")
-
-
 def matching_tokens(text_col: str, words: tuple[str, ...]) -> Column:
     """The distinct tokens of ``text_col`` that are in ``words``."""
     return F.expr(f"array_distinct({_filtered_tokens_sql(_tokens_sql(text_col), words)})")

@@ -512,31 +512,31 @@ def approx_median_approval_monthly(spark: SparkSession, tables_dir: str,
                       F.percentile_approx("approve_percent", 0.5, accuracy).alias("median_approve")))
 
 
-def approval_forecast(spark: SparkSession, tables_dir: str, history_months: int = 12) -> DataFrame:
-    """Forecast next month's mean approval per subject.
+def approval_forecast(spark: SparkSession, tables_dir: str, half_life_months: float = 12.0) -> DataFrame:
+    """Forecast next month's mean approval per subject from its whole poll history.
 
-    The monthly means of the last ``history_months`` polled months are fitted with a least
-    squares line over the month index; the forecast is the line's value one month after the
-    last polled month. With a single month the forecast is that month's mean.
+    The monthly means are fitted with a least squares line over the month index, in which a month
+    counts half as much as one ``half_life_months`` later; the forecast is the line's value one month
+    after the last polled month. With a single month the forecast is that month's mean.
     """
-    monthly = monthly_approval_of(_polls(spark, tables_dir)) \
-        .withColumn("_idx", (F.year(F.to_date(F.concat("month", F.lit("-01")))) * 12
-                             + F.month(F.to_date(F.concat("month", F.lit("-01"))))).cast("double"))
-    recent_w = Window.partitionBy("subject_id").orderBy(F.col("_idx").desc())
-    recent = monthly.withColumn("_r", F.row_number().over(recent_w)).where(F.col("_r") <= history_months)
-    fit = (recent.groupBy("subject_id")
-                 .agg(F.count(F.lit(1)).alias("n_months"), F.max("_idx").alias("_last"),
-                      F.max_by("month", "_idx").alias("last_month"),
-                      F.max_by("avg_approve", "_idx").alias("last_avg_approve"),
-                      F.var_pop("_idx").alias("_vx"), F.covar_pop("_idx", "avg_approve").alias("_cxy"),
-                      F.avg("_idx").alias("_mx"), F.avg("avg_approve").alias("_my")))
-    slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0))
-    next_idx = F.col("_last") + F.lit(1.0)
+    first_day = F.to_date(F.concat("month", F.lit("-01")))
+    monthly = (monthly_approval_of(_polls(spark, tables_dir))
+               .withColumn("_idx", (F.year(first_day) * 12 + F.month(first_day)).cast("double")))
+    last = monthly.groupBy("subject_id").agg(F.max("_idx").alias("_last"))  # one row per subject
+    x, y, w = F.col("_x"), F.col("avg_approve"), F.col("_w")
+    sums = (monthly.join(last, "subject_id").withColumn("_x", F.col("_idx") - F.col("_last"))
+            .withColumn("_w", F.pow(F.lit(0.5), -x / half_life_months))
+            .groupBy("subject_id")
+            .agg(F.count(F.lit(1)).alias("n_months"), F.max_by("month", "_idx").alias("last_month"),
+                 F.max_by("avg_approve", "_idx").alias("last_avg_approve"), F.sum(w).alias("_sw"), F.sum(w * x).alias("_sx"),
+                 F.sum(w * y).alias("_sy"), F.sum(w * x * x).alias("_sxx"), F.sum(w * x * y).alias("_sxy")))
+    spread = F.col("_sw") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    slope = F.when(F.col("n_months") > 1, (F.col("_sw") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / spread).otherwise(F.lit(0.0))
     forecast_month = F.date_format(F.add_months(F.to_date(F.concat("last_month", F.lit("-01"))), 1), "yyyy-MM")
-    return fit.select("subject_id", "last_month", forecast_month.alias("forecast_month"), "n_months",
-                      "last_avg_approve",
-                      (F.col("_my") + slope * (next_idx - F.col("_mx"))).alias("forecast_approve"),
-                      (slope).alias("trend_per_month"))
+    return sums.withColumn("trend_per_month", slope).select(
+        "subject_id", "last_month", forecast_month.alias("forecast_month"), "n_months", "last_avg_approve",
+        ((F.col("_sy") - F.col("trend_per_month") * F.col("_sx")) / F.col("_sw") + F.col("trend_per_month")).alias("forecast_approve"),
+        "trend_per_month")
 
 
 # --- versions and revisions --------------------------------------------------------------
@@ -592,7 +592,7 @@ def subgroup_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     pattern = r"^(" + "|".join(BASE_POPULATIONS) + r") \((" + "|".join(SUBGROUPS) + r")\)$"
     label = F.col("survey_population")
     is_overall = label.isin(*BASE_POPULATIONS)
-    is_subgroup = label.rlike(pattern)
+    is_subgroup = label.isin(*[f"{base} ({group})" for base in BASE_POPULATIONS for group in SUBGROUPS])
     rows = (latest.where(is_overall | is_subgroup)
                   .select("poll_id", "approve_percent", is_overall.alias("_overall"),
                           F.when(is_overall, label).otherwise(F.regexp_extract(label, pattern, 1))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pollpulse.functions.dates import hour_of, seconds_between, weekday_of
 from pollpulse.operators import latest
 from pollpulse.operators.joins import join_small
-from pollpulse.session import work_dir
+from pollpulse.session import checkpoint_root, work_dir
 from pollpulse.sources.sinks import split_and_write
 from pollpulse.sources.tables import read_table
 
@@ -361,25 +361,37 @@ def approx_distinct_accounts_by_hour(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_distinct_posts_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact rows and approximate distinct post_ids per account, repeats and re-collections
-    notwithstanding; the most active account costs one sketch per task, not a hot task."""
-    return (_posts(spark, tables_dir).groupBy("account_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"), _approx_distinct("post_id").alias("n_posts")))
+    notwithstanding; the most active account costs two sketches per task, not a hot task.
+
+    A small sketch counts exactly unless two ids meet in it, which makes it one too low. A second
+    sketch over salted ids would have to fail on the same account, so the greater count is taken.
+    """
+    posts = _posts(spark, tables_dir).withColumn("_salted", F.concat("post_id", F.lit("#")))
+    counts = posts.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_rows"), _approx_distinct("post_id").alias("_a"),
+                                             _approx_distinct("_salted").alias("_b"))
+    return counts.select("account_id", "n_rows", F.when(F.col("_a") < 200, F.greatest("_a", "_b")).otherwise(F.col("_a")).alias("n_posts"))
+
+
+def ranked_by_favorites(posts: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most-liked latest snapshots of each account, without their text. A partial group
+    limit before the shuffle keeps the busiest account cheap."""
+    snaps = latest.latest_post_columns(posts, ["account_id", "favorites", "posted_at"]) \
+        .where(F.col("favorites").isNotNull())
+    w = Window.partitionBy("account_id").orderBy(F.col("favorites").desc(),
+                                                 F.col("post_id").try_cast("decimal(38,0)").asc(), F.col("post_id").asc())
+    return snaps.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def top_posts_by_favorites(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most-liked latest snapshots of each account; ties go to the smaller numeric
     post_id.
 
-    Ranking runs on narrow columns, with a partial group limit before the shuffle so the
-    busiest account stays cheap; the text is then fetched for the ranked rows only, a join
-    whose small side has at most ``k`` rows per account.
+    Narrow columns are ranked and stored once; the text is then fetched for the ranked rows only,
+    a join whose small side has at most ``k`` rows per account.
     """
     posts = _posts(spark, tables_dir)
-    snaps = latest.latest_post_columns(posts, ["account_id", "favorites", "posted_at"]) \
-        .where(F.col("favorites").isNotNull())
-    w = Window.partitionBy("account_id").orderBy(F.col("favorites").desc(),
-                                                 F.col("post_id").try_cast("decimal(38,0)").asc(), F.col("post_id").asc())
-    top = snaps.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    checkpoint_root(spark)
+    top = ranked_by_favorites(posts, k).checkpoint()
     keys = ["post_id", "collected_at"]
     texts = join_small(posts.select(*keys, "text"), top.select(*keys), keys, "left_semi").dropDuplicates(keys)
     return (top.join(texts, ["post_id", "collected_at"], "left")

@@ -113,12 +113,6 @@ SELECT post_id, collected_at, positive_hits, negative_hits, sentiment FROM score
 
 # --- engagement per class ----------------------------------------------------------------
 
-def reject_missing_counts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into accepted ones and rejected ones (a null favorites or retweets),
-    the latter with a ``reason``."""
-    return posts.where(~missing_counts()), posts.where(missing_counts()).withColumn("reason", missing_reason())
-
-
 def engagement_by_class_of(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Post count, totals and half-up rounded means of favorites and retweets per ``keys``."""
     agg = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_posts"),
@@ -171,7 +165,9 @@ def sentiment_engagement_swapped(spark: SparkSession, tables_dir: str,
 def sentiment_engagement_latest(spark: SparkSession, tables_dir: str,
                                 quarantine_path: str | None = None) -> DataFrame:
     """As :func:`sentiment_engagement`, counting each post once from its latest collection."""
-    snaps = _scored_snapshots(spark, tables_dir, ["account_id", "favorites", "retweets"])
+    # Only rows for the quarantine carry their text through the de-duplicating exchange.
+    snaps = _scored_snapshots(spark, tables_dir, ["account_id", "favorites", "retweets", "posted_at",
+                                                  F.when(missing_counts(), F.col("text")).alias("text")])
     rows = staged_engagement(spark, tables_dir, snaps, name="sentiment-engagement-latest",
                              quarantine_path=quarantine_path, scored=True)
     return engagement_by_class_of(rows, ["account_id", "sentiment"])
@@ -447,9 +443,8 @@ WHERE r.rank <= 10
 def frequent_unmatched_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` non-empty tokens in no word list that occur in the most distinct posts.
 
-    Distinct (post, token) pairs are formed with map-side de-duplication and exchanged by
-    the pair, so even a post whose copies hold a large share of all rows spreads its tokens
-    over all partitions. Word-list tokens are dropped before that exchange when the lists fit
+    Each post's distinct texts are gathered with map-side de-duplication, so that copies cost
+    nothing and no (post, token) pair is exchanged. Word-list tokens are dropped before that exchange when the lists fit
     in the plan (otherwise by an anti-join on the per-token counts), per-token counts are
     aggregated partially, and the top-k keeps ``k`` rows per task before merging.
     """
@@ -458,7 +453,9 @@ def frequent_unmatched_tokens(spark: SparkSession, tables_dir: str, k: int = 100
     keep = F.col("token") != F.lit("")
     if sets is not None:
         keep = keep & ~_in_words(sets.all_words())
-    counts = post_tokens(posts, ["post_id"], keep).groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
+    texts = posts.groupBy("post_id").agg(F.collect_set("text").alias("texts"))
+    tokens = F.array_distinct(F.flatten(F.transform("texts", lambda t: F.split(F.lower(t), " "))))
+    counts = texts.select(F.explode(tokens).alias("token")).where(keep).groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
     if sets is None:
         words = lexicon_entries(lexicon).select(F.col("word").alias("token"))
         counts = counts.join(words, "token", "left_anti")

@@ -4,15 +4,16 @@
   of the archive folder, so a rerun replaces the archive's content without duplicating rows
   and without deleting what an earlier run wrote.
 * :func:`upsert_batches` applies batches of incoming rows, in order, to a table keyed by a
-  business key, keeping the latest row per key. The merged table is published as a new
-  committed version after every batch and the batch is recorded as applied, so rerunning a
-  batch or restarting after a stop changes nothing. Because "latest wins" is idempotent and
+  business key, keeping the latest row per key. Every batch has an id. The merged table is
+  published as a new committed version after every batch, with the id recorded as applied, so
+  rerunning a batch or restarting after a stop changes nothing, while new batches always count. Because "latest wins" is idempotent and
   order-insensitive, re-applying a batch also gives the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,10 @@ def archive_posts(posts: DataFrame, path: str) -> DataFrame:
     without a posting time in the null partition) and read that version back."""
     spark = posts.sparkSession
     archive = VersionedTable(spark, path, ARCHIVE_SCHEMA, keep_history=True)
-    version = (archive.latest_version() or 0) + 1
-    archive.publish(posts.withColumn("posted_date", F.to_date("posted_at")), version, partition_by=("posted_date",))
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive.folder(version))
+    # Neighbouring dates share a task and large ones are split, so a date has few files.
+    dated = posts.withColumn("posted_date", F.to_date("posted_at")).repartitionByRange("posted_date", "post_id")
+    archive.publish(dated, uuid.uuid4().hex, partition_by=("posted_date",))
+    return archive.read()
 
 
 def archive_posts_partitioned(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,29 +57,26 @@ def archive_posts_partitioned(spark: SparkSession, tables_dir: str, output_dir:
     return archive_posts(read_table(spark, tables_dir, "posts"), output_dir or work_dir(spark, "posts-archive"))
 
 
-def upsert_batches(spark: SparkSession, batches: Sequence[DataFrame], target_dir: str, *,
+def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame], target_dir: str, *,
                    key: Sequence[str], order: Sequence[Column], schema: T.StructType) -> DataFrame:
-    """Apply ``batches`` in order to the versioned table at ``target_dir``; return the result.
+    """Apply ``batches`` (id to rows) in order to the versioned table at ``target_dir``; return the result.
 
-    Batch ``i`` publishes version ``i + 1``. A batch whose version is already committed is
-    skipped, which makes reruns and restarts no-ops for work already done.
+    Give a batch the same id whenever it is sent, for example the name of its file: one that the
+    table has applied is skipped, in this call or any later one.
     """
     table = VersionedTable(spark, target_dir, schema)
-    for i, batch in enumerate(batches):
-        version = i + 1
-        if table.is_committed(version):
-            continue
-        current = table.read_before(version)
-        merged = latest_by(current.unionByName(batch.select(*[f.name for f in schema.fields])), key, order)
-        table.publish(merged, version)
+    for batch_id, batch in batches.items():
+        if not table.is_applied(batch_id):
+            rows = batch.select(*[f.name for f in schema.fields])
+            table.publish(latest_by(table.read().unionByName(rows), key, order), batch_id)
     return table.read()
 
 
-def merge_posts(spark: SparkSession, batches: Sequence[DataFrame], target_dir: str) -> DataFrame:
+def merge_posts(spark: SparkSession, batches: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     """Upsert post batches keyed by post_id, keeping each post's latest collection."""
     return upsert_batches(spark, batches, target_dir, key=POST_KEY, order=post_order(), schema=POSTS_SCHEMA)
 
 
-def merge_polls(spark: SparkSession, batches: Sequence[DataFrame], target_dir: str) -> DataFrame:
+def merge_polls(spark: SparkSession, batches: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     """Upsert poll batches keyed by (poll_id, survey_population), keeping the latest version."""
     return upsert_batches(spark, batches, target_dir, key=POLL_KEY, order=poll_order(), schema=POLLS_SCHEMA)

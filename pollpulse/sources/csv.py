@@ -2,9 +2,9 @@
 
 Files are read as text columns with RFC 4180 quoting (inner quotes doubled, quoted fields may
 hold commas and line breaks) and then bound to the typed schema **by header name**, never by
-position, so files with reordered columns load correctly; files read in one call must share
-one column order. A value that does not parse as its type fails the job, independent of the
-session's ANSI setting.
+position, so exports with reordered columns load correctly; files read in one call must share
+one column order, and one that does not fails the job. So does a value that is not written
+in the format of its type, whatever Spark's casts would make of it.
 
 ``multiline=True`` is required when quoted fields hold line breaks. Such files cannot be
 split between tasks, so exports without embedded line breaks should pass ``multiline=False``
@@ -26,33 +26,60 @@ POST_HEADERS = {"Tweet ID": "post_id", "Text": "text", "Date": "posted_at",
 
 
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str], *, multiline: bool = True) -> DataFrame:
-    """All columns as text, named by the header; empty fields are null."""
-    return (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-                 .option("multiLine", multiline).option("inferSchema", False)
-                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                 .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-                 .csv(list(paths) if not isinstance(paths, str) else paths))
+    """All columns as text, named by the header; empty fields are null. The header of the first file
+    holds for all; another one fails the job when its file is read."""
+    def reader():
+        return (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+                     .option("multiLine", multiline).option("inferSchema", False)
+                     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                     .option("encoding", "UTF-8").option("mode", "PERMISSIVE"))
+
+    paths = paths if isinstance(paths, str) else list(paths)
+    return reader().schema(reader().csv(paths).schema).option("enforceSchema", False).csv(paths)
 
 
 def _empty_as_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def strict_cast(text: Column, data_type, what: str) -> Column:
-    """Cast non-null text, failing the job on a value that does not parse, whatever the
-    session's ANSI setting."""
-    parsed = text.try_cast(data_type)
+#: How a value of each type is written.
+FORMATS = {
+    "bigint": r"^[+-]?\d+\z",
+    "double": r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z",
+    "date": r"^\d{4}-\d{2}-\d{2}\z",
+    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z",
+}
+
+
+def strict_cast(text: Column, data_type: str, what: str) -> Column:
+    """Cast non-null text, failing the job on a value that is not written as one of ``FORMATS``,
+    whatever the session's ANSI setting."""
+    parsed = F.when(text.rlike(FORMATS[data_type]), text.try_cast(data_type))
     return F.when(text.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"malformed {what}: "), text))).otherwise(parsed)
 
 
-def read_polls_csv(spark: SparkSession, paths: str | Sequence[str], *, multiline: bool = True) -> DataFrame:
+#: Poll columns that an export about a single subject may lack.
+ID_COLUMNS = ("poll_row_id", "poll_id", "subject_id", "published_at")
+
+
+def read_polls_csv(spark: SparkSession, paths: str | Sequence[str], *, subject_id: int | None = None, multiline: bool = True) -> DataFrame:
     """Typed poll table from CSV exports. Every poll column must be present in the header;
-    a missing one (such as ``party_affiliation``) fails at analysis time."""
+    a missing one (such as ``party_affiliation``) fails at analysis time.
+
+    With ``subject_id`` the exports are taken to be about that subject and may lack the id columns
+    and the time of publication, which are then null."""
     raw = read_csv_text(spark, paths, multiline=multiline)
-    return raw.select(*[(_empty_as_null(raw[f.name]) if f.dataType.simpleString() == "string"
-                         else strict_cast(_empty_as_null(raw[f.name]), f.dataType, f.name)).alias(f.name)
-                        for f in POLLS_SCHEMA.fields])
+
+    def column(name: str, kind: str) -> Column:
+        if subject_id is not None and name == "subject_id":
+            return F.lit(subject_id).cast("long")
+        if subject_id is not None and name in ID_COLUMNS and name not in raw.columns:
+            return F.lit(None).cast(kind)
+        text = _empty_as_null(raw[name])
+        return text if kind == "string" else strict_cast(text, kind, name)
+
+    return raw.select(*[column(f.name, f.dataType.simpleString()).alias(f.name) for f in POLLS_SCHEMA.fields])
 
 
 def _optional(raw: DataFrame, header: str) -> Column:
@@ -60,17 +87,23 @@ def _optional(raw: DataFrame, header: str) -> Column:
     return _empty_as_null(raw[f"`{header}`"]) if header in raw.columns else F.lit(None).cast("string")
 
 
-def read_posts_csv(spark: SparkSession, paths: str | Sequence[str], *, multiline: bool = True) -> DataFrame:
+def _with_account(posts: DataFrame, account_id: int | None) -> DataFrame:
+    """``posts`` as one account's, ready for the analyses per account, if its id is given."""
+    return posts if account_id is None else posts.withColumn("account_id", F.lit(account_id).cast("long"))
+
+
+def read_posts_csv(spark: SparkSession, paths: str | Sequence[str], *, account_id: int | None = None, multiline: bool = True) -> DataFrame:
     """Lenient typed posts: a blank count is 0, a missing ``Tweet ID`` header gives null ids,
-    empty text is null; a malformed count or date fails the job."""
+    empty text is null; a malformed count or date fails the job. ``account_id`` is added to
+    every row if it is given."""
     raw = read_csv_text(spark, paths, multiline=multiline)
-    return raw.select(
+    return _with_account(raw.select(
         _optional(raw, "Tweet ID").alias("post_id"),
         _optional(raw, "Text").alias("text"),
         strict_cast(_empty_as_null(raw["Date"]), "timestamp_ntz", "Date").alias("posted_at"),
-        F.coalesce(strict_cast(_empty_as_null(raw["Favorites"]), "long", "Favorites"), F.lit(0)).alias("favorites"),
-        F.coalesce(strict_cast(_empty_as_null(raw["Retweets"]), "long", "Retweets"), F.lit(0)).alias("retweets"),
-    )
+        F.coalesce(strict_cast(_empty_as_null(raw["Favorites"]), "bigint", "Favorites"), F.lit(0)).alias("favorites"),
+        F.coalesce(strict_cast(_empty_as_null(raw["Retweets"]), "bigint", "Retweets"), F.lit(0)).alias("retweets"),
+    ), account_id)
 
 
 def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quarantine_path: str | None = None, *,
@@ -83,7 +116,7 @@ def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quara
     """
     raw = read_csv_text(spark, paths, multiline=multiline)
     fav, rt = _empty_as_null(raw["Favorites"]), _empty_as_null(raw["Retweets"])
-    fav_n, rt_n = fav.try_cast("long"), rt.try_cast("long")
+    fav_n, rt_n = (F.when(c.rlike(FORMATS["bigint"]), c.try_cast("long")) for c in (fav, rt))
     bad_field = (F.when(fav_n.isNull(), F.lit("Favorites")).when(rt_n.isNull(), F.lit("Retweets")))
     flagged = raw.withColumns({"_field": bad_field, "_fav": fav_n, "_rt": rt_n})
     if on_reject == "fail":

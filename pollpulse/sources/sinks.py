@@ -14,15 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
-                partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as parquet to ``path``."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def split_and_write(flagged: DataFrame, path: str, *, valid_col: str = "valid",
                     reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
     """Write ``flagged`` once to ``path``, partitioned by ``valid_col``: the clean table is the
@@ -62,8 +53,3 @@ def write_text_report(lines: DataFrame, path: str, *, order: Sequence[Column | s
     else:
         sort_keys = [f"_o{i}" for i in range(len(order))]
     body.orderBy(*sort_keys).select("_line").write.mode("errorifexists").text(path)
-
-
-def read_text_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back as one ``value`` row per line."""
-    return spark.read.text(path)

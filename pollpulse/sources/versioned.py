@@ -1,20 +1,26 @@
-"""Copy-on-write versioned parquet tables with commit markers.
-
-Each attempt to write version ``N`` goes to its own new folder ``<table>/v<NNNNNN>-<id>``;
-the version becomes visible only when its marker ``<table>/_commits/v<NNNNNN>`` exists,
-written after the data and naming the attempt folder. A job stopped mid-write leaves an
-unreferenced attempt folder behind, and the next attempt writes a new one, so readers never
-see partial data, reruns are safe, and nothing is ever deleted or overwritten. Paths go
-through the Hadoop file system of the session, so the same code works on local disks, HDFS
-and object stores.
+"""Parquet tables that are published in committed versions.
+
+Each attempt to write a version goes to its own new folder, whose name tells the version, its
+kind and the batch it applies. The version becomes visible when a marker with the same name is
+created under ``_commits``. The marker has no content, so it exists completely or not at all; a
+job stopped before that leaves a folder nobody refers to, and the next attempt writes a new one.
+Batches are known by an id that the caller gives: one that is applied already is skipped, any
+other is added on top of the latest version. A table has one writer at a time. Paths go through
+the Hadoop file system of the session, so the same code works on local disks, HDFS and object
+stores.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from pollpulse.operators.latest import latest_by
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -23,26 +29,10 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def touch(spark: SparkSession, path: str, content: str = "") -> None:
-    """Create (or replace) a small marker file."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(content.encode("utf-8")))
-    out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     fs, p = _fs_path(spark, path)
-    stream = fs.open(p)
-    try:
-        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    fs.create(p, True).close()
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:
@@ -70,6 +60,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+class Commit(NamedTuple):
+    version: int
+    kind: str
+    batch: str
+    folder: str
+
+
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """A lasting id for the stream that keeps its progress in ``checkpoint_dir``; a new folder gives a new one."""
+    folder = f"{checkpoint_dir.rstrip('/')}/_stream"
+    names = list_names(spark, folder)
+    if not names:
+        touch(spark, f"{folder}/{uuid.uuid4().hex}")
+        names = list_names(spark, folder)
+    return names[0]
+
+
 class VersionedTable:
     """A parquet table published in committed versions.
 
@@ -81,97 +88,104 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, *, keep_history: bool = False):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.keep_history = keep_history
-        self._written: list[str] = []  # attempt folders this object wrote and committed
-
-    def _name(self, version: int) -> str:
-        return f"v{version:06d}"
-
-    def committed_versions(self) -> list[int]:
-        return [int(n[1:]) for n in list_names(self.spark, f"{self.path}/_commits") if n.startswith("v")]
-
-    def latest_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
-
-    def is_committed(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self.path}/_commits/{self._name(version)}")
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given committed version, or the latest; an empty table before any commit."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        folder = read_marker(self.spark, f"{self.path}/_commits/{self._name(version)}").strip()
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
-
-    def read_before(self, version: int) -> DataFrame:
-        """The latest committed version older than ``version`` (empty when there is none)."""
-        older = [v for v in self.committed_versions() if v < version]
-        return self.read(older[-1]) if older else self.spark.createDataFrame([], self.schema)
-
-    def folder(self, version: int | None = None) -> str | None:
-        """The data folder of a committed version (default the latest), or None."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return f"{self.path}/" + read_marker(self.spark, f"{self.path}/_commits/{self._name(version)}").strip()
-
-    def publish(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> bool:
-        """Write ``df`` as ``version`` (partitioned by ``partition_by``) and commit it; a version
-        committed before is kept as it is (a replayed batch) and False is returned."""
-        if self.is_committed(version):
+        self._written: list[str] = []  # data folders this object wrote and committed
+
+    def commits(self) -> list[Commit]:
+        """All committed versions, oldest first."""
+        found = []
+        for name in list_names(self.spark, f"{self.path}/_commits"):
+            if name.startswith("v"):
+                version, kind, batch, _ = name[1:].split("-")
+                found.append(Commit(int(version), kind, batch, f"{self.path}/{name}"))
+        return sorted(found)
+
+    @staticmethod
+    def _key(batch: str) -> str:
+        return hashlib.sha256(batch.encode()).hexdigest()[:32]
+
+    def is_applied(self, batch: str) -> bool:
+        return any(c.batch == self._key(batch) for c in self.commits())
+
+    def folder(self) -> str | None:
+        """The data folder of the latest version, or None before any commit."""
+        commits = self.commits()
+        return commits[-1].folder if commits else None
+
+    def read(self) -> DataFrame:
+        """The latest version; an empty table before any commit."""
+        folder = self.folder()
+        return self.spark.read.schema(self.schema).parquet(folder) if folder else self.spark.createDataFrame([], self.schema)
+
+    def publish(self, df: DataFrame, batch: str, *, kind: str = "table", partition_by: tuple[str, ...] = ()) -> bool:
+        """Write ``df`` (partitioned by ``partition_by``) as the next version and commit it as the result of
+        ``batch``; a batch that is applied already changes nothing and gives False."""
+        commits = self.commits()
+        if any(c.batch == self._key(batch) for c in commits):
             return False
-        folder = f"{self._name(version)}-{uuid.uuid4().hex[:12]}"
+        version = commits[-1].version + 1 if commits else 1
+        name = f"v{version:012d}-{kind}-{self._key(batch)}-{uuid.uuid4().hex[:12]}"
         writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{folder}")
-        touch(self.spark, f"{self.path}/_commits/{self._name(version)}", folder)
+        writer.parquet(f"{self.path}/{name}")
+        touch(self.spark, f"{self.path}/_commits/{name}")
         if not self.keep_history:
             # Only folders written by this object in this run are ever removed.
             for old in self._written:
                 remove_tree(self.spark, f"{self.path}/{old}")
             self._written = []
-        self._written.append(folder)
+        self._written.append(name)
         return True
 
 
 class ChangeLog:
-    """An append-only table of changed rows, one committed version per batch; the current
-    table is the latest row of every key.
+    """A table kept as appended changes; the current table is the first row of every key in ``order``,
+    by default its latest change.
 
-    Each batch writes only the rows it changed, so publishing costs the size of the change,
-    not of the table; readers resolve the latest row per key. Versions use the same
-    attempt-folder and commit-marker protocol as :class:`VersionedTable`, so a replayed
-    batch is skipped and a half-written one is never read.
+    Each batch writes only the rows it brings, so publishing costs the size of the change, not of
+    the table. After ``compact_every`` changes the current table is written as a new starting
+    point, so readers never open more than that many folders.
     """
 
     VERSION_COL = "_change_version"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
-        from pyspark.sql.types import LongType, StructField
-        self.keys = keys
-        self.schema = schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 order: list[Column] | None = None, *, compact_every: int = 50):
+        self.spark, self.keys, self.schema, self.compact_every = spark, keys, schema, compact_every
+        self.order = order or [F.col(self.VERSION_COL).desc()]
         self._log = VersionedTable(spark, path, StructType(schema.fields + [StructField(self.VERSION_COL, LongType())]),
                                    keep_history=True)
 
-    def append(self, changes: DataFrame, version: int) -> bool:
-        from pyspark.sql import functions as F
-        return self._log.publish(changes.withColumn(self.VERSION_COL, F.lit(version).cast("long")), version)
+    def claim(self, stream: str) -> None:
+        """Reserve the table for running totals of one stream. Another stream, such as one restarted
+        with a new checkpoint folder, counts from zero again and would replace right totals by lower ones."""
+        folder = f"{self._log.path}/_owner"
+        owners = list_names(self._log.spark, folder)
+        if not owners:
+            touch(self._log.spark, f"{folder}/{stream}")
+        elif owners != [stream]:
+            raise ValueError(f"{self._log.path} holds totals of another stream: go on with its checkpoint folder, or write to a new table")
+
+    def _since_start(self) -> list[Commit]:
+        commits = self._log.commits()
+        starts = [i for i, c in enumerate(commits) if c.kind == "start"]
+        return commits[starts[-1]:] if starts else commits
+
+    def append(self, changes: DataFrame, batch: str) -> bool:
+        commits = self._log.commits()
+        version = commits[-1].version + 1 if commits else 1
+        if not self._log.publish(changes.withColumn(self.VERSION_COL, F.lit(version).cast("long")), batch):
+            return False
+        if len(self._since_start()) > self.compact_every:
+            self._log.publish(self._current(), f"start after {version}", kind="start")
+        return True
 
-    def read_changes(self) -> DataFrame:
-        """Every committed change row, with its version."""
-        log = self._log
-        folders = [read_marker(log.spark, f"{log.path}/_commits/{log._name(v)}").strip()
-                   for v in log.committed_versions()]
+    def _current(self) -> DataFrame:
+        folders = [c.folder for c in self._since_start()]
         if not folders:
-            return log.spark.createDataFrame([], log.schema)
-        return log.spark.read.schema(log.schema).parquet(*[f"{log.path}/{f}" for f in folders])
+            return self._log.spark.createDataFrame([], self._log.schema)
+        return latest_by(self._log.spark.read.schema(self._log.schema).parquet(*folders), self.keys, self.order)
 
     def read(self) -> DataFrame:
-        """The current table: the latest change of every key."""
-        from pyspark.sql import functions as F
-
-        from pollpulse.operators.latest import latest_by
-        latest = latest_by(self.read_changes(), self.keys, [F.col(self.VERSION_COL).desc()])
-        return latest.select(*[f.name for f in self.schema.fields])
+        """The current table."""
+        return self._current().select(*[f.name for f in self.schema.fields])

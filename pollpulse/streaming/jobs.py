@@ -1,18 +1,17 @@
 """Streaming jobs over folders of arriving parquet files.
 
 Every job reads its source folder with ``readStream`` (new files are picked up as they land),
-keeps its progress and state in a checkpoint folder, and publishes results to a versioned
-table (see :mod:`pollpulse.sources.versioned`) from ``foreachBatch``, using the micro-batch id
-as the version. A micro-batch replayed after a failure rewrites the same version from the
-same input, so restarts neither lose nor double-count rows.
+keeps its progress and state in a checkpoint folder, and publishes results to a change log
+(see :class:`pollpulse.sources.versioned.ChangeLog`) from ``foreachBatch``. A micro-batch is known by
+its stream and number, so one replayed after a failure is applied once, and restarts neither
+lose nor double-count rows.
 
 Aggregations (account x hour, account x class, day x class) run as stateful streaming
 aggregations in ``update`` mode with no watermark, so rows arriving arbitrarily late still
-update their group; each micro-batch appends only the groups it changed to a change log
-(:class:`pollpulse.sources.versioned.ChangeLog`), whose current table is the latest row per
-group, so publishing costs the size of the change rather than of the result. Upserts
-(latest post collection, latest poll version) merge each micro-batch into the previous
-version of the target table. ``run`` returns once the data present at start is processed
+update their group. Upserts (latest post collection, latest poll version) append the rows that
+arrive, and readers take the latest per key. Either way publishing costs the size of the
+change, not of the table. A table of running totals belongs to one checkpoint folder, since a
+new stream counts from zero; upserts may go on with a new one. ``run`` returns once the data present at start is processed
 (``availableNow``); ``continuous=True`` keeps the query running instead.
 """
 
@@ -25,11 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollpulse.functions.dates import hour_of, instant_as_wall_clock, wall_clock_as_instant
 from pollpulse.functions.numbers import half_up_cents
-from pollpulse.operators.latest import latest_by
 from pollpulse.operators.sentiment import WordSets, load_word_sets, score_posts
 from pollpulse.plans.storage import POLL_KEY, POST_KEY, poll_order, post_order
 from pollpulse.sources.tables import POLLS_SCHEMA, POSTS_SCHEMA
-from pollpulse.sources.versioned import ChangeLog, VersionedTable
+from pollpulse.sources.versioned import ChangeLog, stream_id
 
 HOUR_COUNTS_SCHEMA = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("hour", T.IntegerType()),
                                    T.StructField("n_posts", T.LongType())])
@@ -73,19 +71,21 @@ def _finish(queries: list[StreamingQuery], continuous: bool) -> None:
                 raise RuntimeError(str(q.exception()))
 
 
-def _append_changes(log: ChangeLog):
+def _append_changes(log: ChangeLog, stream: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id + 1)
+        log.append(batch, f"{stream}/{batch_id}")
     return publish
 
 
-def _word_sets(lexicon: DataFrame | WordSets) -> WordSets | DataFrame:
-    if isinstance(lexicon, WordSets):
-        return lexicon
-    sets = load_word_sets(lexicon)
-    if sets is None:
-        raise ValueError("the streaming scorers need a word list small enough to embed in the plan")
-    return sets
+def _append_totals(log: ChangeLog, checkpoint_dir: str):
+    stream = stream_id(log.spark, checkpoint_dir)
+    log.claim(stream)
+    return _append_changes(log, stream)
+
+
+def _word_sets(lexicon: DataFrame | WordSets) -> WordSets:
+    """The word lists, whatever their length: a stream cannot join them by token before it aggregates."""
+    return lexicon if isinstance(lexicon, WordSets) else load_word_sets(lexicon, max_words=2**31 - 2)
 
 
 def stream_posts_by_hour(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, *,
@@ -96,7 +96,7 @@ def stream_posts_by_hour(spark: SparkSession, source_dir: str, target_dir: str,
                    .groupBy("account_id", hour_of("posted_at").alias("hour"))
                    .agg(F.count(F.lit(1)).alias("n_posts")))
     log = ChangeLog(spark, target_dir, HOUR_COUNTS_SCHEMA, ["account_id", "hour"])
-    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_changes(log)),
+    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_totals(log, checkpoint_dir)),
                checkpoint_dir, continuous)
     _finish([q], continuous)
     return log.read()
@@ -117,7 +117,7 @@ def stream_sentiment_engagement(spark: SparkSession, source_dir: str, lexicon: D
                        F.sum("retweets").alias("total_retweets")))
 
     log = ChangeLog(spark, target_dir, ENGAGEMENT_TOTALS_SCHEMA, ["account_id", "sentiment"])
-    q1 = _start(sums.writeStream.outputMode("update").foreachBatch(_append_changes(log)),
+    q1 = _start(sums.writeStream.outputMode("update").foreachBatch(_append_totals(log, checkpoint_dir)),
                 f"{checkpoint_dir}/engagement", continuous)
     q2 = _start(rejected.writeStream.format("parquet").outputMode("append").option("path", quarantine_dir),
                 f"{checkpoint_dir}/quarantine", continuous)
@@ -136,7 +136,7 @@ def stream_daily_sentiment_counts(spark: SparkSession, source_dir: str, lexicon:
               .groupBy(F.to_date("posted_at").alias("post_date"), "sentiment")
               .agg(F.count(F.lit(1)).alias("n_posts")))
     log = ChangeLog(spark, target_dir, DAILY_SENTIMENT_SCHEMA, ["post_date", "sentiment"])
-    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_changes(log)),
+    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_totals(log, checkpoint_dir)),
                checkpoint_dir, continuous)
     _finish([q], continuous)
     return log.read()
@@ -144,16 +144,10 @@ def stream_daily_sentiment_counts(spark: SparkSession, source_dir: str, lexicon:
 
 def _upsert_stream(spark: SparkSession, source: DataFrame, target_dir: str, checkpoint_dir: str,
                    schema: T.StructType, key, order, continuous: bool) -> DataFrame:
-    table = VersionedTable(spark, target_dir, schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read_before(batch_id + 1)
-        merged = latest_by(current.unionByName(batch.select(*[f.name for f in schema.fields])), key, order)
-        table.publish(merged, batch_id + 1)
-
-    q = _start(source.writeStream.foreachBatch(merge), checkpoint_dir, continuous)
+    log = ChangeLog(spark, target_dir, schema, list(key), list(order))
+    q = _start(source.writeStream.foreachBatch(_append_changes(log, stream_id(spark, checkpoint_dir))), checkpoint_dir, continuous)
     _finish([q], continuous)
-    return table.read()
+    return log.read()
 
 
 def stream_latest_post_snapshots(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, *,
@@ -171,21 +165,28 @@ def stream_poll_dedup(spark: SparkSession, source_dir: str, target_dir: str, che
                           POLLS_SCHEMA, POLL_KEY, poll_order(), continuous)
 
 
-def stream_hourly_post_windows(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, *,
-                               lateness: str = "6 hours", continuous: bool = False,
+def stream_hourly_post_windows(spark: SparkSession, source_dir: str, output_dir: str, late_dir: str, checkpoint_dir: str, *,
+                               lateness_days: int = 7, continuous: bool = False,
                                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Posts per account in one-hour event-time windows of posted_at, each emitted once the
-    watermark (latest posted_at seen minus ``lateness``) passes its end. Rows arriving after
-    their window closed are dropped by design; the exact histograms above count them."""
-    posts = (read_stream(spark, source_dir, POSTS_SCHEMA, max_files_per_trigger)
-             .where(F.col("posted_at").isNotNull())
-             .withColumn("_event_time", wall_clock_as_instant("posted_at")))
-    windows = (posts.withWatermark("_event_time", lateness)
+    """Posts per account in one-hour event-time windows of posted_at, each emitted once it closes.
+
+    Posts collected within ``lateness_days`` of posting go to the windows; all others, and those
+    without either time, are written to ``late_dir``. A window closes when a post newer than its end
+    by that lateness has come. As files arrive in the order of collection, no row of the first kind
+    can come after that, so every row is in a closed window, in a window that is still open, or in
+    ``late_dir``, however the files are grouped into batches.
+    """
+    posts = read_stream(spark, source_dir, POSTS_SCHEMA, max_files_per_trigger)
+    on_time = F.coalesce(F.col("collected_at") <= F.col("posted_at") + F.make_dt_interval(F.lit(lateness_days)), F.lit(False))
+    windows = (posts.where(on_time).withColumn("_event_time", wall_clock_as_instant("posted_at"))
+                    .withWatermark("_event_time", f"{lateness_days} days")
                     .groupBy("account_id", F.window("_event_time", "1 hour"))
                     .agg(F.count(F.lit(1)).alias("n_posts"))
                     .select("account_id", instant_as_wall_clock(F.col("window.start")).alias("window_start"),
                             instant_as_wall_clock(F.col("window.end")).alias("window_end"), "n_posts"))
-    q = _start(windows.writeStream.format("parquet").outputMode("append").option("path", output_dir),
-               checkpoint_dir, continuous)
-    _finish([q], continuous)
+    q1 = _start(windows.writeStream.format("parquet").outputMode("append").option("path", output_dir),
+                f"{checkpoint_dir}/windows", continuous)
+    q2 = _start(posts.where(~on_time).writeStream.format("parquet").outputMode("append").option("path", late_dir),
+                f"{checkpoint_dir}/late", continuous)
+    _finish([q1, q2], continuous)
     return spark.read.schema(WINDOW_COUNTS_SCHEMA).parquet(output_dir)

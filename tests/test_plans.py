@@ -28,7 +28,7 @@ def test_lexicon_is_a_hash_set(spark, sf001):
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):
-    text = plan(posts.top_posts_by_favorites(spark, sf001))
+    text = plan(posts.ranked_by_favorites(read_table(spark, sf001, "posts"), 10))
     assert "WindowGroupLimit" in text
 
 

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+from pollpulse.plans.posts import posts_by_hour_of
 from pollpulse.sources.csv import read_polls_csv, read_posts_csv, read_posts_csv_strict
 from pollpulse.sources.lexicon import read_lexicon
 
@@ -108,3 +109,35 @@ def test_posts_strict_can_fail_instead(spark):
         read_posts_csv_strict(spark, write(POSTS_CSV), on_reject="fail").collect()
     clean = 'Text,Date,Favorites,Retweets,Tweet ID\nx,2016-11-09 01:00:00,3,4,1\n'
     assert read_posts_csv_strict(spark, write(clean), on_reject="fail").collect()[0].favorites == 3
+
+
+# A made-up header of exports about one subject.
+SUBJECT_HEADER = ("survey_organization,party_affiliation,start_date,end_date,survey_method,survey_question,survey_population,"
+               "survey_sample,approve_percent,disapprove_percent,undecided_percent,margin_of_error\n")
+
+
+def test_polls_about_one_subject_need_no_ids(spark):
+    path = write(SUBJECT_HEADER + "Acme,None,2020-01-02,2020-01-04,Phone,,Adults,900,41.5,50,,3\n")
+    row = read_polls_csv(spark, path, subject_id=7).first()
+    assert (row.subject_id, row.poll_id, row.approve_percent, str(row.end_date)) == (7, None, 41.5, "2020-01-04")
+
+
+@pytest.mark.parametrize("date, percent", [("2020-01-02 junk", "41"), ("2016", "41"), ("2020-01-02", "NaN"), ("2020-01-02", "50d"), ("2020-13-02", "41")])
+def test_malformed_poll_values_fail(spark, date, percent):
+    path = write(SUBJECT_HEADER + f"Acme,None,{date},2020-01-04,Phone,,Adults,900,{percent},50,,3\n")
+    with pytest.raises(Exception, match="malformed"):
+        read_polls_csv(spark, path, subject_id=7).collect()
+
+
+def test_post_exports_feed_the_hour_histogram(spark):
+    path = write("Text,Date,Favorites,Retweets\nhello,2020-01-02 10:30:00,1,2\n")
+    posts = read_posts_csv(spark, path, account_id=5)
+    assert [tuple(r) for r in posts_by_hour_of(posts).collect()] == [(5, 10, 1)]
+    with pytest.raises(Exception, match="malformed"):
+        read_posts_csv(spark, write("Text,Date,Favorites,Retweets\nhello,2020-01-02 10:30:00+05:00,1,2\n")).collect()
+
+
+def test_files_with_another_column_order_fail(spark):
+    paths = [write("Text,Date,Favorites,Retweets\na,2020-01-02,1,2\n"), write("Text,Date,Retweets,Favorites\nb,2020-01-02,2,1\n")]
+    with pytest.raises(Exception, match="header"):
+        read_posts_csv(spark, paths).collect()

@@ -1,12 +1,16 @@
 """Archive and batch upserts: round trips, reruns and restarts."""
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pollpulse.operators.latest import dedup_polls, latest_post_snapshots
 from pollpulse.plans.storage import archive_posts, merge_polls, merge_posts
+from pollpulse.sources import versioned
 from pollpulse.sources.tables import read_table
+from pollpulse.sources.versioned import ChangeLog, VersionedTable
 
 
 def fresh(name):
@@ -31,14 +35,14 @@ def _batches(df, col, n=4):
     ordered = sorted({r[0] for r in df.select(col).distinct().collect()})
     cuts = [ordered[len(ordered) * i // n] for i in range(1, n)]
     bounds = [None, *cuts, None]
-    out = []
+    out = {}
     for lo, hi in zip(bounds, bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col(col) >= lo)
         if hi is not None:
             cond = cond & (F.col(col) < hi)
-        out.append(df.where(cond))
+        out[f"from {lo}"] = df.where(cond)
     return out
 
 
@@ -47,7 +51,7 @@ def test_post_upsert_equals_latest_and_reruns_change_nothing(spark, odd_dir):
     batches = _batches(posts, "collected_at")
     target = fresh("posts-merge")
     # stop after two batches, then restart with all of them
-    merge_posts(spark, batches[:2], target)
+    merge_posts(spark, dict(list(batches.items())[:2]), target)
     result = merge_posts(spark, batches, target)
     assert same(result, latest_post_snapshots(posts))
     assert same(merge_posts(spark, batches, target), result)
@@ -55,8 +59,10 @@ def test_post_upsert_equals_latest_and_reruns_change_nothing(spark, odd_dir):
 
 def test_post_upsert_ignores_out_of_order_batches(spark, odd_dir):
     posts = read_table(spark, odd_dir, "posts")
-    batches = list(reversed(_batches(posts, "collected_at")))
-    result = merge_posts(spark, batches + batches[:1], fresh("posts-reverse"))
+    batches = dict(reversed(_batches(posts, "collected_at").items()))
+    target = fresh("posts-reverse")
+    merge_posts(spark, batches, target)
+    result = merge_posts(spark, {"sent again": next(iter(batches.values()))}, target)
     assert result.count() == latest_post_snapshots(posts).count()
     assert same(result.select("post_id", "collected_at"), latest_post_snapshots(posts).select("post_id", "collected_at"))
 
@@ -67,31 +73,60 @@ def test_poll_upsert_equals_dedup(spark, odd_dir):
     assert same(result, dedup_polls(polls))
 
 
-def test_versioned_table_commits_and_keeps_one_copy(spark):
-    import os
+def test_a_later_call_adds_its_new_batch(spark, odd_dir):
+    posts = read_table(spark, odd_dir, "posts").where("post_id is not null").dropDuplicates(["post_id"])
+    one, two = (posts.orderBy("post_id").limit(2).where(F.col("post_id") == r.post_id) for r in posts.orderBy("post_id").limit(2).collect())
+    target = fresh("later")
+    merge_posts(spark, {"monday": one}, target)
+    assert merge_posts(spark, {"tuesday": two}, target).count() == 2
+    assert merge_posts(spark, {"tuesday": one.limit(0)}, target).count() == 2
+
+
+PAIR = "k long, v string"
 
-    from pollpulse.sources.versioned import VersionedTable
+
+def test_versioned_table_commits_and_keeps_one_copy(spark):
     path = fresh("versions")
-    schema = "k long, v string"
-    from pyspark.sql.types import _parse_datatype_string
-    table = VersionedTable(spark, path, _parse_datatype_string(schema))
+    table = VersionedTable(spark, path, spark.createDataFrame([], PAIR).schema)
     assert table.read().count() == 0
-    assert table.publish(spark.createDataFrame([(1, "a")], schema), 1)
-    assert table.publish(spark.createDataFrame([(1, "b"), (2, "c")], schema), 2)
-    assert not table.publish(spark.createDataFrame([(9, "z")], schema), 2)  # a replay keeps version 2
+    assert table.publish(spark.createDataFrame([(1, "a")], PAIR), "first")
+    assert table.publish(spark.createDataFrame([(1, "b"), (2, "c")], PAIR), "second")
+    assert not table.publish(spark.createDataFrame([(9, "z")], PAIR), "second")  # a replay changes nothing
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "b"), (2, "c")]
-    data_folders = [n for n in os.listdir(path) if n.startswith("v")]
-    assert len(data_folders) == 1 and table.committed_versions() == [1, 2]
+    assert len([n for n in os.listdir(path) if n.startswith("v")]) == 1
+    assert [c.version for c in table.commits()] == [1, 2]
+
+
+def test_a_stop_before_the_commit_loses_nothing(spark, monkeypatch):
+    table = VersionedTable(spark, fresh("stopped"), spark.createDataFrame([], PAIR).schema)
+    rows = spark.createDataFrame([(1, "a")], PAIR)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(versioned, "touch", stop)
+        with pytest.raises(RuntimeError):
+            table.publish(rows, "batch")
+    assert table.read().count() == 0 and not table.is_applied("batch")
+    assert table.publish(rows, "batch") and table.read().count() == 1
+
 
+def test_versions_are_ordered_as_numbers(spark):
+    path = fresh("numbers")
+    for version in (999_999_999_999, 1_000_000_000_000):
+        versioned.touch(spark, f"{path}/_commits/v{version}-table-{version}-x")
+    table = VersionedTable(spark, path, spark.createDataFrame([], PAIR).schema)
+    assert [c.version for c in table.commits()] == [999_999_999_999, 1_000_000_000_000]
 
-def test_change_log_keeps_the_latest_row_per_key(spark):
-    from pyspark.sql.types import _parse_datatype_string
 
-    from pollpulse.sources.versioned import ChangeLog
+def test_change_log_keeps_the_latest_row_per_key_and_compacts(spark):
     schema = "k long, n long"
-    log = ChangeLog(spark, fresh("changes"), _parse_datatype_string(schema), ["k"])
+    log = ChangeLog(spark, fresh("changes"), spark.createDataFrame([], schema).schema, ["k"], compact_every=3)
     assert log.read().count() == 0
-    assert log.append(spark.createDataFrame([(1, 5), (2, 7)], schema), 1)
-    assert log.append(spark.createDataFrame([(1, 9)], schema), 2)
-    assert not log.append(spark.createDataFrame([(1, 100)], schema), 2)  # a replayed batch is skipped
-    assert sorted(tuple(r) for r in log.read().collect()) == [(1, 9), (2, 7)]
+    assert log.append(spark.createDataFrame([(1, 5), (2, 7)], schema), "a")
+    for n in range(6):
+        assert log.append(spark.createDataFrame([(1, n)], schema), f"b{n}")
+    assert not log.append(spark.createDataFrame([(1, 100)], schema), "b5")  # a replayed batch is skipped
+    assert sorted(tuple(r) for r in log.read().collect()) == [(1, 5), (2, 7)]
+    assert len(log._since_start()) <= 4

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pollpulse.operators.latest import dedup_polls, latest_post_snapshots
@@ -76,15 +77,20 @@ def test_daily_sentiment_stream(spark, sf001):
     assert same(result, expected)
 
 
-def test_hour_windows_close_under_watermark(spark, odd_dir):
-    posts = read_table(spark, odd_dir, "posts").orderBy("collected_at")
-    src = fresh("src") + "/in"
-    land(posts, src, 2)
-    result = jobs.stream_hourly_post_windows(spark, src, fresh("o") + "/o", fresh("c") + "/c")
-    rows = result.collect()
-    assert rows and all(r.n_posts >= 1 for r in rows)
-    assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
-    assert all(r.window_start.minute == 0 and r.window_start.second == 0 for r in rows)
+def test_a_new_checkpoint_never_skips_or_resets_data(spark, odd_dir):
+    posts = read_table(spark, odd_dir, "posts")
+    old, new = F.col("collected_at") < "2016-01-01", F.col("collected_at") >= "2016-01-01"
+    first, second, table = fresh("a") + "/in", fresh("b") + "/in", fresh("t") + "/t"
+    posts.where(old).write.parquet(first)
+    posts.where(new).write.parquet(second)
+    jobs.stream_latest_post_snapshots(spark, first, table, fresh("c") + "/c")
+    result = jobs.stream_latest_post_snapshots(spark, second, table, fresh("c") + "/c")
+    assert same(result.select("post_id", "collected_at"), latest_post_snapshots(posts.where(old | new)).select("post_id", "collected_at"))
+
+    table = fresh("t") + "/t"
+    jobs.stream_posts_by_hour(spark, first, table, fresh("c") + "/c")
+    with pytest.raises(ValueError, match="another stream"):
+        jobs.stream_posts_by_hour(spark, second, table, fresh("c") + "/c")
 
 
 def test_upsert_streams_survive_restart(spark, odd_dir):
