@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Entries of the broadcast table. It decides how often workers encode, never a count.
-TABLE_SIZE = 65_536
+TABLE_SIZE = 8_192
 
 #: A worker forgets its cache beyond so many entries, and never keeps parts longer than this.
 CACHE_SIZE, LONGEST_CACHED = 500_000, 64
