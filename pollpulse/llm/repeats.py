@@ -31,7 +31,7 @@ from pollpulse.llm.common import freeze, split_groups
 LENGTH, GRAM = 100, 32
 
 #: Bytes of text hashed at once, and texts per suffix array.
-BLOCK_BYTES, BLOCK_SPANS = 1_500_000, 4_000
+BLOCK_BYTES, BLOCK_SPANS = 1_500_000, 2_000
 
 #: Bytes by which common prefixes are followed at a time.
 STEP = 24
@@ -183,8 +183,9 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray) -> Iterator[tuple[in
             stack.append((length, lo))
 
 
-def repeats_among(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """All maximal repeats among ``texts``: the length, and the text and place of every occurrence."""
+def repeats_among(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+    """All maximal repeats among ``texts``, each as its length and all its occurrences. These are numbers
+    of strings, whose text and place the first two arrays tell."""
     sizes = np.array([len(t) for t in texts])
     bounds, windows = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
     span = np.repeat(np.arange(len(texts)), windows)
@@ -206,8 +207,7 @@ def repeats_among(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndar
 
     span, place, starts = span[chosen], place[chosen], (bounds[span] + place)[chosen]
     order, common = common_prefixes(text, starts, np.minimum((bounds + sizes)[span], starts + 2 * LENGTH), strings[chosen])
-    for length, lo, hi in maximal_repeats(common, before[chosen][order]):
-        yield length, span[order[lo:hi]], place[order[lo:hi]]
+    return span, place, ((length, order[lo:hi]) for length, lo, hi in maximal_repeats(common, before[chosen][order]))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,14 +218,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by = np.lexsort((start, row, order))
         rank = np.empty(len(by), np.int64)
         rank[by] = np.cumsum(np.append(0, row[by[1:]] != row[by[:-1]]))  # documents in their order
-        found = [np.empty((3, 0), np.int64)]
-        for length, s, p in repeats_among(spans.field(3).to_pylist()):
-            at = start[s] + p
-            spot = (rank[s] << 32) + at
-            again = spot != spot.min()  # all places but the first
-            found.append(np.stack([row[s], at, at + length])[:, again])
-        row, start, end = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in _united(row, start, end)], ["row", "start", "end"])
+        span, place, repeats = repeats_among(spans.field(3).to_pylist())
+        at = start[span] + place
+        spot = (rank[span] << 32) + at
+        longest = np.zeros(len(span), np.int64)  # repeat that begins at each string and also stands earlier
+        for length, found in repeats:
+            again = found[spot[found] != spot[found].min()]  # one place may be listed twice
+            longest[again] = np.maximum(longest[again], length)
+        again = np.flatnonzero(longest)
+        found = _united(row[span[again]], at[again], at[again] + longest[again])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["row", "start", "end"])
 
     for batch in batches:
         groups, size = [], 0
