@@ -22,19 +22,25 @@ def read_corpus(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(corpus_dir, name))
 
 
-def freeze(df: DataFrame, name: str) -> DataFrame:
+def freeze(df: DataFrame, name: str, *, arrow_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to the session's shared working folder and read it back, so later
-    steps neither recompute it nor depend on the executors that made it."""
+    steps neither recompute it nor depend on the executors that made it. ``arrow_rows`` limits the
+    rows that go to Python at a time, for rows that can be very large."""
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    before = spark.conf.get(CLEAN_SHUFFLES, None)
-    spark.conf.set(CLEAN_SHUFFLES, "true")  # the stored table replaces the exchanges that made it
+    wanted = {CLEAN_SHUFFLES: "true"}  # the stored table replaces the exchanges that made it
+    if arrow_rows:
+        wanted["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(arrow_rows)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(CLEAN_SHUFFLES)
-        else:
-            spark.conf.set(CLEAN_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

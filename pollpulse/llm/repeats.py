@@ -229,16 +229,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _united(row[span[again]], at[again], at[again] + longest[again])
         return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["row", "start", "end"])
 
+    groups, size = [], 0
     for batch in batches:
-        groups, size = [], 0
         for group in batch.column(0):
             groups.append(group.values)
             size += len(group.values)
             if size >= BLOCK_SPANS:
                 yield ranges(groups)
                 groups, size = [], 0
-        if groups:
-            yield ranges(groups)
+    if groups:
+        yield ranges(groups)
 
 
 def _united(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -319,7 +319,7 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
         .where("again or mixed").select("order", "row", "start", "more", "again", "anchor", "circular"), "repeat-spans")
 
     ranges = freeze(_seen_ranges(docs.select(row.alias("row"), text.alias("text")), spans)
-                    .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeated-ranges")
+                    .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeated-ranges", arrow_rows=200)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
