@@ -5,9 +5,10 @@ Neighbouring strings with the same anchor form a span, so the corpus becomes one
 thirty-odd bytes. Equal strings have equal anchors; therefore
 
 * a span that equals an earlier span repeats it in full, which a sort by hash shows;
-* only different spans with one anchor, or one span that goes round in circles, can repeat some
-  strings and not others. The texts of these are brought together, and an enhanced suffix array
-  over them is scanned with a stack for common-prefix intervals. Intervals whose occurrences
+* a text that goes round in circles is one long span; the strings that it repeats are found in the
+  span itself, and only their first places go on;
+* only different spans with one anchor can repeat some strings and not others. The texts of these
+  are brought together, and an enhanced suffix array over them is scanned with a stack for common-prefix intervals. Intervals whose occurrences
   differ in the byte before them are the maximal repeats; each gives all its occurrences, and
   every one but the first is removed.
 
@@ -56,21 +57,36 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def string_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the ``LENGTH`` bytes from every position on, made of the grams that cover them."""
-    grams, n = gram_hashes(data), len(data) - LENGTH + 1
-    h = np.zeros(n, np.uint64)
-    for at in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
-        h = _mix(h * _FACTORS[5] + grams[at:at + n])
+def string_hashes(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of the ``LENGTH`` bytes from each position in ``at`` on, made of the grams that cover them."""
+    h = np.zeros(len(at), np.uint64)
+    for place in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+        h = _mix(h * _FACTORS[5] + grams[at + place])
     return h
 
 
+def _unroll(grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans cut into pieces: those whose strings all stand earlier in their span, as the third array
+    tells, and those of up to ``LENGTH`` strings that the span holds for the first time."""
+    lengths = last - first + 1
+    span = np.repeat(np.arange(len(first)), lengths)
+    place = np.arange(len(span)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    at = first[span] + place
+    strings = string_hashes(grams, at)
+    by = np.lexsort((strings, span))  # keeps equal strings in their order
+    known = np.zeros(len(by), bool)
+    known[by[1:]] = (strings[by[1:]] == strings[by[:-1]]) & (span[by[1:]] == span[by[:-1]])
+    begins = (place == 0) | ~known & (place % LENGTH == 0)
+    begins[1:] |= known[1:] != known[:-1]
+    begins = np.flatnonzero(begins)
+    return at[begins], at[np.append(begins[1:], len(at))[:len(begins)] - 1], known[begins]
+
+
 def spans_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Spans of texts that stand one after another in ``data`` between ``bounds``.
 
     Returns for each span its text's number, its first and last string's start, its anchor, a hash
-    of its content, and whether the anchor stands in it more than once, as in a text that goes
-    round in circles.
+    of its content, and whether all its strings are known to stand earlier in the same text.
     """
     if len(data) < LENGTH:
         return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
@@ -93,11 +109,16 @@ def spans_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(lowest)) - 1
     first, last = first[valid[first]], last[valid[first]]
 
+    # In a text that goes round in circles, the anchor comes again and again and the span has no end.
     anchor = lowest[first]
     starts_low = np.append(0, np.cumsum(grams[:len(lowest)] == lowest))
     times = starts_low[last] - starts_low[first]
     for place in range(width):
         times += grams[last + place] == anchor
+    loops = times > 1
+    begins, ends, known = _unroll(grams, first[loops], last[loops])
+    first, last = np.append(first[~loops], begins), np.append(last[~loops], ends)
+    known = np.append(np.zeros(len(first) - len(known), bool), known)
 
     factor = np.full(len(grams), _FACTORS[6], np.uint64)
     factor[0] = 1
@@ -105,7 +126,7 @@ def spans_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     sums = np.append(np.uint64(0), np.cumsum(grams * powers))
     # Scaling by the power of a fixed later position makes equal contents hash alike wherever they stand.
     content = (sums[last + width] - sums[first]) * powers[len(powers) - 1 - first]
-    return np.searchsorted(bounds, first, side="right") - 1, first, last, anchor, _mix(content), times > 1
+    return np.searchsorted(bounds, first, side="right") - 1, first, last, lowest[first], _mix(content), known
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -120,7 +141,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 lo, size, texts = hi, 0, []
 
 
-SPANS = "order long, row long, start int, more int, anchor long, content long, seen boolean, circular boolean"
+SPANS = "order long, row long, start int, more int, anchor long, content long, seen boolean"
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -133,16 +154,16 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     own; however common a passage is, each block sends it once."""
     for batch, texts in _blocks(batches):
         bounds = np.append(0, np.cumsum([len(t) for t in texts]))
-        text, first, last, anchor, content, circular = spans_of(np.frombuffer(b"".join(texts), np.uint8), bounds)
+        text, first, last, anchor, content, known = spans_of(np.frombuffer(b"".join(texts), np.uint8), bounds)
         order = batch.column(0).to_numpy(zero_copy_only=False)[text]
         row = batch.column(1).to_numpy()[text]
         start = first - bounds[text]
         by = np.lexsort((start, row, order, content, anchor))
-        seen = np.zeros(len(by), bool)
-        seen[by[1:]] = (anchor[by[1:]] == anchor[by[:-1]]) & (content[by[1:]] == content[by[:-1]])
+        seen = known.copy()
+        seen[by[1:]] |= (anchor[by[1:]] == anchor[by[:-1]]) & (content[by[1:]] == content[by[:-1]])
         anchor = np.where(seen, _mix(_mix(row.astype(np.uint64)) + start.astype(np.uint64)), anchor)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(order), pa.array(row), pa.array(start.astype(np.int32)), pa.array((last - first).astype(np.int32)), _signed(anchor), _signed(content), pa.array(seen), pa.array(circular)],
+            [pa.array(order), pa.array(row), pa.array(start.astype(np.int32)), pa.array((last - first).astype(np.int32)), _signed(anchor), _signed(content), pa.array(seen)],
             [field.split()[0] for field in SPANS.split(", ")])
 
 
@@ -193,20 +214,18 @@ def repeats_among(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, Iterator[
     text = b"".join(texts)
     data = np.frombuffer(text, np.uint8)
     before = data[np.maximum(bounds[span] + place - 1, 0)].astype(np.int64)
-    # A text's first string follows no known byte. As suffixes are cut at two lengths, every further
-    # length into a long text counts as a new beginning.
-    begins = np.flatnonzero(place % LENGTH == 0)
-    before[begins] = -1 - begins
+    begins = np.flatnonzero(place == 0)
+    before[begins] = -1 - begins  # a text's first string follows no known byte
 
     # Intervals lie within groups of equal strings. Groups that follow one byte hold no maximal repeat.
-    strings = string_hashes(data)[bounds[span] + place]
+    strings = string_hashes(gram_hashes(data), bounds[span] + place)
     by = np.argsort(strings, kind="stable")
     first = np.flatnonzero(np.append(True, strings[by[1:]] != strings[by[:-1]]))
     diverse = np.minimum.reduceat(before[by], first) != np.maximum.reduceat(before[by], first)
     chosen = by[np.repeat(diverse, np.diff(np.append(first, len(by))))]
 
     span, place, starts = span[chosen], place[chosen], (bounds[span] + place)[chosen]
-    order, common = common_prefixes(text, starts, np.minimum((bounds + sizes)[span], starts + 2 * LENGTH), strings[chosen])
+    order, common = common_prefixes(text, starts, (bounds + sizes)[span], strings[chosen])
     return span, place, ((length, order[lo:hi]) for length, lo, hi in maximal_repeats(common, before[chosen][order]))
 
 
@@ -232,11 +251,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     groups, size = [], 0
     for batch in batches:
         for group in batch.column(0):
-            groups.append(group.values)
-            size += len(group.values)
-            if size >= BLOCK_SPANS:
+            if groups and size + len(group.values) > BLOCK_SPANS:
                 yield ranges(groups)
                 groups, size = [], 0
+            groups.append(group.values)
+            size += len(group.values)
     if groups:
         yield ranges(groups)
 
@@ -258,16 +277,15 @@ def _seen_ranges(docs: DataFrame, spans: DataFrame) -> DataFrame:
     whole = spans.where("again").select("row", "start", (F.col("start") + F.col("more") + LENGTH).cast("long").alias("end"))
     others = spans.where("not again")
     sizes = others.groupBy("anchor").count().where(F.col("count") > BLOCK_SPANS)
-    wanted = others.groupBy("row").agg(F.first("order").alias("order"), F.collect_list(F.struct("anchor", "circular", "start", "more")).alias("spans"))
+    wanted = others.groupBy("row").agg(F.first("order").alias("order"), F.collect_list(F.struct("anchor", "start", "more")).alias("spans"))
     # The text is cut within its row, so that it isn't repeated for every span.
     cut = (docs.join(wanted, "row")
            .select(F.explode(F.transform("spans", lambda s: F.struct(
-               s["anchor"].alias("anchor"), s["circular"].alias("circular"), F.col("order"), F.col("row"), s["start"].alias("start"),
+               s["anchor"].alias("anchor"), F.col("order"), F.col("row"), s["start"].alias("start"),
                F.substring("text", s["start"] + 1, s["more"] + LENGTH).alias("text")))).alias("s")).select("s.*"))
     cut = cut.withColumn("item", F.struct("order", "row", "start", "text"))
-    groups = (split_groups(cut.select("anchor", "circular", "row", "item"), "anchor", "row", sizes, BLOCK_SPANS)
-              .groupBy("anchor", "part").agg(F.collect_list("item").alias("spans"), F.max("circular").alias("circular"))
-              .where((F.size("spans") > 1) | F.col("circular")))
+    groups = (split_groups(cut.select("anchor", "item"), "anchor", "item", sizes, BLOCK_SPANS)
+              .groupBy("anchor", "part").agg(F.collect_list("item").alias("spans")).where(F.size("spans") > 1))
     parts = groups.select("spans").mapInArrow(_compare, "row long, start long, end long")
     return whole.withColumn("start", F.col("start").cast("long")).unionByName(parts)
 
@@ -315,8 +333,8 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
     before = F.lag("content").over(group.orderBy("content", "order", "row", "start"))
     spans = freeze(
         found.withColumn("again", F.col("seen") | F.coalesce(before == F.col("content"), F.lit(False)))
-        .withColumn("mixed", F.col("circular") | (F.min("content").over(group) != F.max("content").over(group)))
-        .where("again or mixed").select("order", "row", "start", "more", "again", "anchor", "circular"), "repeat-spans")
+        .withColumn("mixed", F.min("content").over(group) != F.max("content").over(group))
+        .where("again or mixed").select("order", "row", "start", "more", "again", "anchor"), "repeat-spans")
 
     ranges = freeze(_seen_ranges(docs.select(row.alias("row"), text.alias("text")), spans)
                     .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeated-ranges", arrow_rows=200)
