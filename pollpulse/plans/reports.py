@@ -99,7 +99,7 @@ def write_hour_report(lines: DataFrame, path: str) -> None:
 
 def write_sentiment_report(lines: DataFrame, path: str) -> None:
     """One section per account, headed by the account, lines in class order."""
-    heading = F.concat(F.lit("Account "), F.col("account_id").cast("string"), F.lit(" Semantic Analysis"))
+    heading = F.concat(F.lit("Account "), F.col("account_id").cast("string"), F.lit(" engagement by sentiment"))
     write_text_report(lines, path, order=["sentiment"], heading=heading, section=["account_id"])
 
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollpulse.session import work_dir
 from pollpulse.sources.tables import POLLS_SCHEMA
 
 #: Header names of post exports and the column each binds to.
@@ -114,32 +115,32 @@ def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quara
     ``quarantine_path`` with the offending field and left out of the result; with
     ``on_reject="fail"`` the first such record fails the job.
     """
+    if on_reject not in ("quarantine", "fail"):
+        raise ValueError(f"on_reject must be 'quarantine' or 'fail', not {on_reject!r}")
+    if on_reject == "quarantine" and not quarantine_path:
+        raise ValueError("quarantine_path is required when rejected records are quarantined")
     raw = read_csv_text(spark, paths, multiline=multiline)
     fav, rt = _empty_as_null(raw["Favorites"]), _empty_as_null(raw["Retweets"])
     fav_n, rt_n = (F.when(c.rlike(FORMATS["bigint"]), c.try_cast("long")) for c in (fav, rt))
-    bad_field = (F.when(fav_n.isNull(), F.lit("Favorites")).when(rt_n.isNull(), F.lit("Retweets")))
-    flagged = raw.withColumns({"_field": bad_field, "_fav": fav_n, "_rt": rt_n})
+    field = F.when(fav_n.isNull(), F.lit("Favorites")).when(rt_n.isNull(), F.lit("Retweets"))
+    empty = F.when(fav_n.isNull(), fav.isNull()).otherwise(rt.isNull())
+    flagged = raw.withColumns({"offending_field": field, "problem": F.when(empty, "empty").otherwise("not_an_integer"),
+                               "_fav": fav_n, "_rt": rt_n})
+    rejected = F.col("offending_field").isNotNull()
     if on_reject == "fail":
-        flagged = flagged.withColumn("_field", F.when(
-            F.col("_field").isNotNull(),
-            F.raise_error(F.concat(F.lit("empty or malformed "), F.col("_field"), F.lit(" count")))))
-    elif on_reject == "quarantine":
-        if not quarantine_path:
-            raise ValueError("quarantine_path is required when rejected records are quarantined")
-        (flagged.where(F.col("_field").isNotNull())
-                .select(*[raw[f"`{c}`"].alias(c) for c in raw.columns],
-                        F.col("_field").alias("offending_field"),
-                        F.when(F.col("_field") == "Favorites",
-                               F.when(fav.isNull(), "empty").otherwise("not_an_integer"))
-                         .otherwise(F.when(rt.isNull(), "empty").otherwise("not_an_integer")).alias("problem"))
-                .write.mode("errorifexists").parquet(quarantine_path))
+        flagged = flagged.withColumn("offending_field", F.when(
+            rejected, F.raise_error(F.concat(F.lit("empty or malformed "), F.col("offending_field"), F.lit(" count")))))
     else:
-        raise ValueError(f"on_reject must be 'quarantine' or 'fail', not {on_reject!r}")
-    good = flagged.where(F.col("_field").isNull())
+        # The files are parsed once; the quarantine and the result both read the parsed table.
+        parsed = work_dir(spark, "parsed-posts")
+        flagged.write.parquet(parsed)
+        flagged = spark.read.schema(flagged.schema).parquet(parsed)
+        flagged.where(rejected).drop("_fav", "_rt").write.mode("errorifexists").parquet(quarantine_path)
+    good = flagged.where(~rejected)
     return good.select(
-        _optional(raw, "Tweet ID").alias("post_id"),
-        _optional(raw, "Text").alias("text"),
-        strict_cast(_empty_as_null(raw["Date"]), "timestamp_ntz", "Date").alias("posted_at"),
+        _optional(good, "Tweet ID").alias("post_id"),
+        _optional(good, "Text").alias("text"),
+        strict_cast(_empty_as_null(good["Date"]), "timestamp_ntz", "Date").alias("posted_at"),
         F.col("_fav").alias("favorites"), F.col("_rt").alias("retweets"))
 
 
