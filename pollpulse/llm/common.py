@@ -34,7 +34,7 @@ def freeze(df: DataFrame, name: str, *, arrow_rows: int | None = None) -> DataFr
     for key, value in wanted.items():
         spark.conf.set(key, value)
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     finally:
         for key, value in before.items():
             if value is None:
@@ -44,6 +44,15 @@ def freeze(df: DataFrame, name: str, *, arrow_rows: int | None = None) -> DataFr
     return spark.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """A stored copy of ``df`` with each row as a struct ``doc`` and its number ``row``, in their order.
+
+    ``monotonically_increasing_id`` depends on how a table is split, which can change from one read to
+    the next. The stored numbers do not, so results can be joined back on them.
+    """
+    return freeze(df.select(F.struct(*df.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, also where lambdas use it."""
     return F.transform(F.array(value), body)[0]

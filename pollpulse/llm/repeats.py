@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollpulse.llm.common import freeze, split_groups
+from pollpulse.llm.common import freeze, number_rows, split_groups
 
 #: Bytes of the shortest repeat that is removed, and of the grams that anchor it.
 LENGTH, GRAM = 100, 32
@@ -321,14 +321,13 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
     ranges and ``kept`` the other bytes. With ``whole_characters`` a character at the edge of a run
     stays if only a part of it repeats, so that ``kept`` is valid UTF-8.
 
-    ``docs`` is read several times and must be a stored table. Documents with equal ids are ordered
-    as they are stored, those with null ids come last. Null texts count as empty ones; texts shorter
+    Documents with equal ids are ordered as they are stored, those with null ids come last. Null texts count as empty ones; texts shorter
     than ``LENGTH`` bytes stay whole. A column that is already called ``repeats`` is replaced.
     """
-    order = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    row, text = F.monotonically_increasing_id(), F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    found = docs.select(order.alias("order"), row.alias("row"), text.alias("text")).mapInArrow(
-        _find_spans, SPANS)
+    stored, doc = number_rows(docs), F.col("doc")
+    order = F.coalesce(doc[id_col].cast("long"), F.lit(2**63 - 1))
+    text = F.coalesce(doc[text_col], F.lit("")).cast("binary")
+    found = stored.select(order.alias("order"), "row", text.alias("text")).mapInArrow(_find_spans, SPANS)
     group = Window.partitionBy("anchor")
     before = F.lag("content").over(group.orderBy("content", "order", "row", "start"))
     spans = freeze(
@@ -336,7 +335,7 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
         .withColumn("mixed", F.min("content").over(group) != F.max("content").over(group))
         .where("again or mixed").select("order", "row", "start", "more", "again", "anchor"), "repeat-spans")
 
-    ranges = freeze(_seen_ranges(docs.select(row.alias("row"), text.alias("text")), spans)
+    ranges = freeze(_seen_ranges(stored.select("row", text.alias("text")), spans)
                     .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeated-ranges", arrow_rows=200)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,6 +356,5 @@ def remove_repeats(docs: DataFrame, *, whole_characters: bool = True, id_col: st
     columns = [c for c in docs.columns if c not in ("repeats", text_col)]
     result_type = T.StructType.fromDDL("repeats struct<n_bytes:long,kept:binary,runs:array<struct<start:long,end:long>>>")
     schema = T.StructType([*[docs.schema[c] for c in columns], *result_type])
-    ready = (docs.select(F.struct(*columns).alias("doc"), row.alias("row"), F.col(text_col).alias("text")).join(ranges, "row", "left")
-             .select("doc.*", "ranges", "text"))
+    ready = stored.join(ranges, "row", "left").select(*[doc[c].alias(c) for c in columns], "ranges", doc[text_col].alias("text"))
     return ready.mapInArrow(remove, schema)

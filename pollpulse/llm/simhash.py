@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollpulse.llm.common import freeze, split_groups
+from pollpulse.llm.common import freeze, number_rows, split_groups
 from pollpulse.llm.components import connected_components
 
 SHINGLE_WORDS, SEED = 4, 42
@@ -81,19 +81,22 @@ def joining_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarra
                 rest = rest[~near]
 
 
-def find_near_duplicates(docs: DataFrame, *, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_near_duplicates(docs: DataFrame, *, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text",
+                         row_col: str | None = None) -> DataFrame:
     """One row per document: ``id_col``, ``row``, ``fingerprint`` (long), ``component_id`` and ``kept``.
 
     Documents whose fingerprints differ in at most ``max_bits`` (up to 4) bits are linked;
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks one document of each
-    component: the first stored with that id. ``row`` is the document's ``monotonically_increasing_id``.
+    component: the first stored with that id. ``row`` is the document's number, taken from ``row_col``
+    or else counted in this read of ``docs``, so that only a given one can be joined back.
     A null text counts as an empty one, and all texts without words share one fingerprint. Null ids
     come last: a component has one only if all its ids are null. Other columns are not read.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("the postings find pairs of up to 4 differing bits")
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("row", T.LongType()), T.StructField("fingerprint", T.LongType())])
-    prints = freeze(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("binary").alias("text"))
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    prints = freeze(docs.select(F.col(id_col).alias("id"), row.alias("row"), F.col(text_col).cast("binary").alias("text"))
                     .mapInArrow(_fingerprints, schema), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "row")).alias("first")
     distinct = freeze(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
@@ -120,10 +123,8 @@ def find_near_duplicates(docs: DataFrame, *, max_bits: int = MAX_BITS, id_col: s
 
 
 def drop_near_duplicates(docs: DataFrame, *, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component that :func:`find_near_duplicates` finds.
-
-    ``docs`` is read twice and must be a stored table, so that its rows are numbered alike.
-    """
-    kept = find_near_duplicates(docs, max_bits=max_bits, id_col=id_col, text_col=text_col).where("kept").select("row")
-    return (docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
-            .join(kept, "row", "left_semi").select("doc.*"))
+    """``docs`` with one document of each component that :func:`find_near_duplicates` finds."""
+    stored = number_rows(docs)
+    texts = stored.select("row", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"))
+    kept = find_near_duplicates(texts, max_bits=max_bits, id_col="id", text_col="text", row_col="row").where("kept").select("row")
+    return stored.join(kept, "row", "left_semi").select("doc.*")
