@@ -37,7 +37,8 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, *, id_col: str = "doc_id", te
     in_part = Window.partitionBy("part").orderBy("row")
     start = F.col("bytes_before") + F.sum("size").over(in_part) - F.col("size")
     placed = (sizes.join(offsets, "part")
-              .withColumn("shard", F.floor(start.cast("decimal(30,0)") * n_shards / F.col("total")).cast("int"))
+              # Integer division, as a decimal quotient is rounded and could name a shard too high.
+              .withColumn("shard", F.call_function("div", start.cast("decimal(30,0)") * n_shards, F.col("total")).cast("int"))
               .withColumn("position", F.col("rows_before") + F.row_number().over(in_part) - 1))
     first = placed.groupBy("shard").agg(F.min("position").alias("first"))  # one row per shard
     return (placed.join(F.broadcast(first), "shard")
