@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,19 @@ def words_of(text: Column, separators: str = WHITE_SPACE) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
+def text_blocks(texts: Iterable[pa.StringScalar], chars: int) -> Iterator[list[str]]:
+    """The texts of an Arrow column, null ones as empty, in lists that end once they hold ``chars`` characters."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text.as_py() or "")
+        size += len(block[-1])
+        if size >= chars:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def split_groups(rows: DataFrame, key: str, item: str, sizes: DataFrame, block: int, *, keep_blocks: bool = False) -> DataFrame:
     """``rows`` with a column ``part`` so that any two rows of one ``key`` meet in at least one
     (``key``, ``part``), and none of these holds much more than ``2 * block`` rows.

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollpulse.llm import licenses, line_quality, merge_replay, packing, repeats, sharding, simhash, token_counts, url_rules, vectors
+from pollpulse.llm import best_fit, fill_in_middle, licenses, line_quality, merge_replay, packing, repeats, sharding, simhash, token_counts, url_rules, vectors
 from pollpulse.llm.common import read_corpus
 
 END_OF_TEXT = {"<|endoftext|>": 50_256}
@@ -93,3 +93,16 @@ def repeated_bytes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     cleaned = repeats.remove_repeats(read_corpus(spark, corpus_dir, "documents").select("doc_id", "text"), whole_characters=False)
     return cleaned.select("doc_id", "repeats.n_bytes", (F.col("repeats.n_bytes") - F.octet_length("repeats.kept")).alias("n_removed"),
                           F.size("repeats.runs").cast("long").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document rearranged for fill-in-the-middle training, and the digest of
+    the text restored from it."""
+    restored = fill_in_middle.restore_documents(fill_in_middle.arrange_documents(read_corpus(spark, corpus_dir, "documents")))
+    return restored.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def fewest_sequences(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in as few sequences of 4096 tokens as possible, cutting only longer documents."""
+    pieces = best_fit.pack_best_fit(read_corpus(spark, corpus_dir, "documents"), _vocabulary("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pollpulse.llm.common import text_blocks
+
 #: Entries of the broadcast table. It decides how often workers encode, never a count.
 TABLE_SIZE = 8_192
 
@@ -38,7 +40,8 @@ def _model(proto: bytes):
 
 def parts_of(text: str) -> list[str]:
     """The text cut before every run of spaces, without the first space of each run. (The model
-    puts a space before the text itself.)"""
+    puts a space before the text itself, and writes spaces as U+2581, so that sign counts as one.)"""
+    text = text.replace("\u2581", " ")
     if not text:
         return []
     if "  " in text or text[0] == " ":
@@ -51,25 +54,13 @@ def _lengths(model, parts: list[str]) -> Iterator[tuple[str, int]]:
     return zip(parts, (len(ids) or 1 for ids in model.encode(parts, num_threads=1)), strict=True)
 
 
-def _blocks(texts: list[str | None]) -> Iterator[list[str]]:
-    block, size = [], 0
-    for text in texts:
-        block.append(text or "")
-        size += len(block[-1])
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def frequent_parts(docs: DataFrame, *, text_col: str = "text", size: int = TABLE_SIZE) -> list[str]:
     """The ``size`` most frequent parts of the corpus. All texts are counted; each task passes on
     its own ``2 * size`` most frequent parts, so what is gathered has a fixed bound per task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
-            for block in _blocks(batch.column(0).to_pylist()):
+            for block in text_blocks(batch.column(0), BLOCK_CHARS):
                 for text in block:
                     seen.update(parts_of(text))
                 if len(seen) > 8 * size:
@@ -102,7 +93,7 @@ def count_tokens(docs: DataFrame, model_path: str, *, id_col: str = "doc_id", te
         model, known = _model(proto), dict(frequent)
         for batch in batches:
             counts: list[int] = []
-            for block in _blocks(batch.column(1).to_pylist()):
+            for block in text_blocks(batch.column(1), BLOCK_CHARS):
                 parts = [parts_of(text) for text in block]
                 missing = list({part for some in parts for part in some if part not in known})
                 known.update(_lengths(model, missing))
