@@ -93,9 +93,9 @@ def scan_licenses(docs: DataFrame, *, phrases: dict[str, str] = PHRASES, notices
                       F.min("pos").alias("start"), F.max("pos").alias("end"))
                  .where(F.col("template").isNull() | ~F.col("exact") | (F.col("votes") == F.col("n_grams"))))
 
-    along = Window.partitionBy("row", "template").orderBy("start", "diagonal")
-    apart = (F.col("exact") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > MAX_SHIFT)
-             | (F.col("start") - F.lag("end").over(along) > MAX_SHIFT + GRAM))
+    # Copies of a notice lie a notice's length apart at least, edits within one only a few diagonals.
+    along = Window.partitionBy("row", "template").orderBy("diagonal")
+    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT)
     spans = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("apart").over(along))
              .groupBy("row", "template", "span")
