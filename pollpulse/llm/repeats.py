@@ -124,8 +124,9 @@ def spans_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     factor[0] = 1
     powers = np.cumprod(factor)
     sums = np.append(np.uint64(0), np.cumsum(grams * powers))
-    # Scaling by the power of a fixed later position makes equal contents hash alike wherever they stand.
-    content = (sums[last + width] - sums[first]) * powers[len(powers) - 1 - first]
+    # Dividing by the power of the first position makes equal contents hash alike wherever they stand.
+    factor[1:] = pow(int(_FACTORS[6]), -1, 2**64)
+    content = (sums[last + width] - sums[first]) * np.cumprod(factor)[first]
     return np.searchsorted(bounds, first, side="right") - 1, first, last, lowest[first], _mix(content), known
 
 
