@@ -98,7 +98,7 @@ class CoverTree:
         """Least and greatest inner product below nodes whose centres have these ``scores``."""
         total = square + self.norm
         distance, radius = np.sqrt(np.maximum(total - 2 * scores, 0)), self.radius[nodes]
-        slack = 1e-9 * total + 1e-3  # far above the rounding of distances, below the step between scores
+        slack = 1e-6 * total  # above what rounding does to a distance close to zero
         return (total - (distance + radius) ** 2) / 2 - slack, (total - np.maximum(distance - radius, 0) ** 2) / 2 + slack
 
 
