@@ -512,31 +512,57 @@ def approx_median_approval_monthly(spark: SparkSession, tables_dir: str,
                       F.percentile_approx("approve_percent", 0.5, accuracy).alias("median_approve")))
 
 
-def approval_forecast(spark: SparkSession, tables_dir: str, half_life_months: float = 12.0) -> DataFrame:
-    """Forecast next month's mean approval per subject from its whole poll history.
+def _polled_months(polls: DataFrame) -> DataFrame:
+    """Mean approve per subject and end-date month over the rows that have one, as ``approve``."""
+    return (polls.where(F.col("approve_percent").isNotNull()).groupBy("subject_id", month_of("end_date").alias("month"))
+                 .agg(F.avg("approve_percent").alias("approve")))
+
 
-    The monthly means are fitted with a least squares line over the month index, in which a month
-    counts half as much as one ``half_life_months`` later; the forecast is the line's value one month
-    after the last polled month. With a single month the forecast is that month's mean.
+def _with_forecasts(monthly: DataFrame, half_life_months: float) -> DataFrame:
+    """``monthly`` with a forecast for each of its months from the subject's earlier months alone: their number
+    ``n_months``, the latest of them (``last_month``, ``last_approve``), ``forecast_approve`` and ``trend_per_month``.
+
+    Earlier months are fitted with a least squares line in which a month counts half as much as one
+    ``half_life_months`` later. Running sums hold all that the fits need, so one pass gives every month its own.
     """
     first_day = F.to_date(F.concat("month", F.lit("-01")))
-    monthly = (monthly_approval_of(_polls(spark, tables_dir))
-               .withColumn("_idx", (F.year(first_day) * 12 + F.month(first_day)).cast("double")))
-    last = monthly.groupBy("subject_id").agg(F.max("_idx").alias("_last"))  # one row per subject
-    x, y, w = F.col("_x"), F.col("avg_approve"), F.col("_w")
-    sums = (monthly.join(last, "subject_id").withColumn("_x", F.col("_idx") - F.col("_last"))
-            .withColumn("_w", F.pow(F.lit(0.5), -x / half_life_months))
-            .groupBy("subject_id")
-            .agg(F.count(F.lit(1)).alias("n_months"), F.max_by("month", "_idx").alias("last_month"),
-                 F.max_by("avg_approve", "_idx").alias("last_avg_approve"), F.sum(w).alias("_sw"), F.sum(w * x).alias("_sx"),
-                 F.sum(w * y).alias("_sy"), F.sum(w * x * x).alias("_sxx"), F.sum(w * x * y).alias("_sxy")))
+    in_order = Window.partitionBy("subject_id").orderBy("month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    index = F.year(first_day) * 12 + F.month(first_day)
+    # Only the ratio of weights matters, so they can grow from a subject's first month on.
+    rows = (monthly.withColumn("_i", index).withColumn("_x", (F.col("_i") - F.first("_i").over(in_order)).cast("double"))
+            .withColumn("_w", F.pow(F.lit(2.0), F.col("_x") / half_life_months)))
+    x, y, w = F.col("_x"), F.col("approve"), F.col("_w")
+    sums = {"_sw": w, "_sx": w * x, "_sy": w * y, "_sxx": w * x * x, "_sxy": w * x * y}
+    rows = rows.withColumns({name: F.sum(term).over(earlier) for name, term in sums.items()} | {
+        "n_months": F.count("month").over(earlier), "last_month": F.lag("month").over(in_order), "last_approve": F.lag("approve").over(in_order)})
     spread = F.col("_sw") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when(F.col("n_months") > 1, (F.col("_sw") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / spread).otherwise(F.lit(0.0))
-    forecast_month = F.date_format(F.add_months(F.to_date(F.concat("last_month", F.lit("-01"))), 1), "yyyy-MM")
-    return sums.withColumn("trend_per_month", slope).select(
-        "subject_id", "last_month", forecast_month.alias("forecast_month"), "n_months", "last_avg_approve",
-        ((F.col("_sy") - F.col("trend_per_month") * F.col("_sx")) / F.col("_sw") + F.col("trend_per_month")).alias("forecast_approve"),
-        "trend_per_month")
+    line = (F.col("_sy") - F.col("trend_per_month") * F.col("_sx")) / F.col("_sw") + F.col("trend_per_month") * x
+    return (rows.withColumn("trend_per_month", slope).where("n_months > 0")
+            .withColumn("forecast_approve", F.greatest(F.lit(0.0), F.least(F.lit(100.0), line)))
+            .drop("_i", "_x", "_w", *sums))
+
+
+def approval_forecast(spark: SparkSession, tables_dir: str, half_life_months: float = 12.0) -> DataFrame:
+    """Forecast next month's mean approval per subject from its whole poll history.
+
+    The forecast is the value of the line through the monthly means (see :func:`_with_forecasts`) one month after
+    the last polled month, within 0 to 100. With a single month it is that month's mean.
+    """
+    monthly = _polled_months(_polls(spark, tables_dir))
+    following = F.date_format(F.add_months(F.to_date(F.concat(F.max("month"), F.lit("-01"))), 1), "yyyy-MM")
+    ahead = monthly.groupBy("subject_id").agg(following.alias("month")).withColumn("approve", F.lit(None).cast("double"))
+    forecasts = _with_forecasts(monthly.unionByName(ahead), half_life_months).where(F.col("approve").isNull())
+    return forecasts.select("subject_id", "last_month", F.col("month").alias("forecast_month"), "n_months",
+                            F.col("last_approve").alias("last_avg_approve"), "forecast_approve", "trend_per_month")
+
+
+def approval_forecast_backtest(spark: SparkSession, tables_dir: str, half_life_months: float = 12.0) -> DataFrame:
+    """What :func:`approval_forecast` would have said about every polled month but a subject's first, from the months
+    before it, beside what the polls then said and what they had said last."""
+    forecasts = _with_forecasts(_polled_months(_polls(spark, tables_dir)), half_life_months)
+    return forecasts.select("subject_id", "month", F.col("approve").alias("actual_approve"), F.col("last_approve").alias("previous_approve"), "forecast_approve")
 
 
 # --- versions and revisions --------------------------------------------------------------

@@ -12,9 +12,8 @@ from pollpulse.streaming import jobs
 
 def test_forecast_matches_a_direct_least_squares_fit(spark, sf001):
     got = {r.subject_id: r for r in approval_forecast(spark, sf001).collect()}
-    rows = read_table(spark, sf001, "polls").select(
-        "subject_id", F.date_format("end_date", "yyyy-MM").alias("m"),
-        F.coalesce("approve_percent", F.lit(0.0)).alias("a")).collect()
+    rows = read_table(spark, sf001, "polls").where("approve_percent IS NOT NULL").select(
+        "subject_id", F.date_format("end_date", "yyyy-MM").alias("m"), F.col("approve_percent").alias("a")).collect()
     by_subject = {}
     for r in rows:
         by_subject.setdefault(r.subject_id, {}).setdefault(r.m, []).append(r.a)
