@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pollpulse.plans import batch, classifier, compare, polls, posts, reports, sentiment, storage
+from pollpulse.plans import batch, classifier, compare, levels, office, polls, posts, reports, sentiment, storage, topics
 
-MODULES = (polls, posts, sentiment, compare, reports, storage, classifier, batch)
+MODULES = (polls, posts, sentiment, compare, reports, storage, classifier, batch, levels, office, topics)
 
 
 def analyses() -> dict[str, object]:

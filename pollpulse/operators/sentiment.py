@@ -133,6 +133,29 @@ def score_posts(df: DataFrame, lexicon: DataFrame | WordSets, *, text_col: str =
     return scored.withColumn("sentiment", classify(neg, pos) if swap_polarity else classify(pos, neg))
 
 
+def score_phrases(df: DataFrame, lexicon: DataFrame, keys: list[str], *, text_col: str = "text") -> DataFrame:
+    """Hits and class per distinct ``keys``, for a ``lexicon`` whose entries may hold several words.
+
+    An entry is found where all its tokens follow one another; single words count as in :func:`score_posts`, also inside
+    a phrase. Rows with equal keys must be copies. Every run of tokens as long as some entry is looked up as one term, so a
+    post meets only the entries that it holds, however many begin with the same word, and only hits are exchanged.
+    """
+    entries = lexicon_entries(lexicon)
+    lengths = [r.n for r in entries.select(F.size(F.split("word", " ", -1)).alias("n")).distinct().collect()]  # a few small numbers
+    tokens = F.col("_pp_tokens")
+
+    def runs(n: int) -> Column:
+        starts = F.when(F.size(tokens) >= n, F.sequence(F.lit(1), F.size(tokens) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
+
+    # The leading null stands for the post itself, so that one without hits keeps its row.
+    terms = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.concat(F.array().cast("array<string>"), *map(runs, sorted(lengths)))))
+    found = (df.select(*keys, tokens_of(text_col).alias("_pp_tokens")).select(*keys, F.explode(terms).alias("word"))
+             .join(entries, "word", "left").where(F.col("word").isNull() | F.col("polarity").isNotNull()).distinct())
+    hits = found.groupBy(*keys).agg(F.count_if(F.col("polarity") == 1).alias("positive_hits"), F.count_if(F.col("polarity") == -1).alias("negative_hits"))
+    return hits.withColumn("sentiment", classify(F.col("positive_hits"), F.col("negative_hits")))
+
+
 def sentiment_label(sentiment: Column) -> Column:
     """'Positive', 'Negative' or 'Neutral' for 1, -1 or 0."""
     return (F.when(sentiment == 1, F.lit("Positive"))

@@ -418,3 +418,26 @@ def validate_posts(spark: SparkSession, tables_dir: str, output_dir: str | None
     clean, quarantine = split_and_write(flagged, f"{out}/validated")
     return (clean.select("post_id", "collected_at", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
                  .unionByName(quarantine.select("post_id", "collected_at", F.lit(False).alias("valid"), "reason")))
+
+
+def repost_engagement_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, mean likes of reposts (text beginning with 'RT ') against those of original posts, each post counted
+    once from its latest collection; posts without a like count there are left out."""
+    repost = F.coalesce(F.startswith("text", F.lit("RT ")), F.lit(False)).alias("repost")
+    posts = latest.latest_post_columns(_posts(spark, tables_dir), ["account_id", "favorites", repost]).where(F.col("favorites").isNotNull())
+    is_repost = F.col("repost")
+    sides = posts.groupBy("account_id").agg(
+        F.count_if(is_repost).alias("n_reposts"), F.count_if(~is_repost).alias("n_originals"),
+        F.avg(F.when(is_repost, F.col("favorites"))).alias("avg_repost_favorites"), F.avg(F.when(~is_repost, F.col("favorites"))).alias("avg_original_favorites"))
+    return sides.withColumn("gap", F.col("avg_repost_favorites") - F.col("avg_original_favorites"))
+
+
+REPOST_ENGAGEMENT_GAP_SQL = """
+WITH p AS (SELECT DISTINCT post_id, account_id, favorites, coalesce(text, '') LIKE 'RT %' AS repost
+           FROM (SELECT *, rank() OVER (PARTITION BY post_id ORDER BY collected_at DESC) AS r FROM posts)
+           WHERE r = 1 AND favorites IS NOT NULL)
+SELECT account_id, count(*) FILTER (repost) AS n_reposts, count(*) FILTER (NOT repost) AS n_originals,
+       avg(favorites) FILTER (repost) AS avg_repost_favorites, avg(favorites) FILTER (NOT repost) AS avg_original_favorites,
+       avg(favorites) FILTER (repost) - avg(favorites) FILTER (NOT repost) AS gap
+FROM p GROUP BY 1
+"""

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from pollpulse.functions.dates import hour_of, month_of
 from pollpulse.functions.numbers import half_up_cents
+from pollpulse.functions.text import non_empty_tokens_of
 from pollpulse.operators import latest
 from pollpulse.operators import sentiment as scoring
+from pollpulse.operators.joins import join_small
 from pollpulse.operators.sentiment import (
-    WordSets, classify, lexicon_entries, load_word_sets, score_posts, sql_string,
+    WordSets, classify, lexicon_entries, load_word_sets, score_phrases, score_posts, sql_string,
 )
 from pollpulse.operators.staging import accepted, missing_counts, missing_reason, rejected, stage_scored_posts
 from pollpulse.session import table_path, work_dir
@@ -83,6 +85,29 @@ def post_sentiment(spark: SparkSession, tables_dir: str,
     return scored.select("post_id", "collected_at", "positive_hits", "negative_hits", "sentiment").distinct()
 
 
+def post_phrase_sentiment_of(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """:func:`post_sentiment` for an opinion list that also holds phrases of several words."""
+    return score_phrases(posts, lexicon, ["post_id", "collected_at"])
+
+
+def word_like_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word, how the likes of posts with it compare with their accounts' usual likes: ``n_posts``, ``n_accounts``
+    and ``lift``, the mean of each post's likes over its account's mean.
+
+    Posts are reduced to likes and distinct words before the de-duplicating exchange. Likes are made relative before they
+    are spread over words, and counted per word and account first, so neither a busy account nor a common word fills a task.
+    """
+    posts = latest.latest_post_columns(_posts(spark, tables_dir), [
+        "account_id", F.col("favorites").alias("likes"), F.array_distinct(non_empty_tokens_of("text")).alias("words")])
+    path = work_dir(spark, "post-words")  # read for the accounts' means and for the words
+    posts.where(F.col("likes").isNotNull()).write.parquet(path)
+    posts = spark.read.parquet(path)
+    usual = posts.groupBy("account_id").agg(F.avg("likes").alias("usual")).where("usual > 0")
+    relative = join_small(posts, usual, ["account_id"]).select("account_id", (F.col("likes") / F.col("usual")).alias("relative"), F.explode("words").alias("word"))
+    return (relative.groupBy("word", "account_id").agg(F.count(F.lit(1)).alias("n"), F.sum("relative").alias("total"))
+            .groupBy("word").agg(F.sum("n").alias("n_posts"), F.count(F.lit(1)).alias("n_accounts"), (F.sum("total") / F.sum("n")).alias("lift")))
+
+
 #: Lexicon hits in SQL: distinct tokens of the lower-cased text split at single spaces that
 #: equal a stored entry of the polarity. Used by every SQL statement of a sentiment result below.
 _SCORED_CTE = """pos AS (SELECT DISTINCT word FROM opinion_words WHERE polarity = 1),

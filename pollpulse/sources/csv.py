@@ -71,14 +71,16 @@ def read_polls_csv(spark: SparkSession, paths: str | Sequence[str], *, subject_i
     With ``subject_id`` the exports are taken to be about that subject and may lack the id columns
     and the time of publication, which are then null."""
     raw = read_csv_text(spark, paths, multiline=multiline)
+    return typed_polls(raw if subject_id is None else raw.withColumn("subject_id", F.lit(subject_id).cast("string")), may_lack_ids=subject_id is not None)
 
+
+def typed_polls(raw: DataFrame, *, may_lack_ids: bool = True) -> DataFrame:
+    """The typed poll table from text columns named like its own; absent id columns are null if they ``may_lack``."""
     def column(name: str, kind: str) -> Column:
-        if subject_id is not None and name == "subject_id":
-            return F.lit(subject_id).cast("long")
-        if subject_id is not None and name in ID_COLUMNS and name not in raw.columns:
+        if may_lack_ids and name in ID_COLUMNS and name not in raw.columns:
             return F.lit(None).cast(kind)
-        text = _empty_as_null(raw[name])
-        return text if kind == "string" else strict_cast(text, kind, name)
+        text = raw[name].cast("string")
+        return _empty_as_null(text) if kind == "string" else strict_cast(_empty_as_null(text), kind, name)
 
     return raw.select(*[column(f.name, f.dataType.simpleString()).alias(f.name) for f in POLLS_SCHEMA.fields])
 
@@ -119,7 +121,13 @@ def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quara
         raise ValueError(f"on_reject must be 'quarantine' or 'fail', not {on_reject!r}")
     if on_reject == "quarantine" and not quarantine_path:
         raise ValueError("quarantine_path is required when rejected records are quarantined")
-    raw = read_csv_text(spark, paths, multiline=multiline)
+    return strict_posts(read_csv_text(spark, paths, multiline=multiline), quarantine_path, on_reject=on_reject)
+
+
+def strict_posts(raw: DataFrame, quarantine_path: str | None, *, on_reject: str = "quarantine", keep: Sequence[str] = (),
+                 keep_rejected: bool = False) -> DataFrame:
+    """Typed posts from text columns named by :data:`POST_HEADERS`, after the columns ``keep``. With ``keep_rejected`` quarantined
+    records stay in the result, without their counts."""
     fav, rt = _empty_as_null(raw["Favorites"]), _empty_as_null(raw["Retweets"])
     fav_n, rt_n = (F.when(c.rlike(FORMATS["bigint"]), c.try_cast("long")) for c in (fav, rt))
     field = F.when(fav_n.isNull(), F.lit("Favorites")).when(rt_n.isNull(), F.lit("Retweets"))
@@ -132,16 +140,18 @@ def read_posts_csv_strict(spark: SparkSession, paths: str | Sequence[str], quara
             rejected, F.raise_error(F.concat(F.lit("empty or malformed "), F.col("offending_field"), F.lit(" count")))))
     else:
         # The files are parsed once; the quarantine and the result both read the parsed table.
-        parsed = work_dir(spark, "parsed-posts")
+        spark, parsed = raw.sparkSession, work_dir(raw.sparkSession, "parsed-posts")
         flagged.write.parquet(parsed)
         flagged = spark.read.schema(flagged.schema).parquet(parsed)
         flagged.where(rejected).drop("_fav", "_rt").write.mode("errorifexists").parquet(quarantine_path)
-    good = flagged.where(~rejected)
+    good = flagged if keep_rejected else flagged.where(~rejected)
+    counts = [F.when(F.col("offending_field").isNull(), F.col(c)) if keep_rejected else F.col(c) for c in ("_fav", "_rt")]
     return good.select(
+        *keep,
         _optional(good, "Tweet ID").alias("post_id"),
         _optional(good, "Text").alias("text"),
         strict_cast(_empty_as_null(good["Date"]), "timestamp_ntz", "Date").alias("posted_at"),
-        F.col("_fav").alias("favorites"), F.col("_rt").alias("retweets"))
+        counts[0].alias("favorites"), counts[1].alias("retweets"))
 
 
 def write_csv(df: DataFrame, path: str, *, header: bool = True) -> None:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("subjects", "accounts", "posts", "polls", "opinion_words")
+TABLES = ("subjects", "accounts", "posts", "polls", "archive_polls", "opinion_words")
 
 
 def duck_over(tables_dir):
