@@ -15,10 +15,11 @@ counts per task, so no length is gathered in one task, however common it is.
 
 from __future__ import annotations
 
-import os
+import re
+import struct
 from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,38 +41,68 @@ BLOCK_CHARS = 2_000_000
 RANK_BITS = 44
 
 
+class Cache(dict):
+    """Results of ``compute`` by text. Long texts are not kept, and all go when there are too many."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.compute(text)
+        if len(text) <= LONGEST_CACHED:
+            if len(self) >= CACHE_SIZE:
+                self.clear()
+            self[text] = result
+        return result
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of short words.
 
-    For tokenizers that drop white space and never join characters across it, so that a text's ids are
-    those of its space-separated words together.
+    For tokenizers that lower-case, drop white space, and never join characters across it, so that a text's
+    ids are those of its space-separated words together. Western words are also cut into runs of letters and
+    of other characters, which such a tokenizer keeps apart too, but for the apostrophe in "it's".
     """
 
+    RUNS = re.compile("[a-zªµºß-öø-ÿ]+|[^a-zªµºß-öø-ÿ]+")
+
     def __init__(self, spec: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(spec)
-        probe = "Don't stop, it's 5 o'clock"
-        if self.ids([probe])[0] != b"".join(self.ids(probe.split(" "))):
-            raise ValueError("this tokenizer encodes a word differently after a space")
-        self.known = {"": b""}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """:meth:`ids`, through the words that are known."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = [word for word in set(chain.from_iterable(split)) if word not in self.known]
-        self.known.update(zip(missing, self.ids(missing), strict=True))
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in missing:
-            if len(word) > LONGEST_CACHED:
-                del self.known[word]
-        if len(self.known) > CACHE_SIZE:
-            self.known = {"": b""}
-        return encoded
+        special = {token.content[0] for token in self.tokenizer.get_added_tokens_decoder().values()}
+        western = "".join(chr(i) for i in range(256) if chr(i) != "'" and chr(i) not in special)
+        self.is_western = re.compile(f"[{re.escape(western)}]*").fullmatch
+        self.words, self.runs = Cache(self._word), Cache(self._run)
+        for text in ("Don't stop, it's ÉTÉ5!", "stopping"):
+            if self.ids(text) != self.encode(text):
+                raise ValueError("this tokenizer does not keep words and runs of letters apart")
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _run(self, run: str) -> bytes:
+        if not (run.isascii() and run.isalpha()):
+            return self.ids(run)
+        tokens = self.tokenizer.model.tokenize(run)  # letters from a to z need no preparation before they are merged
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+    def _word(self, word: str) -> bytes:
+        if not self.is_western(word):
+            return self.ids(word)
+        return b"".join(map(self.runs.__getitem__, self.RUNS.findall(word.lower())))
+
+    def encode(self, text: str) -> bytes:
+        """:meth:`ids`, through the words and runs that are known."""
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> WordEncoder:
+    """The worker's encoder, which keeps what it learned from one task to the next."""
+    return WordEncoder(spec)
 
 
 def exact_fill(free: np.ndarray, gap: int) -> list[int]:
@@ -171,7 +202,7 @@ def pack_best_fit(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity
     schema = T.StructType([T.StructField("doc", docs.schema[id_col].dataType), *map(T.StructField, names[1:], kinds)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, task = WordEncoder(spec.value), Counter(), TaskContext.get().partitionId()
+        encoder, seen, task = _encoder(spec.value), Counter(), TaskContext.get().partitionId()
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             arrow = [key_type, pa.int32(), *[pa.int64()] * 4, pa.binary()]
@@ -183,7 +214,7 @@ def pack_best_fit(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity
             keys = iter(batch.column(0).to_pylist())
             for texts in text_blocks(batch.column(1), BLOCK_CHARS):
                 rows = []
-                for ids, key in zip(encoder.encode(texts), keys, strict=False):
+                for ids, key in zip(map(encoder.encode, texts), keys, strict=False):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[start:start + 4 * capacity]
