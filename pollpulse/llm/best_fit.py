@@ -239,6 +239,7 @@ def pack_best_fit(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity
         return pd.DataFrame({"sequence_id": sequence[run] + turn, "offset": offset[run] + copy * size[run]})
 
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # a row per task
-    before = per_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    # Stored, so that Spark sees its size and moves the pieces only where it is too large to broadcast.
+    before = freeze(per_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "earlier-pieces")
     placed = pieces.join(before, ["task", "length"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
     return placed.select(F.col("doc").alias(id_col), "piece", "start", "length", "place.sequence_id", "place.offset", "ids")
