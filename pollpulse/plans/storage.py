@@ -4,25 +4,27 @@
   of the archive folder, so a rerun replaces the archive's content without duplicating rows
   and without deleting what an earlier run wrote.
 * :func:`upsert_batches` applies batches of incoming rows, in order, to a table keyed by a
-  business key, keeping the latest row per key. Every batch has an id. The merged table is
-  published as a new committed version after every batch, with the id recorded as applied, so
-  rerunning a batch or restarting after a stop changes nothing, while new batches always count. Because "latest wins" is idempotent and
-  order-insensitive, re-applying a batch also gives the same table.
+  business key, keeping the latest row per key. Every batch has an id. The months that a batch
+  touches are published as a new committed version after it, with the id recorded as applied, so
+  rerunning a batch or restarting after a stop changes nothing, while new batches always count.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pollpulse.functions.dates import month_of
 from pollpulse.operators.latest import latest_by
 from pollpulse.session import work_dir
 from pollpulse.sources.tables import POLLS_SCHEMA, POSTS_SCHEMA, read_table
-from pollpulse.sources.versioned import VersionedTable
+from pollpulse.sources.versioned import MonthlyTable, VersionedTable
 
 ARCHIVE_SCHEMA = T.StructType(POSTS_SCHEMA.fields + [T.StructField("posted_date", T.DateType())])
 
@@ -58,25 +60,31 @@ def archive_posts_partitioned(spark: SparkSession, tables_dir: str, output_dir:
 
 
 def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame], target_dir: str, *,
-                   key: Sequence[str], order: Sequence[Column], schema: T.StructType) -> DataFrame:
-    """Apply ``batches`` (id to rows) in order to the versioned table at ``target_dir``; return the result.
+                   key: Sequence[str], order: Sequence[Column], date: str, schema: T.StructType) -> DataFrame:
+    """Apply ``batches`` (id to rows) in order to the table at ``target_dir``, which is kept by month of ``date``; return the result.
 
-    Give a batch the same id whenever it is sent, for example the name of its file: one that the
-    table has applied is skipped, in this call or any later one.
+    Only months that hold an incoming key, before or after the batch, are read in full and rewritten. Give a batch the same
+    id whenever it is sent, for example the name of its file: one that the table has applied is skipped, in this
+    call or any later one.
     """
-    table = VersionedTable(spark, target_dir, schema)
+    table, month = MonthlyTable(spark, target_dir, schema), F.coalesce(month_of(date), F.lit("none"))
     for batch_id, batch in batches.items():
-        if not table.is_applied(batch_id):
-            rows = batch.select(*[f.name for f in schema.fields])
-            table.publish(latest_by(table.read().unionByName(rows), key, order), batch_id)
+        if table.is_applied(batch_id):
+            continue
+        rows, stored = batch.select(*[f.name for f in schema.fields]), table.read().select(*key, date)
+        incoming = rows.select(*[F.col(k).alias(f"_in_{k}") for k in key])
+        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in key])
+        moved = stored.join(incoming, same_key, "left_semi")  # a key's date can change
+        touched = [r.month for r in rows.select(month.alias("month")).union(moved.select(month)).distinct().collect()]
+        table.replace(latest_by(table.read(touched).unionByName(rows), key, order), month, touched, batch_id)
     return table.read()
 
 
 def merge_posts(spark: SparkSession, batches: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     """Upsert post batches keyed by post_id, keeping each post's latest collection."""
-    return upsert_batches(spark, batches, target_dir, key=POST_KEY, order=post_order(), schema=POSTS_SCHEMA)
+    return upsert_batches(spark, batches, target_dir, key=POST_KEY, order=post_order(), date="posted_at", schema=POSTS_SCHEMA)
 
 
 def merge_polls(spark: SparkSession, batches: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     """Upsert poll batches keyed by (poll_id, survey_population), keeping the latest version."""
-    return upsert_batches(spark, batches, target_dir, key=POLL_KEY, order=poll_order(), schema=POLLS_SCHEMA)
+    return upsert_batches(spark, batches, target_dir, key=POLL_KEY, order=poll_order(), date="end_date", schema=POLLS_SCHEMA)

@@ -13,6 +13,7 @@ stores.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from typing import NamedTuple
 
@@ -138,6 +139,60 @@ class VersionedTable:
         return True
 
 
+class MonthlyTable:
+    """A parquet table in one folder per month, of which each version replaces only some.
+
+    A version is one small manifest that names the folder of every month and the batches applied so far, so months that a
+    batch does not touch keep their folders, and readers open the latest manifest alone. A manifest appears under its
+    name complete. Folders and manifests that this object wrote and then replaced are removed; those of other
+    runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._own: list[str] = []  # manifests and month folders written by this object
+
+    def manifest(self) -> dict:
+        """``version``, ``months`` (month to folder) and applied ``batches`` of the latest version."""
+        names = [n for n in list_names(self.spark, f"{self.path}/_manifests") if n.startswith("v")]
+        if not names:
+            return {"version": 0, "months": {}, "batches": []}
+        return json.loads(self.spark.read.text(f"{self.path}/_manifests/{names[-1]}", wholetext=True).first()[0])
+
+    def is_applied(self, batch: str) -> bool:
+        return batch in self.manifest()["batches"]
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The latest version, or only some of its ``months``."""
+        folders = [f"{self.path}/{folder}" for month, folder in self.manifest()["months"].items() if months is None or month in months]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, rows: DataFrame, month: Column, touched: list[str], batch: str) -> None:
+        """Commit ``rows`` as the whole content of the ``touched`` months, as the result of ``batch``."""
+        before, data = self.manifest(), f"data-{uuid.uuid4().hex}"
+        # Neighbouring months share a task and large ones are split, so a month has few files.
+        (rows.select(*[f.name for f in self.schema.fields], month.alias("_month")).repartitionByRange("_month", self.schema.fields[0].name)
+         .write.partitionBy("_month").parquet(f"{self.path}/{data}"))
+        written = {n.partition("=")[2]: f"{data}/{n}" for n in list_names(self.spark, f"{self.path}/{data}") if n.startswith("_month=")}
+        kept = {m: folder for m, folder in before["months"].items() if m not in touched}
+        name = f"v{before['version'] + 1:012d}-{uuid.uuid4().hex[:12]}"
+        self._write(f"_manifests/{name}", json.dumps({"version": before["version"] + 1, "months": kept | written, "batches": [*before["batches"], batch]}))
+        for old in [path for path in self._own if path.startswith("_manifests/") or path not in kept.values()]:
+            remove_tree(self.spark, f"{self.path}/{old}")
+            self._own.remove(old)
+        self._own += [f"_manifests/{name}", *written.values()]
+
+    def _write(self, name: str, text: str) -> None:
+        fs, unfinished = _fs_path(self.spark, f"{self.path}/_unfinished-{uuid.uuid4().hex}")
+        stream = fs.create(unfinished, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        final = _fs_path(self.spark, f"{self.path}/{name}")[1]
+        fs.mkdirs(final.getParent())
+        if not fs.rename(unfinished, final):
+            raise RuntimeError(f"could not commit {final}")
+
+
 class ChangeLog:
     """A table kept as appended changes; the current table is the first row of every key in ``order``,
     by default its latest change.

@@ -1,5 +1,6 @@
 """Archive and batch upserts: round trips, reruns and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pollpulse.operators.latest import dedup_polls, latest_post_snapshots
 from pollpulse.plans.storage import archive_posts, merge_polls, merge_posts
 from pollpulse.sources import versioned
-from pollpulse.sources.tables import read_table
-from pollpulse.sources.versioned import ChangeLog, VersionedTable
+from pollpulse.sources.tables import POSTS_SCHEMA, read_table
+from pollpulse.sources.versioned import ChangeLog, MonthlyTable, VersionedTable
 
 
 def fresh(name):
@@ -82,6 +83,47 @@ def test_a_later_call_adds_its_new_batch(spark, odd_dir):
     assert merge_posts(spark, {"tuesday": one.limit(0)}, target).count() == 2
 
 
+def test_untouched_months_keep_their_folders(spark, tmp_path):
+    def posts(*rows):
+        return spark.createDataFrame([(i, 1, text, None if day is None else dt.datetime(2020, *day), 1, 1, dt.datetime(2021, 1, seen)) for i, text, day, seen in rows], POSTS_SCHEMA)
+
+    def months():
+        return MonthlyTable(spark, str(tmp_path), POSTS_SCHEMA).manifest()["months"]
+
+    merge_posts(spark, {"one": posts(("a", "x", (1, 5), 1), ("b", "x", (2, 5), 1), ("c", "x", (3, 5), 1), ("d", "x", None, 1), (None, "x", (3, 9), 1))}, str(tmp_path))
+    first = months()
+    assert sorted(first) == ["2020-01", "2020-02", "2020-03", "none"]
+    # "b" moves from February, which is then empty, to January; "c" comes too late to change anything.
+    late = posts(("b", "y", (1, 9), 2), ("d", "old", None, 1))
+    result = merge_posts(spark, {"two": late}, str(tmp_path))
+    second = months()
+    assert sorted(second) == ["2020-01", "2020-03", "none"] and second["2020-03"] == first["2020-03"] and second["2020-01"] != first["2020-01"]
+    assert sorted((r.post_id or "", r.text) for r in result.select("post_id", "text").where("post_id is null or post_id <> 'd'").collect()) == [("", "x"), ("a", "x"), ("b", "y"), ("c", "x")]
+    assert result.count() == 5
+
+
+def test_many_batches_leave_one_manifest_and_one_folder_a_month(spark, tmp_path):
+    row = [("a", 1, "x", dt.datetime(2020, 1, 1), 1, 1, dt.datetime(2021, 1, 1))]
+    batches = {str(n): spark.createDataFrame(row, POSTS_SCHEMA).withColumn("collected_at", F.lit(dt.datetime(2021, 1, 1 + n)).cast("timestamp_ntz")) for n in range(12)}
+    assert merge_posts(spark, batches, str(tmp_path)).count() == 1
+    assert len([n for n in os.listdir(tmp_path / "_manifests") if n.startswith("v")]) == 1
+    assert len([m for folder in tmp_path.glob("data-*") for m in folder.glob("_month=*")]) == 1
+
+
+def test_a_stopped_upsert_is_repeated(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("a", 1, "x", None, 1, 1, dt.datetime(2021, 1, 1))], POSTS_SCHEMA)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(MonthlyTable, "_write", stop)
+        with pytest.raises(RuntimeError):
+            merge_posts(spark, {"batch": rows}, str(tmp_path))
+    assert MonthlyTable(spark, str(tmp_path), POSTS_SCHEMA).read().count() == 0
+    assert merge_posts(spark, {"batch": rows}, str(tmp_path)).count() == 1
+
+
 PAIR = "k long, v string"
 
 
