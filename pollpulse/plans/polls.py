@@ -14,6 +14,7 @@ from pollpulse.functions.dates import month_of, year_of
 from pollpulse.functions.numbers import mean_or_zero
 from pollpulse.operators.aggregates import approval_means, exact_affiliations
 from pollpulse.operators.latest import dedup_polls as latest_poll_rows
+from pollpulse.operators.latest import latest_by
 from pollpulse.session import work_dir
 from pollpulse.sources.csv import read_polls_csv
 from pollpulse.sources.sinks import split_and_write
@@ -601,6 +602,55 @@ SELECT poll_id, survey_population, count(DISTINCT poll_row_id) AS n_versions,
 FROM polls GROUP BY 1, 2 HAVING count(DISTINCT poll_row_id) > 1
 """
 
+def approval_as_known_of(polls: DataFrame) -> DataFrame:
+    """Per subject, month of end date and day on which its known readings changed: their number ``n_polls`` and
+    mean ``avg_approve`` at the end of that day.
+
+    The known reading of a poll and population is the latest version published by then. A day's new version
+    enters its month and takes the one before it out of the month that held it, so running sums over these
+    changes give every state; the table is never looked at as of each day. A missing percentage counts as 0,
+    and rows without a publication time are never known.
+    """
+    key = ["poll_id", "survey_population"]
+    order = [F.col("published_at").desc(), F.col("poll_row_id").desc()]
+    dated = polls.where(F.col("published_at").isNotNull()).select(
+        *key, "published_at", "poll_row_id", F.to_date("published_at").alias("known_on"),
+        F.struct("subject_id", month_of("end_date").alias("month"), F.coalesce("approve_percent", F.lit(0.0)).alias("approve")).alias("reading"))
+    daily = latest_by(dated, [*key, "known_on"], order).withColumn("replaced", F.lag("reading").over(Window.partitionBy(*key).orderBy("known_on")))
+    changes = (daily.select("known_on", F.explode(F.array(F.struct(F.lit(1).alias("n"), F.col("reading").alias("r")),
+                                                          F.struct(F.lit(-1).alias("n"), F.col("replaced").alias("r")))).alias("c"))
+               .where(F.col("c.r").isNotNull())
+               .groupBy("c.r.subject_id", "c.r.month", "known_on")
+               .agg(F.sum("c.n").alias("more"), F.sum(F.col("c.n") * F.col("c.r.approve")).alias("change")))
+    so_far = Window.partitionBy("subject_id", "month").orderBy("known_on")
+    n_polls = F.sum("more").over(so_far)
+    return changes.select("subject_id", "month", "known_on", n_polls.alias("n_polls"),
+                          F.when(n_polls > 0, F.sum("change").over(so_far) / n_polls).alias("avg_approve"))
+
+
+def approval_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that a subject's monthly approval has had, as polls were published late or revised."""
+    return approval_as_known_of(_polls(spark, tables_dir))
+
+
+#: The same from the whole table as it stood at the end of every day.
+APPROVAL_AS_KNOWN_SQL = """
+WITH days AS (SELECT DISTINCT CAST(published_at AS DATE) AS known_on FROM polls),
+known AS (
+  SELECT known_on, subject_id, strftime(end_date, '%Y-%m') AS month, poll_row_id, coalesce(approve_percent, 0) AS approve
+  FROM days JOIN polls ON CAST(published_at AS DATE) <= known_on
+  QUALIFY row_number() OVER (PARTITION BY known_on, poll_id, survey_population ORDER BY published_at DESC, poll_row_id DESC) = 1),
+months AS (SELECT DISTINCT subject_id, month FROM known),
+states AS (
+  SELECT m.subject_id, m.month, d.known_on, count(k.poll_row_id) AS n_polls, avg(k.approve) AS avg_approve,
+         coalesce(list(k.poll_row_id ORDER BY k.poll_row_id) FILTER (k.poll_row_id IS NOT NULL), []) AS versions
+  FROM months m CROSS JOIN days d
+  LEFT JOIN known k ON k.known_on = d.known_on AND k.subject_id = m.subject_id AND k.month = m.month GROUP BY ALL)
+SELECT subject_id, month, known_on, n_polls, avg_approve FROM states
+QUALIFY versions <> lag(versions, 1, []) OVER (PARTITION BY subject_id, month ORDER BY known_on)
+"""
+
+
 #: Base populations and partisan subgroups of the subgroup labels, 'Base (Group)'.
 BASE_POPULATIONS = ("Adults", "Registered Voters", "Likely Voters")
 SUBGROUPS = ("Democrats", "Independents", "Republicans")
