@@ -112,6 +112,11 @@ class VersionedTable:
         commits = self.commits()
         return commits[-1].folder if commits else None
 
+    def replaced(self) -> list[str]:
+        """Folders of earlier versions that still exist."""
+        existing = list_names(self.spark, self.path)
+        return [f"{self.path}/{c.folder.rpartition('/')[2]}" for c in self.commits()[:-1] if c.folder.rpartition("/")[2] in existing]
+
     def read(self) -> DataFrame:
         """The latest version; an empty table before any commit."""
         folder = self.folder()
@@ -139,26 +144,56 @@ class VersionedTable:
         return True
 
 
-class MonthlyTable:
-    """A parquet table in one folder per month, of which each version replaces only some.
+class ManifestTable:
+    """A table of which each version is one small manifest that names the table's folders and the batches applied so far.
 
-    A version is one small manifest that names the folder of every month and the batches applied so far, so months that a
-    batch does not touch keep their folders, and readers open the latest manifest alone. A manifest appears under its
-    name complete. Folders and manifests that this object wrote and then replaced are removed; those of other
-    runs are never touched.
+    Readers open the latest manifest alone. A manifest appears under its name complete. Of those that this object
+    wrote it keeps ``KEEP`` and removes older ones, so a long run leaves a short list; those of other runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self._own: list[str] = []  # manifests and month folders written by this object
+    EMPTY: dict = {}
+    KEEP = 1
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._manifests: list[str] = []  # written by this object, oldest first
 
     def manifest(self) -> dict:
-        """``version``, ``months`` (month to folder) and applied ``batches`` of the latest version."""
+        """The latest manifest; :attr:`EMPTY` before any commit."""
         names = [n for n in list_names(self.spark, f"{self.path}/_manifests") if n.startswith("v")]
         if not names:
-            return {"version": 0, "months": {}, "batches": []}
+            return self.EMPTY
         return json.loads(self.spark.read.text(f"{self.path}/_manifests/{names[-1]}", wholetext=True).first()[0])
 
+    def _commit(self, manifest: dict) -> None:
+        name = f"_manifests/v{manifest['version']:012d}-{uuid.uuid4().hex[:12]}"
+        fs, unfinished = _fs_path(self.spark, f"{self.path}/_unfinished-{uuid.uuid4().hex}")
+        stream = fs.create(unfinished, False)
+        stream.write(bytearray(json.dumps(manifest).encode()))
+        stream.close()
+        final = _fs_path(self.spark, f"{self.path}/{name}")[1]
+        fs.mkdirs(final.getParent())
+        if not fs.rename(unfinished, final):
+            raise RuntimeError(f"could not commit {final}")
+        self._manifests.append(name)
+        while len(self._manifests) > self.KEEP:
+            remove_tree(self.spark, f"{self.path}/{self._manifests.pop(0)}")
+
+
+class MonthlyTable(ManifestTable):
+    """A parquet table in one folder per month, of which each version replaces only some.
+
+    Months that a batch does not touch keep their folders. Folders that this object wrote and then replaced are
+    removed; those of other runs are never touched.
+    """
+
+    EMPTY = {"version": 0, "months": {}, "batches": []}
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path)
+        self.schema = schema
+        self._own: list[str] = []  # month folders written by this object
+
     def is_applied(self, batch: str) -> bool:
         return batch in self.manifest()["batches"]
 
@@ -175,72 +210,77 @@ class MonthlyTable:
          .write.partitionBy("_month").parquet(f"{self.path}/{data}"))
         written = {n.partition("=")[2]: f"{data}/{n}" for n in list_names(self.spark, f"{self.path}/{data}") if n.startswith("_month=")}
         kept = {m: folder for m, folder in before["months"].items() if m not in touched}
-        name = f"v{before['version'] + 1:012d}-{uuid.uuid4().hex[:12]}"
-        self._write(f"_manifests/{name}", json.dumps({"version": before["version"] + 1, "months": kept | written, "batches": [*before["batches"], batch]}))
-        for old in [path for path in self._own if path.startswith("_manifests/") or path not in kept.values()]:
+        self._commit({"version": before["version"] + 1, "months": kept | written, "batches": [*before["batches"], batch]})
+        for old in [path for path in self._own if path not in kept.values()]:
             remove_tree(self.spark, f"{self.path}/{old}")
             self._own.remove(old)
-        self._own += [f"_manifests/{name}", *written.values()]
-
-    def _write(self, name: str, text: str) -> None:
-        fs, unfinished = _fs_path(self.spark, f"{self.path}/_unfinished-{uuid.uuid4().hex}")
-        stream = fs.create(unfinished, False)
-        stream.write(bytearray(text.encode()))
-        stream.close()
-        final = _fs_path(self.spark, f"{self.path}/{name}")[1]
-        fs.mkdirs(final.getParent())
-        if not fs.rename(unfinished, final):
-            raise RuntimeError(f"could not commit {final}")
+        self._own += written.values()
 
 
-class ChangeLog:
+class ChangeLog(ManifestTable):
     """A table kept as appended changes; the current table is the first row of every key in ``order``,
     by default its latest change.
 
     Each batch writes only the rows it brings, so publishing costs the size of the change, not of
     the table. After ``compact_every`` changes the current table is written as a new starting
-    point, so readers never open more than that many folders.
+    point, so readers never open more than that many folders. What a starting point replaced stays readable
+    until the next one; then this object removes the folders that it wrote itself. The batches of a
+    stream come in the order of their numbers, so the manifest holds one number per stream.
     """
 
     VERSION_COL = "_change_version"
+    EMPTY = {"version": 0, "folders": [], "applied": {}}
+    KEEP = 10  # readers may still open a manifest that was the latest a moment ago
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
                  order: list[Column] | None = None, *, compact_every: int = 50):
-        self.spark, self.keys, self.schema, self.compact_every = spark, keys, schema, compact_every
+        super().__init__(spark, path)
+        self.keys, self.schema, self.compact_every = keys, schema, compact_every
         self.order = order or [F.col(self.VERSION_COL).desc()]
-        self._log = VersionedTable(spark, path, StructType(schema.fields + [StructField(self.VERSION_COL, LongType())]),
-                                   keep_history=True)
+        self._stored = StructType(schema.fields + [StructField(self.VERSION_COL, LongType())])
+        self._own: list[str] = []  # data folders written by this object that readers need
+        self._replaced: list[str] = []  # those that the latest starting point replaced
 
     def claim(self, stream: str) -> None:
         """Reserve the table for running totals of one stream. Another stream, such as one restarted
         with a new checkpoint folder, counts from zero again and would replace right totals by lower ones."""
-        folder = f"{self._log.path}/_owner"
-        owners = list_names(self._log.spark, folder)
+        folder = f"{self.path}/_owner"
+        owners = list_names(self.spark, folder)
         if not owners:
-            touch(self._log.spark, f"{folder}/{stream}")
+            touch(self.spark, f"{folder}/{stream}")
         elif owners != [stream]:
-            raise ValueError(f"{self._log.path} holds totals of another stream: go on with its checkpoint folder, or write to a new table")
+            raise ValueError(f"{self.path} holds totals of another stream: go on with its checkpoint folder, or write to a new table")
 
-    def _since_start(self) -> list[Commit]:
-        commits = self._log.commits()
-        starts = [i for i, c in enumerate(commits) if c.kind == "start"]
-        return commits[starts[-1]:] if starts else commits
+    def is_applied(self, stream: str, number: int) -> bool:
+        return number <= self.manifest()["applied"].get(stream, -1)
 
-    def append(self, changes: DataFrame, batch: str) -> bool:
-        commits = self._log.commits()
-        version = commits[-1].version + 1 if commits else 1
-        if not self._log.publish(changes.withColumn(self.VERSION_COL, F.lit(version).cast("long")), batch):
+    def append(self, changes: DataFrame, stream: str, number: int) -> bool:
+        """Commit batch ``number`` of ``stream``; False, and no change, if the stream has got that far already."""
+        before = self.manifest()
+        if number <= before["applied"].get(stream, -1):
             return False
-        if len(self._since_start()) > self.compact_every:
-            self._log.publish(self._current(), f"start after {version}", kind="start")
+        version, applied = before["version"] + 1, before["applied"] | {stream: number}
+        folders = [*before["folders"], self._write(changes.withColumn(self.VERSION_COL, F.lit(version).cast("long")), version)]
+        self._commit({"version": version, "folders": folders, "applied": applied})
+        if len(folders) > self.compact_every:
+            start = self._write(self._current(folders), version + 1)
+            self._commit({"version": version + 1, "folders": [start], "applied": applied})
+            for old in self._replaced:
+                remove_tree(self.spark, f"{self.path}/{old}")
+            self._own, self._replaced = [start], [folder for folder in self._own if folder != start]
         return True
 
-    def _current(self) -> DataFrame:
-        folders = [c.folder for c in self._since_start()]
+    def _write(self, rows: DataFrame, version: int) -> str:
+        folder = f"v{version:012d}-{uuid.uuid4().hex[:12]}"
+        rows.select(*self._stored.fieldNames()).write.parquet(f"{self.path}/{folder}")
+        self._own.append(folder)
+        return folder
+
+    def _current(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self._log.spark.createDataFrame([], self._log.schema)
-        return latest_by(self._log.spark.read.schema(self._log.schema).parquet(*folders), self.keys, self.order)
+            return self.spark.createDataFrame([], self._stored)
+        return latest_by(self.spark.read.schema(self._stored).parquet(*[f"{self.path}/{f}" for f in folders]), self.keys, self.order)
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self._current().select(*[f.name for f in self.schema.fields])
+        return self._current(self.manifest()["folders"]).select(*self.schema.fieldNames())

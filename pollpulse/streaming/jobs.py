@@ -6,9 +6,9 @@ keeps its progress and state in a checkpoint folder, and publishes results to a
 its stream and number, so one replayed after a failure is applied once, and restarts neither
 lose nor double-count rows.
 
-Aggregations (account x hour, account x class, day x class) run as stateful streaming
-aggregations in ``update`` mode with no watermark, so rows arriving arbitrarily late still
-update their group. Upserts (latest post collection, latest poll version) append the rows that
+Posts by account and hour are a stateful streaming aggregation in ``update`` mode with no watermark, so
+rows arriving arbitrarily late still update their group. Totals by sentiment score each micro-batch and add it to the
+published totals, since long word lists are joined, which a streaming aggregation does not allow. Upserts (latest post collection, latest poll version) append the rows that
 arrive, and readers take the latest per key. Either way publishing costs the size of the
 change, not of the table. A table of running totals belongs to one checkpoint folder, since a
 new stream counts from zero; upserts may go on with a new one. ``run`` returns once the data present at start is processed
@@ -17,6 +17,10 @@ new stream counts from zero; upserts may go on with a new one. ``run`` returns o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,19 +77,31 @@ def _finish(queries: list[StreamingQuery], continuous: bool) -> None:
 
 def _append_changes(log: ChangeLog, stream: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, f"{stream}/{batch_id}")
+        log.append(batch, stream, batch_id)
     return publish
 
 
-def _append_totals(log: ChangeLog, checkpoint_dir: str):
+def _claimed_stream(log: ChangeLog, checkpoint_dir: str) -> str:
     stream = stream_id(log.spark, checkpoint_dir)
     log.claim(stream)
-    return _append_changes(log, stream)
+    return stream
+
 
+def _add_scored(log: ChangeLog, checkpoint_dir: str, lexicon: DataFrame | WordSets, totals: Callable[[DataFrame], DataFrame]):
+    """Score each micro-batch as a batch job does, whatever the length of the word lists, and add its ``totals`` to
+    those that the log holds for the same keys."""
+    stream = _claimed_stream(log, checkpoint_dir)
+    scorer = lexicon if isinstance(lexicon, WordSets) else load_word_sets(lexicon) or lexicon
+    counts = [f.name for f in log.schema.fields if f.name not in log.keys]
 
-def _word_sets(lexicon: DataFrame | WordSets) -> WordSets:
-    """The word lists, whatever their length: a stream cannot join them by token before it aggregates."""
-    return lexicon if isinstance(lexicon, WordSets) else load_word_sets(lexicon, max_words=2**31 - 2)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if log.is_applied(stream, batch_id):
+            return
+        new, old = totals(score_posts(batch, scorer)).alias("new"), log.read().alias("old")
+        same_group = reduce(and_, [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in log.keys])
+        log.append(new.join(old, same_group, "left").select(
+            *[f"new.{k}" for k in log.keys], *[(F.col(f"new.{c}") + F.coalesce(f"old.{c}", F.lit(0))).alias(c) for c in counts]), stream, batch_id)
+    return publish
 
 
 def stream_posts_by_hour(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, *,
@@ -96,7 +112,7 @@ def stream_posts_by_hour(spark: SparkSession, source_dir: str, target_dir: str,
                    .groupBy("account_id", hour_of("posted_at").alias("hour"))
                    .agg(F.count(F.lit(1)).alias("n_posts")))
     log = ChangeLog(spark, target_dir, HOUR_COUNTS_SCHEMA, ["account_id", "hour"])
-    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_totals(log, checkpoint_dir)),
+    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_changes(log, _claimed_stream(log, checkpoint_dir))),
                checkpoint_dir, continuous)
     _finish([q], continuous)
     return log.read()
@@ -111,13 +127,14 @@ def stream_sentiment_engagement(spark: SparkSession, source_dir: str, lexicon: D
     missing = F.col("favorites").isNull() | F.col("retweets").isNull()
     rejected = posts.where(missing).withColumn(
         "reason", F.when(F.col("favorites").isNull(), F.lit("missing_favorites")).otherwise(F.lit("missing_retweets")))
-    scored = score_posts(posts.where(~missing), _word_sets(lexicon))
-    sums = (scored.groupBy("account_id", "sentiment")
-                  .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("favorites").alias("total_favorites"),
-                       F.sum("retweets").alias("total_retweets")))
+
+    def sums(scored: DataFrame) -> DataFrame:
+        return (scored.groupBy("account_id", "sentiment")
+                      .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("favorites").alias("total_favorites"),
+                           F.sum("retweets").alias("total_retweets")))
 
     log = ChangeLog(spark, target_dir, ENGAGEMENT_TOTALS_SCHEMA, ["account_id", "sentiment"])
-    q1 = _start(sums.writeStream.outputMode("update").foreachBatch(_append_totals(log, checkpoint_dir)),
+    q1 = _start(posts.where(~missing).writeStream.foreachBatch(_add_scored(log, checkpoint_dir, lexicon, sums)),
                 f"{checkpoint_dir}/engagement", continuous)
     q2 = _start(rejected.writeStream.format("parquet").outputMode("append").option("path", quarantine_dir),
                 f"{checkpoint_dir}/quarantine", continuous)
@@ -132,11 +149,12 @@ def stream_daily_sentiment_counts(spark: SparkSession, source_dir: str, lexicon:
                                   target_dir: str, checkpoint_dir: str, *, continuous: bool = False) -> DataFrame:
     """Keep rows per posting date and class current, late rows included."""
     posts = read_stream(spark, source_dir, POSTS_SCHEMA).where(F.col("posted_at").isNotNull())
-    counts = (score_posts(posts, _word_sets(lexicon))
-              .groupBy(F.to_date("posted_at").alias("post_date"), "sentiment")
-              .agg(F.count(F.lit(1)).alias("n_posts")))
+
+    def counts(scored: DataFrame) -> DataFrame:
+        return scored.groupBy(F.to_date("posted_at").alias("post_date"), "sentiment").agg(F.count(F.lit(1)).alias("n_posts"))
+
     log = ChangeLog(spark, target_dir, DAILY_SENTIMENT_SCHEMA, ["post_date", "sentiment"])
-    q = _start(counts.writeStream.outputMode("update").foreachBatch(_append_totals(log, checkpoint_dir)),
+    q = _start(posts.writeStream.foreachBatch(_add_scored(log, checkpoint_dir, lexicon, counts)),
                checkpoint_dir, continuous)
     _finish([q], continuous)
     return log.read()

@@ -117,7 +117,7 @@ def test_a_stopped_upsert_is_repeated(spark, tmp_path, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(MonthlyTable, "_write", stop)
+        m.setattr(MonthlyTable, "_commit", stop)
         with pytest.raises(RuntimeError):
             merge_posts(spark, {"batch": rows}, str(tmp_path))
     assert MonthlyTable(spark, str(tmp_path), POSTS_SCHEMA).read().count() == 0
@@ -166,9 +166,20 @@ def test_change_log_keeps_the_latest_row_per_key_and_compacts(spark):
     schema = "k long, n long"
     log = ChangeLog(spark, fresh("changes"), spark.createDataFrame([], schema).schema, ["k"], compact_every=3)
     assert log.read().count() == 0
-    assert log.append(spark.createDataFrame([(1, 5), (2, 7)], schema), "a")
+    assert log.append(spark.createDataFrame([(1, 5), (2, 7)], schema), "a", 0)
     for n in range(6):
-        assert log.append(spark.createDataFrame([(1, n)], schema), f"b{n}")
-    assert not log.append(spark.createDataFrame([(1, 100)], schema), "b5")  # a replayed batch is skipped
+        assert log.append(spark.createDataFrame([(1, n)], schema), "b", n)
+    assert not log.append(spark.createDataFrame([(1, 100)], schema), "b", 5)  # a replayed batch is skipped
     assert sorted(tuple(r) for r in log.read().collect()) == [(1, 5), (2, 7)]
-    assert len(log._since_start()) <= 4
+    assert len(log.manifest()["folders"]) <= 4
+
+
+def test_a_long_stream_leaves_few_manifests_and_folders(spark):
+    schema = "k long, n long"
+    log = ChangeLog(spark, fresh("long"), spark.createDataFrame([], schema).schema, ["k"], compact_every=5)
+    for n in range(40):
+        log.append(spark.createDataFrame([(n % 3, n)], schema), "s", n)
+    assert len([x for x in versioned.list_names(spark, f"{log.path}/_manifests") if x.startswith("v")]) == log.KEEP
+    assert len([x for x in versioned.list_names(spark, log.path) if x.startswith("v")]) <= 2 * 7
+    assert log.manifest()["applied"] == {"s": 39}
+    assert sorted(map(tuple, log.read().collect())) == [(0, 39), (1, 37), (2, 38)]

@@ -155,3 +155,13 @@ def test_daily_counts_update_past_days_for_late_rows(spark, sf001):
     expected = (S.score_posts(posts.where(F.col("posted_at").isNotNull()), lexicon)
                 .groupBy(F.to_date("posted_at").alias("post_date"), "sentiment").agg(F.count(F.lit(1)).alias("n_posts")))
     assert same(result, expected)
+
+
+def test_long_word_lists_are_joined(spark, odd_dir, monkeypatch):
+    import pollpulse.operators.sentiment as scoring
+    posts, lexicon = read_table(spark, odd_dir, "posts"), read_table(spark, odd_dir, "opinion_words")
+    expected = S.sentiment_engagement(spark, odd_dir)
+    src = fresh("src") + "/in"
+    land(posts, src, 2)
+    monkeypatch.setattr(scoring, "DEFAULT_MAX_INLINE_WORDS", 0)
+    assert same(jobs.stream_sentiment_engagement(spark, src, lexicon, fresh("t") + "/t", fresh("q") + "/q", fresh("c") + "/c"), expected)
