@@ -43,17 +43,38 @@ def poll_order() -> list[Column]:
     return [F.col("published_at").desc(), F.col("poll_row_id").desc()]
 
 
-def archive_posts(posts: DataFrame, path: str) -> DataFrame:
-    """Write ``posts`` under ``path`` as a new version partitioned by ``posted_date`` (rows
-    without a posting time in the null partition) and read that version back."""
-    spark = posts.sparkSession
-    archive = VersionedTable(spark, path, ARCHIVE_SCHEMA, keep_history=True)
+def post_archive(spark: SparkSession, path: str) -> VersionedTable:
+    """The post archive kept at ``path``."""
+    return VersionedTable(spark, path, ARCHIVE_SCHEMA)
+
+
+def write_archive(archive: VersionedTable, posts: DataFrame) -> DataFrame:
+    """Publish ``posts`` as the archive's next version, partitioned by ``posted_date`` (rows
+    without a posting time in the null partition), and read that version back."""
     # Neighbouring dates share a task and large ones are split, so a date has few files.
     dated = posts.withColumn("posted_date", F.to_date("posted_at")).repartitionByRange("posted_date", "post_id")
     archive.publish(dated, uuid.uuid4().hex, partition_by=("posted_date",))
     return archive.read()
 
 
+def archive_posts(posts: DataFrame, path: str) -> DataFrame:
+    """Archive ``posts`` under ``path`` as a new version; see :func:`write_archive`."""
+    return write_archive(post_archive(posts.sparkSession, path), posts)
+
+
+def purge_deleted_accounts(archive: VersionedTable, accounts: DataFrame) -> DataFrame:
+    """Remove every archived row of an account that ``accounts`` no longer has, and return the archive.
+
+    The rows that stay are published as one new version, so a run that stops halfway changes nothing and the next one
+    completes it; if no row has to go, nothing is written. The version before is deleted if ``archive`` wrote it itself.
+    Those of earlier runs still hold the purged rows: ``archive.replaced()`` names their folders, for the caller to delete.
+    """
+    stored, known = archive.read(), accounts.select("account_id")
+    if not stored.select("account_id").join(known, "account_id", "left_anti").isEmpty():
+        write_archive(archive, stored.join(known, "account_id", "left_semi"))
+    return archive.read()
+
+
 def archive_posts_partitioned(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the posts table by posting date (rows without a date in the null partition)."""
     return archive_posts(read_table(spark, tables_dir, "posts"), output_dir or work_dir(spark, "posts-archive"))
