@@ -88,6 +88,18 @@ def test_deep_paths_do_not_multiply_the_rules(spark):
     assert {r.page_id for r in rows if r.verdict == "block"} == set(range(1, 60, 2)) | {60, 61, 62}  # "offer" below these folders
 
 
+def test_rare_tokens_are_combined_like_frequent_ones(spark):
+    """Made-up pages: every pair or trio of tokens with the same number marks blocked pages, each token alone does not."""
+    rows = [(sorted(["d:com", *(f"p:{kind}{i}" for kind in "abc"[:2 + i % 2])]), "block") for i in range(6) for _ in range(10 + i)]
+    rows += [(sorted(["d:com", *(f"p:{kind}{i}" for kind in "abc"[:2 + i % 2] if kind != left)]), "allow")
+             for i in range(6) for left in "abc"[:2 + i % 2] for _ in range(20)]
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    want = {(tuple(f"p:{kind}{i}" for kind in "abc"[:2 + i % 2]), 1.0, 10 + i) for i in range(6)}
+    for most in (100, 4, 1):
+        rules = url_rules.mine_rules(labelled, max_combined=most).collect()
+        assert {(tuple(r["items"]), r.confidence, r.support) for r in rules} == want and len(rules) == len(want)
+
+
 def test_an_aside_that_quotes_the_notice_does_not_hide_it(spark):
     words = next(iter(licenses.NOTICES)).split()
     aside = [*words[2:5], "and", *words[20:23], "again"]
