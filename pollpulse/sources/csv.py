@@ -6,9 +6,9 @@ position, so exports with reordered columns load correctly; files read in one ca
 one column order, and one that does not fails the job. So does a value that is not written
 in the format of its type, whatever Spark's casts would make of it.
 
-``multiline=True`` is required when quoted fields hold line breaks. Such files cannot be
-split between tasks, so exports without embedded line breaks should pass ``multiline=False``
-to let Spark split large files.
+Large files are split between tasks. ``multiline=True`` is required when quoted fields hold line
+breaks; it stores the lines once to join those of each record (see ``pollpulse.sources.records``).
+Exports without embedded line breaks can pass ``multiline=False`` and save that step.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollpulse.session import work_dir
+from pollpulse.sources.records import parse_records, read_records
 from pollpulse.sources.tables import POLLS_SCHEMA
 
 #: Header names of post exports and the column each binds to.
@@ -28,7 +29,7 @@ POST_HEADERS = {"Tweet ID": "post_id", "Text": "text", "Date": "posted_at",
 
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str], *, multiline: bool = True) -> DataFrame:
     """All columns as text, named by the header; empty fields are null. The header of the first file
-    holds for all; another one fails the job when its file is read."""
+    holds for all; a file with another one fails the job."""
     def reader():
         return (spark.read.option("header", True).option("escape", '"').option("quote", '"')
                      .option("multiLine", multiline).option("inferSchema", False)
@@ -36,7 +37,20 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], *, multiline:
                      .option("encoding", "UTF-8").option("mode", "PERMISSIVE"))
 
     paths = paths if isinstance(paths, str) else list(paths)
-    return reader().schema(reader().csv(paths).schema).option("enforceSchema", False).csv(paths)
+    schema = reader().csv(paths).schema
+    if not multiline:
+        return reader().schema(schema).option("enforceSchema", False).csv(paths)
+    records = parse_records(read_records(spark, paths), len(schema) + 1)  # one more, to notice longer headers
+    others = records.where("header").select("file", "fields").where(
+        F.transform("fields", lambda name: F.lower(F.coalesce(name, F.lit("")))) != F.array(*[F.lit(name.lower()) for name in [*_written(schema.names), ""]]))
+    if other := others.first():
+        raise ValueError(f"the header of {other.file} is not {schema.names}")
+    return records.where("not header").select(*[F.col("fields")[i].alias(name) for i, name in enumerate(schema.names)])
+
+
+def _written(names: Sequence[str]) -> list[str]:
+    """Header names as they stand in the file: Spark calls the nameless column at position i ``_ci``."""
+    return ["" if name == f"_c{i}" else name for i, name in enumerate(names)]
 
 
 def _empty_as_null(c: Column) -> Column:

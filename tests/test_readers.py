@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from pollpulse.plans.posts import posts_by_hour_of
 from pollpulse.sources.csv import read_polls_csv, read_posts_csv, read_posts_csv_strict
@@ -141,3 +142,29 @@ def test_files_with_another_column_order_fail(spark):
     paths = [write("Text,Date,Favorites,Retweets\na,2020-01-02,1,2\n"), write("Text,Date,Retweets,Favorites\nb,2020-01-02,2,1\n")]
     with pytest.raises(Exception, match="header"):
         read_posts_csv(spark, paths).collect()
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are split into blocks far smaller than those of the tests below."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def n_tasks(rows):
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+# Made-up texts of posts with line breaks, doubled quotes and stray ones.
+TEXTS = ['a\n"b", c\r\n\nd', 'plain', '"\n"', 'x,\n,"', '5" wide', 'é\n' * 40, ',"\n1,2', 'tail\r'] * 5
+QUOTED = ['"' + t.replace('"', '""') + '"' if set(t) & set('\n\r,') or t[0] == '"' else t for t in TEXTS]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_are_split_inside_quoted_fields(spark, small_blocks, end):
+    path = write(end + end.join(["Date,Text,Favorites,Retweets", *(f"2020-01-02,{t},{i}," for i, t in enumerate(QUOTED))]))
+    posts = read_posts_csv(spark, path)
+    assert sorted((r.favorites, r.text, r.retweets) for r in posts.collect()) == [(i, t, 0) for i, t in enumerate(TEXTS)]
+    assert n_tasks(posts) > 2
