@@ -168,3 +168,12 @@ def test_large_files_are_split_inside_quoted_fields(spark, small_blocks, end):
     posts = read_posts_csv(spark, path)
     assert sorted((r.favorites, r.text, r.retweets) for r in posts.collect()) == [(i, t, 0) for i, t in enumerate(TEXTS)]
     assert n_tasks(posts) > 2
+
+
+def test_strict_posts_of_large_files_are_split(spark, small_blocks):
+    path = write("\n".join(["Retweets,Date,Text,Favorites", *(f"{i if i % 3 else ''},2020-01-02,{t},{i}" for i, t in enumerate(QUOTED))]))
+    quarantine = tempfile.mkdtemp(prefix="pollpulse-quarantine-") + "/q"
+    posts = read_posts_csv_strict(spark, path, quarantine)
+    assert sorted((r.favorites, r.text, r.retweets) for r in posts.collect()) == [(i, t, i) for i, t in enumerate(TEXTS) if i % 3]
+    assert sorted((int(r.Favorites), r.Text) for r in spark.read.parquet(quarantine).collect()) == [(i, t) for i, t in enumerate(TEXTS) if i % 3 == 0]
+    assert n_tasks(posts) > 2
