@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollpulse.session import work_dir
 from pollpulse.sources.csv import ID_COLUMNS, POST_HEADERS, strict_posts, typed_polls
+from pollpulse.sources.records import parse_records, read_records
 from pollpulse.sources.tables import POLLS_SCHEMA
 
 
@@ -22,15 +22,12 @@ def _location(path: str) -> str:
 def read_exports(spark: SparkSession, exports: Mapping[str, int], headers: Sequence[str], required: Sequence[str]) -> DataFrame:
     """All records of CSV exports as ``subject_id`` and the text columns ``headers``; empty fields are null.
 
-    ``exports`` maps each file, or folder of files, to its subject. One scan reads them all: a file is parsed from its start
-    by one task, which takes the first record as the header that binds the file's own columns. An optional header
+    ``exports`` maps each file, or folder of files, to its subject. One scan reads them all, many tasks a large file. The first
+    record of a file is the header that binds the file's own columns. An optional header
     that a file lacks gives nulls; one of ``required``, or a header that is not among ``headers``, fails the job.
     """
     subjects = {_location(path): subject for path, subject in exports.items()}
-    positions = [f"c{i}" for i in range(len(headers) + 1)]  # one more, to notice files with too many columns
-    raw = (spark.read.schema(", ".join(f"{c} string" for c in positions)).option("header", False).option("multiLine", True)
-           .option("escape", '"').option("quote", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("encoding", "UTF-8").csv(list(exports)).select("_metadata.file_path", *positions))
+    records = parse_records(read_records(spark, list(exports)), len(headers) + 1)  # one more, to notice files with too many columns
 
     def subject_of(file: str) -> int:
         place = _location(file)
@@ -40,32 +37,19 @@ def read_exports(spark: SparkSession, exports: Mapping[str, int], headers: Seque
             place = place.rpartition("/")[0]
         return subjects[place]
 
-    def bound_by(names: list[str | None], file: str) -> dict[str, int]:
-        """Position of each header, from a file's first record."""
+    def bound_by(names: list[str | None], file: str) -> list[int | None]:
+        """Position of each of ``headers``, from a file's first record."""
         columns = {name: i for i, name in enumerate(names) if name is not None}
         if missing := [name for name in required if name not in columns]:
             raise ValueError(f"{file} lacks the columns {missing}")
         if unknown := [name for name in columns if name not in headers]:
             raise ValueError(f"{file} has the unknown columns {unknown}")
-        return columns
-
-    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, columns, subject = None, {}, None
-        for batch in batches:
-            files = batch.column(0).dictionary_encode()
-            runs = pc.run_end_encode(files.indices)
-            start = 0
-            for end, code in zip(runs.run_ends.to_pylist(), runs.values.to_pylist(), strict=True):
-                file, part = files.dictionary[code].as_py(), batch.slice(start, end - start)
-                if file != current:
-                    current, subject = file, subject_of(file)
-                    columns = bound_by([part.column(i)[0].as_py() for i in range(1, part.num_columns)], file)
-                    part = part.slice(1)
-                texts = [part.column(columns[name] + 1) if name in columns else pa.nulls(part.num_rows, pa.string()) for name in headers]
-                yield pa.RecordBatch.from_arrays([pa.array([subject] * part.num_rows, pa.int64()), *texts], ["subject_id", *headers])
-                start = end
-
-    return raw.mapInArrow(bind, "subject_id long, " + ", ".join(f"`{name}` string" for name in headers))
+        return [columns.get(name) for name in headers]
+
+    bound = [(r.file, subject_of(r.file), bound_by(r.fields, r.file)) for r in records.where("header").collect()]
+    files = spark.createDataFrame(bound, "file string, subject_id long, places array<int>")
+    return records.where("not header").join(F.broadcast(files), "file").select(
+        "subject_id", *[F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(headers)])
 
 
 def read_poll_exports(spark: SparkSession, exports: Mapping[str, int]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pollpulse.plans.posts import posts_by_hour_of
 from pollpulse.sources.csv import read_polls_csv, read_posts_csv, read_posts_csv_strict
+from pollpulse.sources.exports import read_exports
 from pollpulse.sources.lexicon import read_lexicon
 
 
@@ -177,3 +178,10 @@ def test_strict_posts_of_large_files_are_split(spark, small_blocks):
     assert sorted((r.favorites, r.text, r.retweets) for r in posts.collect()) == [(i, t, i) for i, t in enumerate(TEXTS) if i % 3]
     assert sorted((int(r.Favorites), r.Text) for r in spark.read.parquet(quarantine).collect()) == [(i, t) for i, t in enumerate(TEXTS) if i % 3 == 0]
     assert n_tasks(posts) > 2
+
+
+def test_large_exports_are_split(spark, small_blocks):
+    path = write("\n".join(["Retweets,Date,Text,Favorites", *(f",2020-01-02,{t},{i}" for i, t in enumerate(QUOTED))]))
+    records = read_exports(spark, {path: 7}, ["Text", "Favorites", "Tweet ID", "Date", "Retweets"], ["Text"])
+    assert sorted((int(r.Favorites), r.Text, r.subject_id, r["Tweet ID"]) for r in records.collect()) == [(i, t, 7, None) for i, t in enumerate(TEXTS)]
+    assert n_tasks(records) > 2
