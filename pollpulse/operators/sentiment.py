Phrase sentiment: look up phrases only where an entry can end

Symptom: post_phrase_sentiment spent 957 JVM CPU seconds per GB of posts, nearly all in one stage.
Evidence: That stage built a string for every run of one, two and three tokens of every post and looked each one up, though few belong to the opinion list.
Fix: Tokens become rows, those that end no entry are dropped, and runs are built and looked up only at the others. Word lists with more than 20,000 different last words skip that filter.
Effect: at 1 GB of input CPU 897 -> 444 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 60 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4867 -> 1603 s, shuffle 10.43 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.54 GB, longest task 99 -> 25 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 993 -> 424 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 72 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,6 +21,7 @@ Two physical forms give the same hits:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,10 +74,12 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _in_sql(value_sql: str, words: Sequence[str]) -> str:
+    return f"{value_sql} IN ({', '.join(sql_string(w) for w in words)})" if words else "false"
+
+
 def _filtered_tokens_sql(tokens_sql: str, words: tuple[str, ...]) -> str:
-    if not words:
-        return f"filter({tokens_sql}, t -> false)"
-    return f"filter({tokens_sql}, t -> t IN ({', '.join(sql_string(w) for w in words)}))"
+    return f"filter({tokens_sql}, t -> {_in_sql('t', words)})"
 
 
 def _tokens_sql(text_col: str) -> str:
@@ -137,20 +140,23 @@ def score_phrases(df: DataFrame, lexicon: DataFrame, keys: list[str], *, text_co
     """Hits and class per distinct ``keys``, for a ``lexicon`` whose entries may hold several words.
 
     An entry is found where all its tokens follow one another; single words count as in :func:`score_posts`, also inside
-    a phrase. Rows with equal keys must be copies. Every run of tokens as long as some entry is looked up as one term, so a
-    post meets only the entries that it holds, however many begin with the same word, and only hits are exchanged.
+    a phrase. Rows with equal keys must be copies. Only at tokens that end some entry, runs of tokens as long as some entry are
+    looked up, each as one term. So a post meets only the entries that it holds, however many end with the same word, and
+    only hits are exchanged. If more than :data:`DEFAULT_MAX_INLINE_WORDS` tokens end entries, the runs at every token are looked up.
     """
-    entries = lexicon_entries(lexicon)
-    lengths = [r.n for r in entries.select(F.size(F.split("word", " ", -1)).alias("n")).distinct().collect()]  # a few small numbers
-    tokens = F.col("_pp_tokens")
-
-    def runs(n: int) -> Column:
-        starts = F.when(F.size(tokens) >= n, F.sequence(F.lit(1), F.size(tokens) - n + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
+    entries, parts = lexicon_entries(lexicon), F.split("word", " ", -1)
+    lengths = [r.n for r in entries.select(F.size(parts).alias("n")).distinct().collect()]  # a few small numbers
+    last = [r.token for r in entries.select(F.element_at(parts, -1).alias("token")).distinct().limit(DEFAULT_MAX_INLINE_WORDS + 1).collect()]
 
     # The leading null stands for the post itself, so that one without hits keeps its row.
-    terms = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.concat(F.array().cast("array<string>"), *map(runs, sorted(lengths)))))
-    found = (df.select(*keys, tokens_of(text_col).alias("_pp_tokens")).select(*keys, F.explode(terms).alias("word"))
+    none = F.lit(None).cast("string")
+    ends = (df.select(*keys, tokens_of(text_col).alias("_pp_tokens"))
+            .select(*keys, "_pp_tokens", F.posexplode(F.concat(F.array(none), "_pp_tokens")).alias("_pp_at", "_pp_end")))
+    if len(last) <= DEFAULT_MAX_INLINE_WORDS:
+        ends = ends.where(f"_pp_end IS NULL OR {_in_sql('_pp_end', last)}")
+    at = F.col("_pp_at")
+    runs = [F.when(at >= n, F.array_join(F.slice("_pp_tokens", at - n + 1, n), " ")) for n in sorted(lengths)]
+    found = (ends.select(*keys, F.explode(F.array(*runs or [none])).alias("word"))
              .join(entries, "word", "left").where(F.col("word").isNull() | F.col("polarity").isNotNull()).distinct())
     hits = found.groupBy(*keys).agg(F.count_if(F.col("polarity") == 1).alias("positive_hits"), F.count_if(F.col("polarity") == -1).alias("negative_hits"))
     return hits.withColumn("sentiment", classify(F.col("positive_hits"), F.col("negative_hits")))

@@ -1,10 +1,12 @@
 """Exports with columns in any order, opinion phrases and topics, on rows made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from pollpulse.operators import sentiment
 from pollpulse.operators.sentiment import score_phrases, score_posts
 from pollpulse.operators.latest import latest_post_snapshots
 from pollpulse.plans.exports import poll_export_analysis, post_export_analysis
@@ -79,6 +81,19 @@ def test_phrases_match_a_plain_scan(spark):
         (r.post_id, r.positive_hits, r.negative_hits, r.sentiment) for r in score_posts(posts, single).distinct().collect())
 
 
+def test_phrases_are_looked_up_only_where_an_entry_can_end(spark, monkeypatch):
+    lexicon = spark.createDataFrame([("good", 1), ("not good", -1), ("it's", 1), (None, 1), ("x", 0)], "word string, polarity int")
+    posts = spark.createDataFrame([("a", "not good good"), ("a", "it's"), (None, "good"), (None, None), ("b", None), ("c", "x"), ("d", "not")], "post_id string, text string")
+    # Rows with the same key, also a null one, count together.
+    want = {("a", 2, 1, 1), (None, 1, 0, 1), ("b", 0, 0, 0), ("c", 0, 0, 0), ("d", 0, 0, 0)}
+    for most, filtered in ((2, True), (1, False)):
+        monkeypatch.setattr(sentiment, "DEFAULT_MAX_INLINE_WORDS", most)
+        scored = score_phrases(posts, lexicon, ["post_id"])
+        assert bool(re.search(r"_pp_end#\d+ IN", scored._jdf.queryExecution().optimizedPlan().toString())) == filtered
+        assert len(rows := scored.collect()) == 5 and set(map(tuple, rows)) == want
+    assert {tuple(r)[1:] for r in score_phrases(posts, lexicon.limit(0), ["post_id"]).collect()} == {(0, 0, 0)}
+
+
 def test_topics_separate_two_vocabularies(spark):
     """Made-up posts about gardens by one subject and about space by the other, and one post without known words."""
     kinds = {1: "garden flower seeds soil water spade".split(), 2: "rocket orbit moon launch planet engine".split()}
