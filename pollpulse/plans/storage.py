@@ -32,6 +32,9 @@ ARCHIVE_SCHEMA = T.StructType(POSTS_SCHEMA.fields + [T.StructField("posted_date"
 POST_KEY = ["post_id"]
 POLL_KEY = ["poll_id", "survey_population"]
 
+#: Batches whose months are looked up together, which bounds the size of that query.
+PLANNED_BATCHES = 50
+
 
 def post_order() -> list[Column]:
     """Latest collection first."""
@@ -80,6 +83,27 @@ def archive_posts_partitioned(spark: SparkSession, tables_dir: str, output_dir:
     return archive_posts(read_table(spark, tables_dir, "posts"), output_dir or work_dir(spark, "posts-archive"))
 
 
+def _with_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key ``rows`` has too; null equals null."""
+    incoming = rows.select(*[F.col(k).alias(f"_in_{k}") for k in key])
+    return stored.join(incoming, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in key]), "left_semi")
+
+
+def _months_of_keys(table: MonthlyTable, batches: Sequence[DataFrame], key: Sequence[str], month: Column) -> list[dict[str, bool]]:
+    """For each of ``batches``, every month in which the table or any of them has one of its keys, and whether its own rows lie there."""
+    placed = reduce(DataFrame.union, [rows.select(F.lit(n).alias("_n"), month.alias("_month"), *key) for n, rows in enumerate(batches)])
+    if table.manifest()["months"]:
+        placed = placed.union(_with_keys_of(table.read(), placed, key).select(F.lit(-1), month, *key))
+    found = (placed.groupBy(*key).agg(F.collect_set(F.struct("_n", "_month")).alias("_at"))
+             .select(F.explode("_at").alias("_own"), F.array_distinct("_at._month").alias("_months")).where("_own._n >= 0")
+             .select("_own", F.explode("_months").alias("_month"))
+             .groupBy("_own._n", "_month").agg(F.max(F.expr("_own._month = _month")).alias("_has_rows")))
+    months: list[dict[str, bool]] = [{} for _ in batches]
+    for n, name, has_rows in found.collect():  # a row per batch and month
+        months[n][name] = has_rows
+    return months
+
+
 def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame], target_dir: str, *,
                    key: Sequence[str], order: Sequence[Column], date: str, schema: T.StructType) -> DataFrame:
     """Apply ``batches`` (id to rows) in order to the table at ``target_dir``, which is kept by month of ``date``; return the result.
@@ -89,15 +113,16 @@ def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame], target
     call or any later one.
     """
     table, month = MonthlyTable(spark, target_dir, schema), F.coalesce(month_of(date), F.lit("none"))
-    for batch_id, batch in batches.items():
-        if table.is_applied(batch_id):
-            continue
-        rows, stored = batch.select(*[f.name for f in schema.fields]), table.read().select(*key, date)
-        incoming = rows.select(*[F.col(k).alias(f"_in_{k}") for k in key])
-        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in key])
-        moved = stored.join(incoming, same_key, "left_semi")  # a key's date can change
-        touched = [r.month for r in rows.select(month.alias("month")).union(moved.select(month)).distinct().collect()]
-        table.replace(latest_by(table.read(touched).unionByName(rows), key, order), month, touched, batch_id)
+    applied = table.manifest()["batches"]
+    pending = [(batch_id, batch.select(*[f.name for f in schema.fields])) for batch_id, batch in batches.items() if batch_id not in applied]
+    for start in range(0, len(pending), PLANNED_BATCHES):
+        planned = pending[start:start + PLANNED_BATCHES]
+        for (batch_id, rows), months in zip(planned, _months_of_keys(table, [rows for _, rows in planned], key, month)):
+            touched = [m for m, has_rows in months.items() if has_rows]
+            if elsewhere := [m for m, has_rows in months.items() if not has_rows]:  # a key's date can change
+                moved = _with_keys_of(table.read(elsewhere).select(*key, date), rows, key)
+                touched += [r.month for r in moved.select(month.alias("month")).distinct().collect()]
+            table.replace(latest_by(table.read(touched).unionByName(rows), key, order), month, touched, batch_id)
     return table.read()
 
 

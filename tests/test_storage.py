@@ -3,11 +3,14 @@
 import datetime as dt
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollpulse.operators.latest import dedup_polls, latest_post_snapshots
+from pollpulse.plans import storage
 from pollpulse.plans.storage import archive_posts, merge_polls, merge_posts
 from pollpulse.sources import versioned
 from pollpulse.sources.tables import POSTS_SCHEMA, read_table
@@ -102,6 +105,28 @@ def test_untouched_months_keep_their_folders(spark, tmp_path):
     assert result.count() == 5
 
 
+def _numbered_batches(spark, *sent):
+    """Batches of (post_id, posting month); those with a later number are collected later."""
+    return {str(n): spark.createDataFrame([(i, 1, str(n), m and dt.datetime(2020, m, 5), 1, 1, dt.datetime(2021, 1, 1 + n)) for i, m in rows], POSTS_SCHEMA)
+            for n, rows in enumerate(sent)}
+
+
+def test_upsert_reads_other_months_only_if_keys_move(spark, tmp_path, monkeypatch):
+    read, reads = MonthlyTable.read, []
+    monkeypatch.setattr(MonthlyTable, "read", lambda table, months=None: reads.append(months) or read(table, months))
+    batches = _numbered_batches(spark, [("a", 1), ("b", 2)], [("a", 1), (None, 3)], [("c", 2)])
+    assert merge_posts(spark, batches, str(tmp_path)).count() == 4
+    assert [months and sorted(months) for months in reads] == [["2020-01", "2020-02"], ["2020-01", "2020-03"], ["2020-02"], None]
+
+
+def test_upsert_follows_keys_through_months(spark, tmp_path, monkeypatch):
+    """"a" moves to another month and back, the null key moves, and "c" comes twice in one batch."""
+    monkeypatch.setattr(storage, "PLANNED_BATCHES", 3)
+    batches = _numbered_batches(spark, [("a", 1), ("b", 1), (None, 2), ("c", 3)], [("a", 2), ("c", 3), ("c", 3)], [], [(None, 4), ("d", None)], [("a", 1), ("d", 3)])
+    result = merge_posts(spark, batches, str(tmp_path))
+    assert same(result, latest_post_snapshots(reduce(DataFrame.union, batches.values())))
+
+
 def test_many_batches_leave_one_manifest_and_one_folder_a_month(spark, tmp_path):
     row = [("a", 1, "x", dt.datetime(2020, 1, 1), 1, 1, dt.datetime(2021, 1, 1))]
     batches = {str(n): spark.createDataFrame(row, POSTS_SCHEMA).withColumn("collected_at", F.lit(dt.datetime(2021, 1, 1 + n)).cast("timestamp_ntz")) for n in range(12)}
