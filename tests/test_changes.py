@@ -44,6 +44,23 @@ def test_a_batch_reports_only_what_it_changed(spark, tmp_path, monkeypatch):
         assert sorted(map(tuple, changes.engagement_change_feed(spark, frames, words, target).collect())) == want
 
 
+def test_batches_sent_together_read_the_stored_posts_once(spark, tmp_path, monkeypatch):
+    words = spark.createDataFrame([("good", 1)], "word string, polarity int")
+    rows = {1: [post("a", 1, "good", 5, 1), post(None, 1, "good", 1, 1)], 2: [post("a", 1, "good", 7, 2), post(None, 1, "good", 1, 2)],
+            3: [post("a", 2, "good", 7, 3), post("a", 1, "good", 6, 1)], 4: [], 5: [post("a", None, "x", 8, 4)], 6: [post("a", None, "x", 9, 5)]}
+    frames = {n: spark.createDataFrame(r, POSTS_SCHEMA) for n, r in rows.items()}
+    read, reads = ChangeLog.read, []
+    monkeypatch.setattr(ChangeLog, "read", lambda log: reads.append(log.path.rpartition("/")[2]) or read(log))
+    # A post without an id is a new one in every batch.
+    want = [(1, 1, 1, 2, 6, 2), (2, 1, 1, 3, 9, 3), (3, 1, 1, 2, 2, 2), (3, 2, 1, 1, 7, 1), (5, 2, 1, 0, 0, 0), (5, None, 0, 1, 8, 1), (6, None, 0, 1, 9, 1)]
+    together, singly = str(tmp_path / "together"), str(tmp_path / "singly")
+    assert set(map(tuple, changes.engagement_change_feed(spark, frames, words, together).collect())) == set(want)
+    assert sorted(reads) == ["current", "posts"]
+    for n in (2, 6):
+        feed = changes.engagement_change_feed(spark, {k: f for k, f in frames.items() if k <= n}, words, singly)
+    assert set(map(tuple, feed.collect())) == set(want)
+
+
 def test_last_changes_equal_the_batch_result(spark, odd_dir, tmp_path):
     posts, early = read_table(spark, odd_dir, "posts"), F.col("collected_at") < "2019-01-01"
     feed = changes.engagement_change_feed(spark, {1: posts.where(early), 2: posts.where(~early)}, read_table(spark, odd_dir, "opinion_words"), str(tmp_path / "feed"))
